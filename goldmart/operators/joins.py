@@ -1,0 +1,110 @@
+"""Left joins of a large fact-like table to a dimension, safe against skew.
+
+Dimensions are broadcast only after their size is checked against a byte
+limit. A dimension too big to broadcast is joined with a shuffle, but keys of
+the large side that alone hold very many rows (one corporate customer can hold
+a tenth or more of all order lines) are first split off and joined to their
+few dimension rows by broadcast, so no single task receives a hot key's rows.
+Both paths give exactly the rows of one plain left join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 1_000
+
+
+def _conf_int(spark: SparkSession, key: str, default: int) -> int:
+    value = spark.conf.get(key, None)
+    return int(value) if value else default
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Byte limit for broadcasting a join side (``goldmart.broadcast.maxBytes``)."""
+    return _conf_int(spark, "goldmart.broadcast.maxBytes", DEFAULT_BROADCAST_BYTES)
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows from which one join key counts as hot (``goldmart.skew.hotKeyRows``)."""
+    return _conf_int(spark, "goldmart.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
+
+
+def row_width(schema: StructType) -> int:
+    """Generous estimate of the bytes of one row in a broadcast hash table."""
+    width = 16
+    for field in schema.fields:
+        t = field.dataType
+        if isinstance(t, StringType):
+            width += 96
+        elif isinstance(t, (ArrayType, MapType, StructType)):
+            width += 256
+        else:
+            width += max(8, t.defaultSize)
+    return width
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """True when ``df`` has at most as many rows as fit ``max_bytes``.
+
+    Counts at most limit + 1 rows, so the check stops early on big inputs.
+    """
+    limit_bytes = broadcast_limit(df.sparkSession) if max_bytes is None else max_bytes
+    max_rows = max(0, limit_bytes // row_width(df.schema))
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS) -> list:
+    """Up to ``max_keys`` non-NULL values of ``key`` holding at least ``min_rows`` rows each.
+
+    The count per key is a map-side combined aggregate; only the few hot
+    values (bounded by ``max_keys``) reach the driver.
+    """
+    rows = (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= min_rows)
+        .orderBy(F.desc("_rows"))
+        .limit(max_keys)
+        .collect()
+    )
+    return [r[key] for r in rows]
+
+
+def left_join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    fact_key: str,
+    dim_key: str,
+    max_broadcast_bytes: int | None = None,
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """``fact LEFT JOIN dim ON fact[fact_key] = dim[dim_key]``, planned for size and skew.
+
+    The key columns must be of the same type; ``dim_key`` is kept in the output.
+    """
+    spark = fact.sparkSession
+    cond = F.col(f"_f.{fact_key}") == F.col(f"_d.{dim_key}")
+    out = [F.col(f"_f.{c}") for c in fact.columns] + [F.col(f"_d.{c}") for c in dim.columns]
+    f, d = fact.alias("_f"), dim.alias("_d")
+    if fits_broadcast(dim, max_broadcast_bytes):
+        return f.join(F.broadcast(d), cond, "left").select(*out)
+
+    threshold = hot_key_rows(spark) if hot_rows is None else hot_rows
+    hot = hot_keys(fact, fact_key, threshold)
+    if hot:
+        hot_df = spark.createDataFrame([(k,) for k in hot], StructType([fact.schema[fact_key]]))
+        dim_hot = dim.join(F.broadcast(hot_df.withColumnRenamed(fact_key, dim_key)), dim_key, "left_semi")
+        if fits_broadcast(dim_hot, max_broadcast_bytes):
+            fact_hot = fact.join(F.broadcast(hot_df), fact_key, "left_semi").alias("_f")
+            fact_rest = fact.join(F.broadcast(hot_df), fact_key, "left_anti").alias("_f")
+            dim_rest = dim.join(F.broadcast(hot_df.withColumnRenamed(fact_key, dim_key)), dim_key, "left_anti")
+            hot_part = fact_hot.join(F.broadcast(dim_hot.alias("_d")), cond, "left").select(*out)
+            rest_part = fact_rest.join(dim_rest.alias("_d"), cond, "left").select(*out)
+            return hot_part.unionByName(rest_part)
+    return f.join(d, cond, "left").select(*out)
