@@ -52,7 +52,7 @@ def yyyymmdd_to_date(col: Column | str) -> Column:
     """
     c = _col(col)
     eight_digits = (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999))
-    return F.when(eight_digits, F.try_to_date(c.cast("string"), F.lit("yyyyMMdd")))
+    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
 
 
 def _col(col: Column | str) -> Column:

@@ -44,7 +44,7 @@ def row_width(schema: StructType) -> int:
         elif isinstance(t, (ArrayType, MapType, StructType)):
             width += 256
         else:
-            width += max(8, t.defaultSize)
+            width += 8
     return width
 
 

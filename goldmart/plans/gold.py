@@ -114,11 +114,16 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, max_
 
 @dataclass
 class Star:
-    """The three star-schema tables of one build."""
+    """The three star-schema tables of one build, with the clean order lines they came from."""
 
     dim_customers: DataFrame
     dim_product: DataFrame
     fact_sales: DataFrame
+    clean_sales: DataFrame | None = None
+
+    def fact_sales_from(self, products: DataFrame, customers: DataFrame) -> DataFrame:
+        """The fact rebuilt against the given (for example, stored) dimensions."""
+        return fact_sales(self.clean_sales, products, customers)
 
 
 def build_star(clean: dict[str, DataFrame]) -> Star:
@@ -126,4 +131,4 @@ def build_star(clean: dict[str, DataFrame]) -> Star:
     customers = dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
     products = dim_product(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
     fact = fact_sales(clean["crm_sales_details"], products, customers)
-    return Star(customers, products, fact)
+    return Star(customers, products, fact, clean["crm_sales_details"])

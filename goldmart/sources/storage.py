@@ -10,6 +10,7 @@ the next run starts a fresh folder and ends in the same state as a clean run.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -24,16 +25,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as named by ``spark.checkpoint.dir``.
 
     Reliable checkpoints and scratch tables of the library go there, never to
-    a machine-local folder. The session must name it; nothing is guessed.
+    a machine-local folder. A cluster session must name it. Only a session in
+    local mode, where every task runs on this machine, gets a fresh folder of
+    its own when none is named.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(configured)
-    return (spark.sparkContext.getCheckpointDir() or configured).rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        configured = tempfile.mkdtemp(prefix="goldmart-checkpoints-")
+    sc.setCheckpointDir(configured)
+    return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
 def new_run_id() -> str:
@@ -65,6 +71,13 @@ class LayerRun:
         self.tables[name] = path
         return int(obs.get["rows"])
 
+    def add(self, name: str) -> None:
+        """Register a table written to :meth:`table_path` by other means (for example a stream sink)."""
+        self.tables[name] = self.table_path(name)
+
+    def table_path(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[name])
 
@@ -102,6 +115,12 @@ class LayerStore:
         marker = self.spark.read.json(f"{self.root}/{layer}/run={run_id}/{MARKER}")
         return sorted(r["table_name"] for r in marker.select("table_name").collect())
 
+    def path(self, layer: str, name: str) -> str:
+        run_id = self.latest_run(layer)
+        if run_id is None:
+            raise FileNotFoundError(f"no committed {layer} layer under {self.root}")
+        return f"{self.root}/{layer}/run={run_id}/{name}"
+
     def read(self, layer: str, name: str) -> DataFrame:
         run_id = self.latest_run(layer)
         if run_id is None:
