@@ -123,18 +123,27 @@ def top_customers(fact: DataFrame, customers: DataFrame, n: int = 10) -> DataFra
     return revenue_by_customer(fact, customers).limit(n)
 
 
+def _labelled(row: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """A one-row aggregate turned into (measure_name, measure_value) rows, one per column."""
+    pairs = [
+        F.struct(F.lit(label).alias("measure_name"), F.col(col).cast("bigint").alias("measure_value"))
+        for col, label in labels.items()
+    ]
+    return row.select(F.explode(F.array(*pairs)).alias("_m")).select("_m.*")
+
+
 def key_metrics(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Six labelled whole-number measures; one aggregate per table, then turned into rows."""
+    """Six labelled whole-number measures; one aggregate per table (one scan each), then turned into rows."""
     fact_row = fact.agg(
-        F.sum("sales_amount").cast("bigint").alias("Total Sales"),
-        F.sum("quantity").cast("bigint").alias("Total Quantity"),
-        int_avg("price").alias("Average Price"),
-        F.countDistinct("order_number").cast("bigint").alias("Total Nr. Orders"),
+        F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("quantity"),
+        int_avg("price").alias("price"),
+        F.countDistinct("order_number").alias("orders"),
+    )
+    product_row = products.agg(F.countDistinct(fold("product_name")).alias("products"))
+    customer_row = customers.agg(F.countDistinct("customer_key").alias("customers"))
+    return (
+        _labelled(fact_row, {"sales": "Total Sales", "quantity": "Total Quantity", "price": "Average Price", "orders": "Total Nr. Orders"})
+        .unionByName(_labelled(product_row, {"products": "Total Nr. Products"}))
+        .unionByName(_labelled(customer_row, {"customers": "Total Nr. Customers"}))
     )
-    product_row = products.agg(F.countDistinct(fold("product_name")).cast("bigint").alias("Total Nr. Products"))
-    customer_row = customers.agg(F.countDistinct("customer_key").cast("bigint").alias("Total Nr. Customers"))
-    parts = [
-        row.unpivot([], row.columns, "measure_name", "measure_value")
-        for row in (fact_row, product_row, customer_row)
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from goldmart.plans import gold, reports, silver
+from goldmart.sources.delimited import read_extract
 from goldmart.sources.extracts import SOURCE_SCHEMAS, SOURCE_TABLES, source_path
 from goldmart.sources.storage import LayerRun, LayerStore
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+REJECTED = "rejected"  # layer holding the text of source lines that did not fit their declared types
 GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
 REPORT_TABLES = ("report", "product_report")
 
@@ -101,6 +103,32 @@ def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], store: Layer
     return records
 
 
+def load_bronze_delimited(spark: SparkSession, paths: dict[str, str], store: LayerStore) -> list[LoadRecord]:
+    """Replace the raw layer from delimited text extracts (``paths``: table name to file folder).
+
+    Each extract is read with its declared schema, fields by position and the
+    header skipped; lines that do not fit are kept aside with their text in
+    table ``<name>`` of the ``rejected`` layer. Both layers are committed only
+    when every table loaded.
+    """
+    run, rejects = store.begin(BRONZE), store.begin(REJECTED)
+
+    def work(name: str) -> LoadRecord:
+        record = LoadRecord(BRONZE, name)
+        loaded = read_extract(spark, paths[name], name)
+        record.rows_loaded = run.write(name, loaded.rows)
+        record.rows_rejected = rejects.write(name, loaded.rejected)
+        record.rows_read = record.rows_loaded + record.rows_rejected
+        record.finished_at = _dt.datetime.now()
+        return record
+
+    records = [_guarded(LoadRecord(BRONZE, name), lambda n=name: work(n)) for name in SOURCE_TABLES]
+    if all(r.error is None for r in records):
+        rejects.commit()
+        run.commit()
+    return records
+
+
 def read_source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six Parquet extracts of ``source_dir`` as they are stored (typing happens in the load)."""
     return {name: spark.read.parquet(source_path(source_dir, name)) for name in SOURCE_TABLES}

@@ -6,6 +6,8 @@ marker ``<root>/<layer>/run=<id>/_COMMITTED``. Readers always take the newest
 committed run, so they never see a half-written table or tables of two runs,
 and a run stopped midway simply leaves an uncommitted folder that nobody reads;
 the next run starts a fresh folder and ends in the same state as a clean run.
+The marker names the folder of each table, so a run that replaces one table
+keeps the others of the previous run by reference, without copying them.
 """
 
 from __future__ import annotations
@@ -55,9 +57,9 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 class LayerRun:
     """Tables of one layer written by one run; committed as a whole."""
 
-    def __init__(self, spark: SparkSession, root: str, layer: str, run_id: str):
-        self.spark, self.layer, self.run_id = spark, layer, run_id
-        self.path = f"{root}/{layer}/run={run_id}"
+    def __init__(self, store: "LayerStore", layer: str, run_id: str):
+        self.store, self.spark, self.layer, self.run_id = store, store.spark, layer, run_id
+        self.path = f"{store.root}/{layer}/run={run_id}"
         self.tables: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame) -> int:
@@ -66,7 +68,7 @@ class LayerRun:
         The count is observed while writing, so the data is read only once.
         """
         obs = Observation(f"rows_{self.layer}_{name}_{uuid.uuid4().hex[:6]}")
-        path = f"{self.path}/{name}"
+        path = self.table_path(name)
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         self.tables[name] = path
         return int(obs.get["rows"])
@@ -75,6 +77,13 @@ class LayerRun:
         """Register a table written to :meth:`table_path` by other means (for example a stream sink)."""
         self.tables[name] = self.table_path(name)
 
+    def carry_over(self, names: list[str] | None = None) -> None:
+        """Keep tables of the layer's current committed run (all, or ``names``) in this run unchanged."""
+        current = self.store.table_paths(self.layer)
+        for name, path in current.items():
+            if (names is None or name in names) and name not in self.tables:
+                self.tables[name] = path
+
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -82,10 +91,14 @@ class LayerRun:
         return self.spark.read.parquet(self.tables[name])
 
     def commit(self) -> None:
-        """Make the run visible to readers: write the marker naming its tables."""
-        rows = [(self.run_id, name) for name in sorted(self.tables)]
-        marker = self.spark.createDataFrame(rows, "run_id string, table_name string")
+        """Make the run visible to readers: write the marker naming its tables and their folders."""
+        rows = [(self.run_id, name, self.tables[name]) for name in sorted(self.tables)]
+        marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{MARKER}")
+        self.store.forget(self.layer)
+
+
+MARKER_SCHEMA = "run_id string, table_name string, path string"
 
 
 class LayerStore:
@@ -93,36 +106,42 @@ class LayerStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._known: dict[str, dict[str, str]] = {}
 
     def begin(self, layer: str) -> LayerRun:
-        return LayerRun(self.spark, self.root, layer, new_run_id())
-
-    def latest_run(self, layer: str) -> str | None:
-        """Id of the newest committed run of ``layer``, or None when there is none."""
-        try:
-            markers = self.spark.read.schema("run_id string, table_name string").json(
-                f"{self.root}/{layer}/run=*/{MARKER}"
-            )
-            row = markers.agg(F.max("run_id").alias("run_id")).first()
-        except AnalysisException:
-            return None
-        return row["run_id"] if row else None
+        return LayerRun(self, layer, new_run_id())
+
+    def forget(self, layer: str) -> None:
+        self._known.pop(layer, None)
+
+    def table_paths(self, layer: str) -> dict[str, str]:
+        """Table name to folder of the newest committed run of ``layer`` (empty when there is none)."""
+        if layer not in self._known:
+            try:
+                markers = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/{layer}/run=*/{MARKER}")
+                latest = markers.agg(F.max("run_id").alias("run_id"))
+                rows = markers.join(latest, "run_id").select("table_name", "path").collect()
+            except AnalysisException:
+                rows = []
+            self._known[layer] = {r["table_name"]: r["path"] for r in rows}
+        return dict(self._known[layer])
 
     def table_names(self, layer: str) -> list[str]:
-        run_id = self.latest_run(layer)
-        if run_id is None:
-            return []
-        marker = self.spark.read.json(f"{self.root}/{layer}/run={run_id}/{MARKER}")
-        return sorted(r["table_name"] for r in marker.select("table_name").collect())
+        return sorted(self.table_paths(layer))
 
     def path(self, layer: str, name: str) -> str:
-        run_id = self.latest_run(layer)
-        if run_id is None:
-            raise FileNotFoundError(f"no committed {layer} layer under {self.root}")
-        return f"{self.root}/{layer}/run={run_id}/{name}"
+        paths = self.table_paths(layer)
+        if name not in paths:
+            raise FileNotFoundError(f"no committed table {layer}.{name} under {self.root}")
+        return paths[name]
 
     def read(self, layer: str, name: str) -> DataFrame:
-        run_id = self.latest_run(layer)
-        if run_id is None:
-            raise FileNotFoundError(f"no committed {layer} layer under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{layer}/run={run_id}/{name}")
+        return self.spark.read.parquet(self.path(layer, name))
+
+    def replace(self, layer: str, name: str, df: DataFrame) -> int:
+        """Replace one table of ``layer``, keeping its other tables; atomic like a whole-layer run."""
+        run = self.begin(layer)
+        count = run.write(name, df)
+        run.carry_over()
+        run.commit()
+        return count

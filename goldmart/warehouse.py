@@ -13,13 +13,14 @@ tables.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goldmart.plans import gold, silver
 from goldmart.sources.extracts import SOURCE_TABLES, read_source
-from goldmart.sources.storage import scratch_dir
+from goldmart.sources.storage import checkpoint_root, scratch_dir
 
 # Date used for rules that need "today" when the caller does not pass one;
 # every public job takes ``as_of`` explicitly, this only documents the test date.
@@ -29,6 +30,17 @@ _lock = threading.Lock()
 _stars: dict[tuple, gold.Star] = {}
 
 
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the stored layers of the warehouse fed by ``source_dir``.
+
+    It lies in the shared checkpoint folder of the session and is the same for
+    every run over the same source folder, so a restarted job finds the
+    layers and stream progress of the previous run.
+    """
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/goldmart-warehouse/{tag}"
+
+
 class Warehouse:
     """Layers derived from the six source extracts in ``source_dir``."""
 
