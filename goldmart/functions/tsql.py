@@ -65,7 +65,8 @@ def percent_text(value: Column | str, digits: int = 2) -> Column:
 
     96.456 gives ``96.46%``, 96.5 gives ``96.5%``, 96.0 gives ``96%``; NULL gives ``%``.
     """
-    text = F.format_string(f"%.{digits}f", F.round(_col(value), digits))
+    v = _col(value)
+    text = F.when(v.isNotNull(), F.format_string(f"%.{digits}f", F.round(v, digits)))
     text = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
     text = F.when(text == F.lit("-0"), F.lit("0")).otherwise(text)
     return F.concat(F.coalesce(text, F.lit("")), F.lit("%"))
