@@ -47,12 +47,20 @@ def yyyymmdd_to_date(col: Column | str) -> Column:
     """Turn an integer yyyymmdd into a date.
 
     NULL when the number is NULL, not positive, not exactly eight digits or not
-    a real calendar day (``20231340``); ``try_to_date`` returns NULL instead of
-    failing on such values even with ANSI mode on.
+    a real calendar day (``20231340``, ``20230229``). Computed with integer
+    arithmetic and ``make_date``, which is only reached for a valid month and
+    day, so no text is formatted or parsed per value and nothing fails under
+    ANSI mode.
     """
     c = _col(col)
+    year, month, day = F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int")
     eight_digits = (c >= F.lit(10_000_000)) & (c <= F.lit(99_999_999))
-    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    month_ok = month.between(1, 12)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        eight_digits & month_ok,
+        F.when((day >= 1) & (day <= days_in_month), F.make_date(year, month, day)),
+    )
 
 
 def _col(col: Column | str) -> Column:

@@ -1,0 +1,26 @@
+"""Layout of tables the warehouse writes for many later reads.
+
+A source extract delivered as one large file with a single row group is read
+by a single task, and a table written from it would again be one file that
+every later query reads in one task. :func:`spread` deals the rows out over
+the cluster's parallelism in that case only; an input that already has at
+least that many splits, as any large input does, is left as it is, so no
+extra shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Rows are placed by a hash of all their columns: as even as round-robin for
+    tables without a dominant repeated row, and deterministic on task retries
+    without the local sort that a round-robin repartition needs for that.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *df.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from goldmart.functions.tsql import fold, int_avg, int_div, month_diff, percent_text
 from goldmart.plans.grouping import group_by_text
 from goldmart.plans.reports import spending_segment
+from goldmart.sources.storage import checkpoint_root
 
 # Distinct counts below this size are always counted exactly by the approximate summary.
 EXACT_BELOW = 1_000
@@ -45,33 +46,40 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_year_approx(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Yearly sales with distinct customers estimated by HyperLogLog++ (relative error ``rsd``).
+    """Yearly sales with distinct customers estimated by HyperLogLog++ (relative standard error ``rsd``).
 
-    Sums are exact. Years whose estimate is small are recounted exactly, so a
-    count below 1,000 is always exact; the recount reads only those years.
+    Sums are exact. The per-year aggregate (one row per year, a few kilobytes
+    of sketch each) is checkpointed, so the fact is scanned once for it; years
+    whose estimate is small are then recounted exactly, so a count below
+    1,000 is always exact, and the recount reads only those years' lines.
     """
     dated = _dated(fact).withColumn("order_year", F.year("order_date").cast("int"))
-    approx = dated.groupBy("order_year").agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.approx_count_distinct("customer_key", rsd).alias("_approx"),
-        F.sum("quantity").alias("total_quantity"),
-    )
-    small_years = approx.filter(F.col("_approx") < F.lit(int(EXACT_BELOW * 1.1) + 10)).select("order_year")
-    exact = (
-        dated.join(F.broadcast(small_years), "order_year", "left_semi")
-        .groupBy("order_year")
-        .agg(F.countDistinct("customer_key").alias("_exact"))
-    )
-    return (
-        approx.join(exact, "order_year", "left")
-        .select(
-            "order_year",
-            "total_sales",
-            F.coalesce("_exact", "_approx").cast("bigint").alias("total_customers"),
-            "total_quantity",
+    checkpoint_root(fact.sparkSession)
+    approx = (
+        dated.groupBy("order_year")
+        .agg(
+            F.sum("sales_amount").alias("total_sales"),
+            F.approx_count_distinct("customer_key", rsd).alias("_approx"),
+            F.sum("quantity").alias("total_quantity"),
         )
-        .orderBy("order_year")
+        .checkpoint(eager=True)
     )
+    # One value per calendar year, so this list stays tiny however large the fact grows.
+    small_years = [r.order_year for r in approx.filter(F.col("_approx") < F.lit(int(EXACT_BELOW * 1.1) + 10)).collect()]
+    result = approx.withColumn("_exact", F.lit(None).cast("bigint"))
+    if small_years:
+        exact = (
+            dated.filter(F.col("order_year").isin(small_years))
+            .groupBy("order_year")
+            .agg(F.countDistinct("customer_key").alias("_exact"))
+        )
+        result = approx.join(F.broadcast(exact), "order_year", "left")
+    return result.select(
+        "order_year",
+        "total_sales",
+        F.coalesce("_exact", "_approx").cast("bigint").alias("total_customers"),
+        "total_quantity",
+    ).orderBy("order_year")
 
 
 def _running(fact: DataFrame, unit: str, cumulative: bool) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from goldmart.operators.layout import spread
 from goldmart.plans import gold, reports, silver
 from goldmart.sources.delimited import read_extract
 from goldmart.sources.extracts import SOURCE_SCHEMAS, SOURCE_TABLES, source_path
@@ -137,7 +138,7 @@ def read_source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date) -> tuple[list[LoadRecord], dict[str, int]]:
     """Replace the clean layer from the committed raw layer; returns load records and raw row counts."""
     raw = {name: store.read(BRONZE, name) for name in SOURCE_TABLES}
-    clean = silver.clean_all(raw, as_of)
+    clean = silver.clean_all({**raw, "crm_sales_details": spread(raw["crm_sales_details"])}, as_of)
     run = store.begin(SILVER)
     records = []
     for name in SOURCE_TABLES:

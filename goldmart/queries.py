@@ -64,7 +64,9 @@ def silver_crm_prd_info_intended(spark: SparkSession, source_dir: str) -> DataFr
 
 def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with yyyymmdd numbers turned into dates and sales and prices repaired."""
-    return _stored(spark, source_dir, SILVER, "crm_sales_details", _wh(spark, source_dir).clean("crm_sales_details"))
+    return _stored(
+        spark, source_dir, SILVER, "crm_sales_details", _wh(spark, source_dir).clean("crm_sales_details", spread_rows=True)
+    )
 
 
 def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -191,10 +193,33 @@ def eda_top_ten_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return eda.top_customers(w.fact_sales(), w.dim_customers(), 10)
 
 
+# Layer contents left by the last full refresh per (session, source folder, as_of).
+_REFRESHED: dict[tuple, dict[str, dict[str, str]]] = {}
+_LAYERS = (refresh.BRONZE, refresh.SILVER, refresh.GOLD)
+
+
+def _refresh_key(spark: SparkSession, source_dir: str, as_of: _dt.date) -> tuple:
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+
+
+def _remember_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date) -> None:
+    store = _store(spark, source_dir)
+    _REFRESHED[_refresh_key(spark, source_dir, as_of)] = {layer: store.table_paths(layer) for layer in _LAYERS}
+
+
 def _refreshed(spark: SparkSession, source_dir: str, as_of: _dt.date) -> LayerStore:
-    root = warehouse_root(spark, source_dir)
-    refresh.refresh(spark, source_dir, root, as_of)
-    return LayerStore(spark, root)
+    """The warehouse of ``source_dir`` as a full refresh leaves it.
+
+    A refresh of this session is reused only while every layer still holds
+    exactly the tables that refresh wrote; any later write to a layer makes
+    the next call refresh again.
+    """
+    store = _store(spark, source_dir)
+    seen = _REFRESHED.get(_refresh_key(spark, source_dir, as_of))
+    if seen is None or any(store.table_paths(layer) != seen[layer] for layer in _LAYERS):
+        refresh.refresh(spark, source_dir, store.root, as_of)
+        _remember_refresh(spark, source_dir, as_of)
+    return _store(spark, source_dir)
 
 
 def eda_tables(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -376,6 +401,7 @@ def gold_build(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_A
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Raw, clean and gold layers and both reports in dependency order; row count per stored object."""
     rows = refresh.refresh(spark, source_dir, warehouse_root(spark, source_dir), as_of)
+    _remember_refresh(spark, source_dir, as_of)
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 

@@ -18,6 +18,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldmart.operators.layout import spread
 from goldmart.plans import gold, silver
 from goldmart.sources.extracts import SOURCE_TABLES, read_source
 from goldmart.sources.storage import checkpoint_root, scratch_dir
@@ -54,9 +55,13 @@ class Warehouse:
     def raw_all(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in SOURCE_TABLES}
 
-    def clean(self, name: str) -> DataFrame:
-        """Clean-layer table computed from the raw one by its own rule."""
-        raw = self.raw(name)
+    def clean(self, name: str, spread_rows: bool = False) -> DataFrame:
+        """Clean-layer table computed from the raw one by its own rule.
+
+        With ``spread_rows`` the raw rows are first dealt out over the
+        cluster when the extract arrives in fewer splits than there are cores.
+        """
+        raw = spread(self.raw(name)) if spread_rows else self.raw(name)
         if name == "erp_cust_az12":
             return silver.erp_cust_az12(raw, self.as_of)
         return getattr(silver, name)(raw)
@@ -70,7 +75,9 @@ class Warehouse:
         with _lock:
             found = _stars.get(key)
             if found is None:
-                found = materialise_star(self.spark, self.clean_all(), scratch_dir(self.spark, "star"))
+                clean = self.clean_all()
+                clean["crm_sales_details"] = self.clean("crm_sales_details", spread_rows=True)
+                found = materialise_star(self.spark, clean, scratch_dir(self.spark, "star"))
                 _stars[key] = found
         return found
 

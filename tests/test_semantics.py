@@ -134,3 +134,12 @@ def test_bad_order_dates(spark):
     raw = raw.crossJoin(spark.createDataFrame([(0,), (-1,), (2024011,), (20240101,), (None,), (20501231,)], "sls_order_dt int"))
     assert sorted(r.sls_order_dt or 0 for r in quality.sales_bad_dates(raw).collect()) == [-1, 0, 2024011]
     assert sorted(r.sls_order_dt or 0 for r in quality.sales_bad_dates_intended(raw).collect()) == [-1, 0, 2024011, 20501231]
+
+
+def test_approximate_yearly_customers_within_two_percent(spark):
+    # Made-up fact lines: year 2020 has 20,000 distinct customers, 2021 has 300.
+    rows = [(i, dt.date(2020, 1 + i % 12, 1), 1, 1) for i in range(20_000)] + [(i, dt.date(2021, 5, 1), 2, 3) for i in range(300)] * 2
+    fact = spark.createDataFrame(rows, "customer_key bigint, order_date date, sales_amount bigint, quantity bigint")
+    got = {r.order_year: r for r in analytics.sales_by_year_approx(fact).collect()}
+    assert abs(got[2020].total_customers - 20_000) <= 400 and got[2021].total_customers == 300
+    assert (got[2020].total_sales, got[2021].total_sales, got[2021].total_quantity) == (20_000, 1200, 1800)
