@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldmart.functions.cleansing import code_matches, code_matches_trimmed, decode, strip_spaces, yyyymmdd_to_date
-from goldmart.functions.tsql import int_div
+from goldmart.functions.tsql import fold, int_div
 
 _TO_END = 2_147_483_647  # substring length meaning "to the end of the text"
 
@@ -85,8 +85,12 @@ def crm_cust_info_intended(raw: DataFrame) -> DataFrame:
 
 
 def next_start_date(partition_col: str = "prd_key") -> Column:
-    """Start date of the next version of the same raw product key, NULL for the last one."""
-    w = Window.partitionBy(partition_col).orderBy(F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id"))
+    """Start date of the next version of the same raw product key, NULL for the last one.
+
+    Keys are the same when the source system's comparison says so (case and
+    trailing blanks ignored), as its window partitioning does.
+    """
+    w = Window.partitionBy(fold(partition_col)).orderBy(F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id"))
     return F.lead("prd_start_dt").over(w)
 
 

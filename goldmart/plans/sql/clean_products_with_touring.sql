@@ -3,6 +3,6 @@ SELECT prd_id, replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_ke
        CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales'
             WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
        prd_start_dt,
-       CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST)
+       CAST(lead(prd_start_dt) OVER (PARTITION BY lower(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST)
             - INTERVAL 1 DAY AS DATE) AS prd_end_dt
 FROM crm_prd_info

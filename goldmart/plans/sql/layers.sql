@@ -34,7 +34,7 @@ s_prd AS (
            next_start AS prd_end_dt
     FROM (
         SELECT prd_id, prd_key AS raw_key, prd_nm, prd_cost, prd_line, prd_start_dt,
-               lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST) AS next_start
+               lead(prd_start_dt) OVER (PARTITION BY lower(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST) AS next_start
         FROM crm_prd_info
     )
 ),
