@@ -95,7 +95,7 @@ class LayerRun:
         rows = [(self.run_id, name, self.tables[name]) for name in sorted(self.tables)]
         marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{MARKER}")
-        self.store.forget(self.layer)
+        self.store.committed(self.layer, self.tables)
 
 
 MARKER_SCHEMA = "run_id string, table_name string, path string"
@@ -114,6 +114,10 @@ class LayerStore:
     def forget(self, layer: str) -> None:
         self._known.pop(layer, None)
 
+    def committed(self, layer: str, tables: dict[str, str]) -> None:
+        """Record a run this store has just committed as the layer's current contents."""
+        self._known[layer] = dict(tables)
+
     def table_paths(self, layer: str) -> dict[str, str]:
         """Table name to folder of the newest committed run of ``layer`` (empty when there is none)."""
         if layer not in self._known:
