@@ -149,3 +149,13 @@ class LayerStore:
         run.carry_over()
         run.commit()
         return count
+
+    def register_views(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
+        """Expose every committed table as a temporary view ``<layer>_<table>`` for ad-hoc SQL."""
+        names = []
+        for layer in layers:
+            for name, path in self.table_paths(layer).items():
+                view = f"{layer}_{name}"
+                self.spark.read.parquet(path).createOrReplaceTempView(view)
+                names.append(view)
+        return names

@@ -90,6 +90,14 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return self.star().fact_sales
 
+    def register_views(self) -> list[str]:
+        """Temporary views ``gold_dim_customers``, ``gold_dim_product`` and ``gold_fact_sales`` of the star."""
+        star = self.star()
+        views = {"gold_dim_customers": star.dim_customers, "gold_dim_product": star.dim_product, "gold_fact_sales": star.fact_sales}
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
 
 def materialise_star(spark: SparkSession, clean: dict[str, DataFrame], path: str) -> gold.Star:
     """Build the three star tables from the clean layer, write them under ``path`` and read them back.

@@ -72,3 +72,12 @@ def test_delimited_read_keeps_blanks_and_rejects_bad_lines(spark):
     az = read_delimited(spark, dated, SOURCE_SCHEMAS["erp_cust_az12"])
     assert sorted((r.cid, r.bdate, r.gen) for r in az.rows.collect()) == [("AW1", dt.date(1980, 2, 3), "F"), ("AW3", None, None)]
     assert [r.line for r in az.rejected.collect()] == ["AW2,not a date,M"]
+
+
+def test_committed_tables_as_sql_views(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    run = store.begin("gold")
+    run.write("fact_sales", spark.range(4).withColumnRenamed("id", "sales_amount"))
+    run.commit()
+    assert store.register_views(("gold",)) == ["gold_fact_sales"]
+    assert spark.sql("SELECT sum(sales_amount) AS s FROM gold_fact_sales").first().s == 6
