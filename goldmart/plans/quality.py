@@ -206,3 +206,51 @@ def quality_suite(spark: SparkSession, raw: dict[str, DataFrame], clean: dict[st
     return out.select(
         "check_name", F.col("violations").cast("bigint").alias("violations"), (F.col("violations") == 0).alias("passed")
     )
+
+
+GOLD_CHECKS = (
+    "gold_customer_key_repeated", "gold_product_key_repeated", "gold_customer_id_repeated",
+    "gold_product_number_repeated", "gold_fact_without_customer", "gold_fact_without_product",
+    "gold_fact_unknown_customer_key", "gold_fact_unknown_product_key",
+)
+
+
+def _repeated_values(df: DataFrame, col: Column) -> DataFrame:
+    """Number of non-NULL values of ``col`` held by more than one row."""
+    counts = df.filter(col.isNotNull()).groupBy(col.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.count_if(F.col("_n") > 1).alias("v"))
+
+
+def _lines_with_unknown_key(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact lines whose non-NULL ``key`` is missing from the dimension.
+
+    Lines are first counted per key (map-side combined), so the anti join
+    sees one row per key and a hot key costs no more than any other.
+    """
+    per_key = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    unknown = per_key.join(dim.select(key).distinct(), key, "left_anti")
+    return unknown.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
+
+
+def gold_integrity(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Violations of the star schema's key rules, one row per check, with pass flags.
+
+    Surrogate keys must be unique; business keys repeated in a dimension
+    multiply fact lines; fact lines without a dimension row or with a key the
+    dimension does not hold break the joins of every report.
+    """
+    parts = {
+        "gold_customer_key_repeated": _repeated_values(customers, F.col("customer_key")),
+        "gold_product_key_repeated": _repeated_values(products, F.col("product_key")),
+        "gold_customer_id_repeated": _repeated_values(customers, F.col("customer_id")),
+        "gold_product_number_repeated": _repeated_values(products, fold("product_number")),
+        "gold_fact_without_customer": fact.agg(F.count_if(F.col("customer_key").isNull()).alias("v")),
+        "gold_fact_without_product": fact.agg(F.count_if(F.col("product_key").isNull()).alias("v")),
+        "gold_fact_unknown_customer_key": _lines_with_unknown_key(fact, customers, "customer_key"),
+        "gold_fact_unknown_product_key": _lines_with_unknown_key(fact, products, "product_key"),
+    }
+    rows = [df.select(F.lit(name).alias("check_name"), F.col("v").cast("bigint").alias("violations")) for name, df in parts.items()]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out.withColumn("passed", F.col("violations") == 0)

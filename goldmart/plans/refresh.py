@@ -11,7 +11,6 @@ written, so no table is read twice to be counted.
 from __future__ import annotations
 
 import datetime as _dt
-import traceback
 import uuid
 from dataclasses import dataclass, field
 
@@ -89,7 +88,7 @@ def _guarded(record: LoadRecord, work) -> LoadRecord:
         done.started_at = record.started_at
         return done
     except Exception as exc:  # the audit keeps the message; the layer is then not committed
-        record.error = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
+        record.error = f"{type(exc).__name__}: {exc}"
         record.rows_loaded = 0
         record.finished_at = _dt.datetime.now()
         return record
@@ -189,9 +188,9 @@ def refresh(spark: SparkSession, source_dir: str, root: str, as_of: _dt.date) ->
     """
     store = LayerStore(spark, root)
     bronze = load_bronze(spark, read_source_files(spark, source_dir), store)
-    _raise_on_error(bronze)
+    raise_on_error(bronze)
     clean, _ = load_silver(spark, store, as_of)
-    _raise_on_error(clean)
+    raise_on_error(clean)
     counts = build_gold(spark, store, as_of)
     rows = [(BRONZE, r.table_name, r.rows_loaded) for r in bronze]
     rows += [(SILVER, r.table_name, r.rows_loaded) for r in clean]
@@ -199,7 +198,8 @@ def refresh(spark: SparkSession, source_dir: str, root: str, as_of: _dt.date) ->
     return rows
 
 
-def _raise_on_error(records: list[LoadRecord]) -> None:
+def raise_on_error(records: list[LoadRecord]) -> None:
+    """Raise one error naming every table whose load failed."""
     failed = [r for r in records if r.error]
     if failed:
         raise RuntimeError("; ".join(f"{r.layer}.{r.table_name}: {r.error}" for r in failed))

@@ -367,6 +367,12 @@ def quality_suite(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAUL
     return quality.quality_suite(spark, w.raw_all(), w.clean_all())
 
 
+def dq_gold_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key rules of the star schema: unique surrogate keys, repeated business keys, fact lines without or with unknown keys."""
+    w = _wh(spark, source_dir)
+    return quality.gold_integrity(w.fact_sales(), w.dim_product(), w.dim_customers())
+
+
 # Refresh jobs.
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,9 +388,9 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_load(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the clean layer from a fresh raw load; rows in and out per table."""
     store = _store(spark, source_dir)
-    refresh._raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
+    refresh.raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
     records, rows_in = refresh.load_silver(spark, store, as_of)
-    refresh._raise_on_error(records)
+    refresh.raise_on_error(records)
     rows = [(r.table_name, rows_in[r.table_name], r.rows_loaded) for r in records]
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
@@ -392,8 +398,8 @@ def silver_load(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_
 def gold_build(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the star schema from a fresh clean layer; row count per table."""
     store = _store(spark, source_dir)
-    refresh._raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
-    refresh._raise_on_error(refresh.load_silver(spark, store, as_of)[0])
+    refresh.raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
+    refresh.raise_on_error(refresh.load_silver(spark, store, as_of)[0])
     counts = refresh.build_gold(spark, store)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 

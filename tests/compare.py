@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference statements, as multisets of rows."""
+"""Comparison of Spark results with independent DuckDB statements, as multisets of rows."""
 
 from __future__ import annotations
 

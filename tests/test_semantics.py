@@ -1,4 +1,7 @@
-"""Hand-built rows for each rule where the source database differs from Spark's defaults."""
+"""Hand-built rows for each rule where the source database differs from Spark's defaults.
+
+All names, keys and amounts in these rows are made up for the tests.
+"""
 
 import datetime as dt
 
