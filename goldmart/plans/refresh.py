@@ -94,6 +94,11 @@ def _guarded(record: LoadRecord, work) -> LoadRecord:
         return record
 
 
+def as_of_note(as_of: _dt.date) -> str:
+    """Note of a clean or gold run: the reporting date its rules used."""
+    return f"as_of={as_of.isoformat()}"
+
+
 def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], store: LayerStore) -> list[LoadRecord]:
     """Replace the raw layer with the given source tables; committed only when every table loaded."""
     run = store.begin(BRONZE)
@@ -138,7 +143,7 @@ def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date) -> tupl
     """Replace the clean layer from the committed raw layer; returns load records and raw row counts."""
     raw = {name: store.read(BRONZE, name) for name in SOURCE_TABLES}
     clean = silver.clean_all({**raw, "crm_sales_details": spread(raw["crm_sales_details"])}, as_of)
-    run = store.begin(SILVER)
+    run = store.begin(SILVER, as_of_note(as_of))
     records = []
     for name in SOURCE_TABLES:
         record = LoadRecord(SILVER, name)
@@ -163,7 +168,7 @@ def build_gold(spark: SparkSession, store: LayerStore, as_of: _dt.date | None =
     dimension. The reports read the tables written by this same run.
     """
     clean = {name: store.read(SILVER, name) for name in SOURCE_TABLES}
-    run = store.begin(GOLD)
+    run = store.begin(GOLD, store.note(SILVER))
     counts = {
         "dim_customers": run.write(
             "dim_customers", gold.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])

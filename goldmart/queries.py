@@ -33,10 +33,20 @@ def _store(spark: SparkSession, source_dir: str) -> LayerStore:
     return LayerStore(spark, warehouse_root(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace table ``layer.name`` of the warehouse with ``df`` and return the stored rows."""
+def _stored(
+    spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame, as_of: _dt.date | None = None
+) -> DataFrame:
+    """Replace table ``layer.name`` of the warehouse with ``df`` and return the stored rows.
+
+    ``as_of`` is the reporting date the table was built for, when it depends
+    on one; a layer that would then mix tables built for different dates
+    loses its note, so no later reader takes it for a consistent build.
+    """
     store = _store(spark, source_dir)
-    store.replace(layer, name, df)
+    note = store.note(layer)
+    if as_of is not None and note != refresh.as_of_note(as_of):
+        note = None
+    store.replace(layer, name, df, note)
     return store.read(layer, name)
 
 
@@ -71,7 +81,7 @@ def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """ERP birth dates and gender: prefix stripped, future birth dates dropped, spellings decoded."""
-    return _stored(spark, source_dir, SILVER, "erp_cust_az12", _wh(spark, source_dir, as_of).clean("erp_cust_az12"))
+    return _stored(spark, source_dir, SILVER, "erp_cust_az12", _wh(spark, source_dir, as_of).clean("erp_cust_az12"), as_of)
 
 
 def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension with ERP birth date, gender fallback and country, dense surrogate key."""
-    return _stored(spark, source_dir, GOLD, "dim_customers", _wh(spark, source_dir, as_of).dim_customers())
+    return _stored(spark, source_dir, GOLD, "dim_customers", _wh(spark, source_dir, as_of).dim_customers(), as_of)
 
 
 def gold_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +108,7 @@ def gold_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Sales fact: clean order lines with the dimensions' surrogate keys."""
-    return _stored(spark, source_dir, GOLD, "fact_sales", _wh(spark, source_dir, as_of).fact_sales())
+    return _stored(spark, source_dir, GOLD, "fact_sales", _wh(spark, source_dir, as_of).fact_sales(), as_of)
 
 
 # KPI reports.
@@ -106,7 +116,8 @@ def gold_fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFA
 def report_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customer KPI report, stored as gold table ``report``."""
     w = _wh(spark, source_dir, as_of)
-    return _stored(spark, source_dir, GOLD, "report", reports.customer_report(w.fact_sales(), w.dim_customers(), as_of))
+    report = reports.customer_report(w.fact_sales(), w.dim_customers(), as_of)
+    return _stored(spark, source_dir, GOLD, "report", report, as_of)
 
 
 def report_customers_intended(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -118,7 +129,8 @@ def report_customers_intended(spark: SparkSession, source_dir: str, as_of: _dt.d
 def report_products(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Product KPI report, stored as gold table ``product_report``."""
     w = _wh(spark, source_dir, as_of)
-    return _stored(spark, source_dir, GOLD, "product_report", reports.product_report(w.fact_sales(), w.dim_product(), as_of))
+    report = reports.product_report(w.fact_sales(), w.dim_product(), as_of)
+    return _stored(spark, source_dir, GOLD, "product_report", report, as_of)
 
 
 # Exploration.

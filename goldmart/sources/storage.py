@@ -57,10 +57,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 class LayerRun:
     """Tables of one layer written by one run; committed as a whole."""
 
-    def __init__(self, store: "LayerStore", layer: str, run_id: str):
+    def __init__(self, store: "LayerStore", layer: str, run_id: str, note: str | None = None):
         self.store, self.spark, self.layer, self.run_id = store, store.spark, layer, run_id
         self.path = f"{store.root}/{layer}/run={run_id}"
         self.tables: dict[str, str] = {}
+        self.note = note
 
     def write(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as table ``name`` of this run and return its row count.
@@ -92,13 +93,14 @@ class LayerRun:
 
     def commit(self) -> None:
         """Make the run visible to readers: write the marker naming its tables and their folders."""
-        rows = [(self.run_id, name, self.tables[name]) for name in sorted(self.tables)]
+        rows = [(self.run_id, name, self.tables[name], self.note) for name in sorted(self.tables)]
         marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{MARKER}")
-        self.store.committed(self.layer, self.tables)
+        self.store.committed(self.layer, self.tables, self.note)
 
 
-MARKER_SCHEMA = "run_id string, table_name string, path string"
+# One row per table of a committed run; ``note`` says what the run was built from (for example its as_of date).
+MARKER_SCHEMA = "run_id string, table_name string, path string, note string"
 
 
 class LayerStore:
@@ -106,29 +108,37 @@ class LayerStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._known: dict[str, dict[str, str]] = {}
+        self._known: dict[str, tuple[dict[str, str], str | None]] = {}
 
-    def begin(self, layer: str) -> LayerRun:
-        return LayerRun(self, layer, new_run_id())
+    def begin(self, layer: str, note: str | None = None) -> LayerRun:
+        return LayerRun(self, layer, new_run_id(), note)
 
     def forget(self, layer: str) -> None:
         self._known.pop(layer, None)
 
-    def committed(self, layer: str, tables: dict[str, str]) -> None:
+    def committed(self, layer: str, tables: dict[str, str], note: str | None = None) -> None:
         """Record a run this store has just committed as the layer's current contents."""
-        self._known[layer] = dict(tables)
+        self._known[layer] = (dict(tables), note)
 
-    def table_paths(self, layer: str) -> dict[str, str]:
-        """Table name to folder of the newest committed run of ``layer`` (empty when there is none)."""
+    def _current(self, layer: str) -> tuple[dict[str, str], str | None]:
         if layer not in self._known:
             try:
                 markers = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/{layer}/run=*/{MARKER}")
                 latest = markers.agg(F.max("run_id").alias("run_id"))
-                rows = markers.join(latest, "run_id").select("table_name", "path").collect()
+                rows = markers.join(latest, "run_id").select("table_name", "path", "note").collect()
             except AnalysisException:
                 rows = []
-            self._known[layer] = {r["table_name"]: r["path"] for r in rows}
-        return dict(self._known[layer])
+            note = rows[0]["note"] if rows else None
+            self._known[layer] = ({r["table_name"]: r["path"] for r in rows}, note)
+        return self._known[layer]
+
+    def table_paths(self, layer: str) -> dict[str, str]:
+        """Table name to folder of the newest committed run of ``layer`` (empty when there is none)."""
+        return dict(self._current(layer)[0])
+
+    def note(self, layer: str) -> str | None:
+        """What the newest committed run of ``layer`` was built from, as its writer noted it."""
+        return self._current(layer)[1]
 
     def table_names(self, layer: str) -> list[str]:
         return sorted(self.table_paths(layer))
@@ -142,9 +152,12 @@ class LayerStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame) -> int:
-        """Replace one table of ``layer``, keeping its other tables; atomic like a whole-layer run."""
-        run = self.begin(layer)
+    def replace(self, layer: str, name: str, df: DataFrame, note: str | None = None) -> int:
+        """Replace one table of ``layer``, keeping its other tables; atomic like a whole-layer run.
+
+        ``note`` becomes the note of the new run; pass :meth:`note` to keep the current one.
+        """
+        run = self.begin(layer, note)
         count = run.write(name, df)
         run.carry_over()
         run.commit()

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from goldmart.operators.layout import spread
 from goldmart.plans import gold, silver
 from goldmart.sources.extracts import SOURCE_TABLES, read_source
-from goldmart.sources.storage import checkpoint_root, scratch_dir
+from goldmart.plans.refresh import GOLD, GOLD_TABLES, as_of_note
+from goldmart.sources.storage import LayerStore, checkpoint_root, scratch_dir
 
 # Date used for rules that need "today" when the caller does not pass one;
 # every public job takes ``as_of`` explicitly, this only documents the test date.
@@ -69,12 +70,29 @@ class Warehouse:
     def clean_all(self) -> dict[str, DataFrame]:
         return {name: self.clean(name) for name in SOURCE_TABLES}
 
+    def stored_star(self) -> gold.Star | None:
+        """The star schema of this warehouse's last gold commit, when it was built for ``as_of``."""
+        store = LayerStore(self.spark, warehouse_root(self.spark, self.source_dir))
+        paths = store.table_paths(GOLD)
+        if store.note(GOLD) != as_of_note(self.as_of) or not all(t in paths for t in GOLD_TABLES):
+            return None
+        read = {t: self.spark.read.parquet(paths[t]) for t in GOLD_TABLES}
+        return gold.Star(read["dim_customers"], read["dim_product"], read["fact_sales"], self.clean("crm_sales_details"))
+
     def star(self) -> gold.Star:
-        """The star schema, built and stored once per session, source folder and ``as_of``."""
+        """The star schema for ``as_of``: the stored gold layer when it was built for that date, else built once.
+
+        A refresh of this warehouse (:func:`goldmart.plans.refresh.refresh`)
+        leaves a gold layer that every later session reads as it is; without
+        one, the star is built once per session and kept in the session's
+        checkpoint folder.
+        """
         key = (id(self.spark), self.spark.sparkContext.applicationId, self.source_dir, self.as_of)
         with _lock:
-            found = _stars.get(key)
-            if found is None:
+            found = _stars.get(key) or self.stored_star()
+            if found is not None:
+                _stars[key] = found
+            else:
                 clean = self.clean_all()
                 clean["crm_sales_details"] = self.clean("crm_sales_details", spread_rows=True)
                 found = materialise_star(self.spark, clean, scratch_dir(self.spark, "star"))

@@ -4,6 +4,8 @@ import datetime as dt
 
 from goldmart import queries as q
 from goldmart.plans import quality
+from goldmart.sources.storage import LayerStore
+from goldmart.warehouse import Warehouse, warehouse_root
 from tests.compare import duck_rows
 
 # Column order and Spark SQL type of the clean customer and report tables.
@@ -44,3 +46,13 @@ def test_end_date_probe_for_chosen_keys(spark):
     got = sorted((r.prd_id, r.prd_end_dt_test) for r in quality.prd_end_date_probe(raw, ["ac-he-hl-01"]).collect())
     # The blank-ended key is the same product to the source system, so it is the third version.
     assert got == [(1, dt.date(2021, 7, 1)), (2, dt.date(2023, 7, 1)), (3, None)]
+
+
+def test_stored_gold_layer_is_reused_for_its_date_only(spark, small_dir):
+    rows = {(r.layer, r.table_name): r.row_count for r in q.warehouse_refresh(spark, small_dir).collect()}
+    stored = Warehouse(spark, small_dir).stored_star()
+    assert stored is not None and stored.fact_sales.count() == rows[("gold", "fact_sales")]
+    assert Warehouse(spark, small_dir, dt.date(2030, 1, 1)).stored_star() is None
+    q.silver_erp_cust_az12(spark, small_dir, dt.date(2030, 1, 1))
+    store = LayerStore(spark, warehouse_root(spark, small_dir))
+    assert store.note("silver") is None and store.note("gold") == "as_of=2026-01-01"
