@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldmart.functions.tsql import concat_nn, int_div, month_diff
@@ -161,3 +161,43 @@ def product_report(fact: DataFrame, products: DataFrame, as_of: _dt.date | Colum
         int_div("total_sales", "total_orders").alias("avg_order_revenue"),
         average_per_month(F.col("total_sales"), F.col("lifespan")).alias("avg_monthly_revenue"),
     )
+
+
+REPORT_SEGMENT_COLUMNS = [
+    "age_group", "customer_segment", "total_customers", "total_orders", "total_sales", "total_quantity",
+    "avg_order_value", "avg_sales_per_customer", "sales_share",
+]
+
+
+def customer_segment_rollup(report: DataFrame) -> DataFrame:
+    """Customer report rolled up per age group and spending segment.
+
+    One row per (age group, segment) pair present: customers, orders, sales
+    and quantity summed over the report's rows, sales per order and per
+    customer (integer division, 0 when there is nothing to divide by), and the
+    pair's percent of all sales, rounded to two places. The grouping is
+    combined map-side; its output is bounded by the five age groups times the
+    three segments, so the share is taken over that small result.
+    """
+    per_group = report.groupBy("age_group", "customer_segment").agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+    )
+    all_sales = F.sum("total_sales").over(Window.partitionBy(F.lit(0)))
+    return per_group.select(
+        "age_group",
+        "customer_segment",
+        "total_customers",
+        "total_orders",
+        "total_sales",
+        "total_quantity",
+        F.when(F.col("total_orders") == 0, F.lit(0).cast("bigint"))
+        .otherwise(int_div("total_sales", "total_orders"))
+        .alias("avg_order_value"),
+        int_div("total_sales", "total_customers").alias("avg_sales_per_customer"),
+        F.when(all_sales == 0, F.lit(None).cast("double"))
+        .otherwise(F.round(F.col("total_sales").cast("double") * 100.0 / all_sales, 2))
+        .alias("sales_share"),
+    )

@@ -126,6 +126,12 @@ def report_customers_intended(spark: SparkSession, source_dir: str, as_of: _dt.d
     return reports.customer_report(w.fact_sales(), w.dim_customers(), as_of, recency_from_last_order=True)
 
 
+def report_customers_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer report rolled up per age group and spending segment, with each pair's share of sales."""
+    w = _wh(spark, source_dir, as_of)
+    return reports.customer_segment_rollup(reports.customer_report(w.fact_sales(), w.dim_customers(), as_of))
+
+
 def report_products(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Product KPI report, stored as gold table ``product_report``."""
     w = _wh(spark, source_dir, as_of)
