@@ -21,9 +21,9 @@ from goldmart.plans.silver import (
     erp_birth_date,
     erp_cid_without_prefix,
     erp_country,
-    next_start_date,
     repaired_price,
     repaired_sales,
+    with_next_start_date,
 )
 
 # The bound of the production date check as written (nine digits), and the intended one.
@@ -89,8 +89,8 @@ def prd_end_date_probe(raw_prd: DataFrame, keys: list[str] | None = None) -> Dat
     if keys is not None:
         folded = [k.rstrip(" ").lower() for k in keys]
         rows = rows.filter(fold("prd_key").isin(folded))
-    return rows.select(
-        "prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt", next_start_date().alias("prd_end_dt_test")
+    return with_next_start_date(rows, "prd_end_dt_test").select(
+        "prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt", "prd_end_dt_test"
     )
 
 

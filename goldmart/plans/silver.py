@@ -4,18 +4,20 @@ Each function takes the raw (bronze) DataFrame and returns the clean one with
 the columns and types of the clean table. All rules are built-in column
 expressions; the only shuffles are the latest-record choice for customers
 (an aggregate, combined on the map side) and the end-date derivation for
-products (a window over the versions of one product key).
+products (a window over the versions of one product key, with keys holding
+very many versions spread over many tasks).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldmart.functions.cleansing import code_matches, code_matches_trimmed, decode, strip_spaces, yyyymmdd_to_date
 from goldmart.functions.tsql import fold, int_div
+from goldmart.operators.windows import lead_by_key
 
 _TO_END = 2_147_483_647  # substring length meaning "to the end of the text"
 
@@ -84,20 +86,21 @@ def crm_cust_info_intended(raw: DataFrame) -> DataFrame:
     return _crm_cust_info(raw, code_matches_trimmed)
 
 
-def next_start_date(partition_col: str = "prd_key") -> Column:
-    """Start date of the next version of the same raw product key, NULL for the last one.
+def with_next_start_date(raw: DataFrame, out: str, partition_col: str = "prd_key") -> DataFrame:
+    """``raw`` with ``out``: start date of the next version of the same raw product key, NULL for the last one.
 
     Keys are the same when the source system's comparison says so (case and
-    trailing blanks ignored), as its window partitioning does.
+    trailing blanks ignored), as its window partitioning does. A key with very
+    many versions is spread over many tasks (:func:`lead_by_key`).
     """
-    w = Window.partitionBy(fold(partition_col)).orderBy(F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id"))
-    return F.lead("prd_start_dt").over(w)
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    return lead_by_key(raw, fold(partition_col), order, "prd_start_dt", out)
 
 
 def _crm_prd_info(raw: DataFrame, line_codes: dict[str, str], end_shift_days: int) -> DataFrame:
-    nxt = next_start_date()
+    nxt = F.col("_next_start")
     end = nxt if end_shift_days == 0 else F.date_sub(nxt, end_shift_days)
-    return raw.select(
+    return with_next_start_date(raw, "_next_start").select(
         F.col("prd_id"),
         F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
         F.substring("prd_key", 7, _TO_END).alias("prd_key"),

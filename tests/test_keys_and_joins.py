@@ -1,12 +1,16 @@
-"""Distributed surrogate keys and the skew-safe dimension join against their plain definitions."""
+"""Distributed surrogate keys, the skew-safe dimension join and per-key lead against their plain definitions."""
 
+import datetime as _dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from goldmart.functions.tsql import fold
 from goldmart.operators.joins import left_join_dimension
 from goldmart.operators.keys import dense_key
+from goldmart.operators.windows import lead_by_key
 
 
 def test_dense_key_equals_global_row_number(spark):
@@ -48,3 +52,42 @@ def test_shuffled_join_without_hot_keys(spark):
     dim = spark.createDataFrame([(k, f"n{k}") for k in range(4)], "dk bigint, name string")
     joined = left_join_dimension(fact, dim, "fk", "dk", max_broadcast_bytes=0, hot_rows=10_000)
     assert sorted(joined.collect(), key=str) == sorted(_plain(fact, dim).collect(), key=str)
+
+
+def _brute_force_next_start(rows):
+    """Successor's start date per prd_id: same folded key, ordered by (start NULLs first, id)."""
+    def fold_key(k):
+        return None if k is None else k.rstrip(" ").lower()
+
+    def order(r):
+        return (r[2] is not None, r[2] or _dt.date.min, r[0])
+
+    out = {}
+    groups = {}
+    for r in rows:
+        groups.setdefault(fold_key(r[1]), []).append(r)
+    for members in groups.values():
+        members.sort(key=order)
+        for i, r in enumerate(members):
+            out[r[0]] = members[i + 1][2] if i + 1 < len(members) else None
+    return out
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 1_000_000])
+def test_lead_by_key_split_equals_brute_force(spark, hot_rows):
+    d = _dt.date
+    # Product versions: one key spelled three ways (case, trailing blank), NULL keys,
+    # NULL start dates, a leading blank that keeps a key apart, a key with one version.
+    rows = [
+        (1, "AB-1", d(2020, 1, 1)), (2, "ab-1", d(2021, 1, 1)), (3, "AB-1 ", d(2019, 6, 1)),
+        (4, "AB-1", None), (5, " AB-1", d(2020, 1, 1)), (6, None, d(2022, 1, 1)),
+        (7, None, d(2018, 1, 1)), (8, None, None), (9, "CD-2", d(2023, 3, 1)),
+        (10, "AB-1", d(2021, 1, 1)), (11, "EF-3", d(2020, 5, 5)), (12, "ef-3", d(2020, 5, 5)),
+    ]
+    df = spark.createDataFrame(rows, "prd_id int, prd_key string, prd_start_dt date")
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    got = lead_by_key(df, fold("prd_key"), order, "prd_start_dt", "nxt", hot_rows=hot_rows)
+    assert got.columns == ["prd_id", "prd_key", "prd_start_dt", "nxt"]
+    result = {r.prd_id: r.nxt for r in got.collect()}
+    assert len(result) == len(rows) and got.count() == len(rows)
+    assert result == _brute_force_next_start(rows)
