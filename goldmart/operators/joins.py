@@ -58,14 +58,16 @@ def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Up to ``max_keys`` non-NULL values of ``key`` holding at least ``min_rows`` rows each.
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS, include_null: bool = False) -> list:
+    """Up to ``max_keys`` values of ``key`` holding at least ``min_rows`` rows each.
 
-    The count per key is a map-side combined aggregate; only the few hot
-    values (bounded by ``max_keys``) reach the driver.
+    NULL counts as a value only with ``include_null`` (it never matches in a
+    join, but forms one group in a window). The count per key is a map-side
+    combined aggregate; only the few hot values (bounded by ``max_keys``)
+    reach the driver.
     """
     rows = (
-        df.filter(F.col(key).isNotNull())
+        (df if include_null else df.filter(F.col(key).isNotNull()))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") >= min_rows)

@@ -15,23 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldmart.operators.joins import MAX_HOT_KEYS, hot_key_rows
+from goldmart.operators.joins import hot_key_rows, hot_keys
 from goldmart.operators.keys import dense_key
 
 
-def _hot_values(df: DataFrame, key: str, min_rows: int) -> list:
-    """Up to ``MAX_HOT_KEYS`` values of ``key``, NULL included, holding at least ``min_rows`` rows each."""
-    rows = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") >= min_rows)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return [r[key] for r in rows]
-
-
 def lead_by_key(
     df: DataFrame,
     key: Column,
@@ -51,7 +38,7 @@ def lead_by_key(
     threshold = hot_key_rows(spark) if hot_rows is None else hot_rows
     keyed = df.withColumn("_lkey", key)
     window = Window.partitionBy("_lkey").orderBy(*order)
-    hot = _hot_values(keyed, "_lkey", threshold)
+    hot = hot_keys(keyed, "_lkey", threshold, include_null=True)
     if not hot:
         return keyed.withColumn(out, F.lead(value).over(window)).drop("_lkey")
 
