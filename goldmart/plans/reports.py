@@ -201,3 +201,36 @@ def customer_segment_rollup(report: DataFrame) -> DataFrame:
         .otherwise(F.round(F.col("total_sales").cast("double") * 100.0 / all_sales, 2))
         .alias("sales_share"),
     )
+
+
+REPORT_PRODUCT_SEGMENT_COLUMNS = [
+    "category", "product_segment", "total_products", "total_sales", "total_quantity_sold",
+    "avg_sales_per_product", "sales_share",
+]
+
+
+def product_segment_rollup(report: DataFrame) -> DataFrame:
+    """Product report rolled up per category and revenue segment.
+
+    One row per (category, segment) pair present, NULL category included:
+    products, sales and quantity summed over the report's rows, sales per
+    product (integer division) and the pair's percent of all sales, rounded to
+    two places. The output is bounded by categories times three segments.
+    """
+    per_group = report.groupBy("category", "product_segment").agg(
+        F.count(F.lit(1)).alias("total_products"),
+        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_quantity_sold").alias("total_quantity_sold"),
+    )
+    all_sales = F.sum("total_sales").over(Window.partitionBy(F.lit(0)))
+    return per_group.select(
+        "category",
+        "product_segment",
+        "total_products",
+        "total_sales",
+        "total_quantity_sold",
+        int_div("total_sales", "total_products").alias("avg_sales_per_product"),
+        F.when(all_sales == 0, F.lit(None).cast("double"))
+        .otherwise(F.round(F.col("total_sales").cast("double") * 100.0 / all_sales, 2))
+        .alias("sales_share"),
+    )

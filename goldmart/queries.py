@@ -139,6 +139,12 @@ def report_products(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFA
     return _stored(spark, source_dir, GOLD, "product_report", report, as_of)
 
 
+def report_products_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Product report rolled up per category and revenue segment, with each pair's share of sales."""
+    w = _wh(spark, source_dir, as_of)
+    return reports.product_segment_rollup(reports.product_report(w.fact_sales(), w.dim_product(), as_of))
+
+
 # Exploration.
 
 def eda_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
