@@ -146,3 +146,64 @@ def test_approximate_yearly_customers_within_two_percent(spark):
     got = {r.order_year: r for r in analytics.sales_by_year_approx(fact).collect()}
     assert abs(got[2020].total_customers - 20_000) <= 400 and got[2021].total_customers == 300
     assert (got[2020].total_sales, got[2021].total_sales, got[2021].total_quantity) == (20_000, 1200, 1800)
+
+
+def _brute_rollup(rows, group_idx, sums_idx):
+    """Group rows by the columns at ``group_idx``; count rows and sum the columns at ``sums_idx`` (NULLs skipped)."""
+    groups = {}
+    for r in rows:
+        g = groups.setdefault(tuple(r[i] for i in group_idx), [0] + [None] * len(sums_idx))
+        g[0] += 1
+        for j, i in enumerate(sums_idx, start=1):
+            if r[i] is not None:
+                g[j] = r[i] if g[j] is None else g[j] + r[i]
+    return groups
+
+
+def _share(part, whole):
+    return None if part is None or not whole else round(part * 100.0 / whole, 2)
+
+
+def test_customer_segment_rollup_equals_brute_force(spark):
+    from goldmart.plans.reports import customer_segment_rollup
+
+    # Customer report rows: a NULL sales total, a zero-order row, two segments sharing an age group.
+    rows = [
+        ("20-29", "VIP", 3, 9000, 10), ("20-29", "VIP", 1, 6001, 2), ("20-29", "New", 0, None, None),
+        ("50 and Above", "Regular", 2, 700, 4), ("Under 20", "New", 1, 5, 1), ("20-29", "New", 2, 301, 3),
+    ]
+    report = spark.createDataFrame(rows, "age_group string, customer_segment string, total_orders bigint, "
+                                         "total_sales bigint, total_quantity bigint")
+    got = {(r.age_group, r.customer_segment): tuple(r)[2:] for r in customer_segment_rollup(report).collect()}
+    groups = _brute_rollup(rows, (0, 1), (2, 3, 4))
+    whole = sum(g[2] or 0 for g in groups.values())
+    expected = {
+        k: (n, orders, sales, qty, 0 if orders == 0 else int(sales / orders), int(sales / n), _share(sales, whole))
+        for k, (n, orders, sales, qty) in groups.items()
+    }
+    assert got == expected
+
+
+def test_product_segment_rollup_equals_brute_force(spark):
+    from goldmart.plans.reports import product_segment_rollup
+
+    # Product report rows: a NULL category, a NULL sales total, two segments in one category.
+    rows = [
+        ("Bikes", "High-performers", 5000, 7), ("Bikes", "Low-perfomers", 50, 1), (None, "Mid-range", 150, 2),
+        (None, "Mid-range", None, None), ("Bikes", "High-performers", 400, 1),
+    ]
+    report = spark.createDataFrame(rows, "category string, product_segment string, total_sales bigint, "
+                                         "total_quantity_sold bigint")
+    got = {(r.category, r.product_segment): tuple(r)[2:] for r in product_segment_rollup(report).collect()}
+    groups = _brute_rollup(rows, (0, 1), (2, 3))
+    whole = sum(g[1] or 0 for g in groups.values())
+    expected = {k: (n, sales, qty, int(sales / n), _share(sales, whole)) for k, (n, sales, qty) in groups.items()}
+    assert got == expected
+
+
+def test_segment_rollup_share_is_null_when_all_sales_are_zero(spark):
+    from goldmart.plans.reports import product_segment_rollup
+
+    report = spark.createDataFrame([("Bikes", "Low-perfomers", 0, 1), ("Parts", "Low-perfomers", 0, 2)],
+                                   "category string, product_segment string, total_sales bigint, total_quantity_sold bigint")
+    assert {r.sales_share for r in product_segment_rollup(report).collect()} == {None}
