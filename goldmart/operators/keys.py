@@ -28,8 +28,8 @@ def dense_key(df: DataFrame, order_cols: list[str | Column], key_name: str, num_
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    # At least as many ranges as the input has splits, so a range's sort grows with the cluster, not the data.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    # The number of ranges comes from the session's setting: asking the plan for its partitions would run its joins.
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_cols)
     part = F.spark_partition_id()
     ranged = (
