@@ -30,6 +30,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def name_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for each row of ``nodes (node long, smallest)``.
+
+    ``component_id`` is the least ``smallest`` among all nodes that ``edges``
+    connect with the node, itself included.
+    """
+    roots = connected_components(edges).withColumnRenamed("node", "_node")
+    joined = nodes.join(roots, F.col("node") == F.col("_node"), "left").select(
+        "node", "smallest", F.coalesce("root", "node").alias("root")
+    )
+    least = joined.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    return joined.join(least, "root").select("node", "component_id")
+
+
 def _summary(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goldmart.llm.components import connected_components
+from goldmart.llm.components import name_components
 from goldmart.llm.tables import stored
 
 SEED = 42
@@ -101,12 +101,8 @@ def near_duplicates(
     """
     marked = stored(docs.select(F.col(id_col), simhash(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
     nodes = stored(marked.groupBy("fingerprint").agg(F.min(id_col).alias("smallest")), "simhash")
-    roots = connected_components(close_fingerprints(nodes, max_bits))
-    joined = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = joined.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    labels = joined.join(smallest, "root").select("fingerprint", "component_id")
+    links = close_fingerprints(nodes, max_bits)
+    labels = name_components(nodes.withColumnRenamed("fingerprint", "node"), links).withColumnRenamed("node", "fingerprint")
     return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
