@@ -76,29 +76,27 @@ def mix_sources(
     included, and so bounds the number of sources. ``docs`` should be narrow:
     join the texts afterwards. The same rows and seed give the same choice
     however the rows are laid out; rows equal in all columns are
-    interchangeable.
+    interchangeable. Columns of ``docs`` named like a result are replaced.
     """
     # Sizes of all sources: one row for each key of ``weights``.
     sizes = {r[0]: int(r[1] or 0) for r in docs.groupBy(source_col).agg(F.sum(size_col)).collect()}
     targets = water_fill(sizes, weights, max_epochs)
     rows = [(s, n, float(targets[s]), min(targets[s] / n, max_epochs) if n else 0.0) for s, n in sizes.items()]
-    kind = f"_source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, _epochs double"
+    kind = f"_source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, epochs double"
     sources = docs.sparkSession.createDataFrame(rows, kind)
 
     # Rows are numbered by source, size and seeded hash: a row's place among those of its size is its number less the first.
-    drawn = docs.withColumn("_draw", F.xxhash64(F.lit(seed), *docs.columns))
-    numbered = dense_key(drawn, [source_col, size_col, "_draw"], "_number")
-    same_size = numbered.groupBy(source_col, size_col).agg(F.min("_number").alias("first"), F.count(F.lit(1)).alias("n"))
-    known = same_size.join(F.broadcast(sources), F.col(source_col).eqNullSafe(F.col("_source")))
-    counts = known.select(
-        source_col, F.col(size_col).alias("size"), "n", "first", (F.col("_epochs") - F.floor("_epochs")).alias("share")
-    )
-    extra = counts.groupBy(source_col).applyInPandas(lambda source: _choose(source, seed), "first long, extra long")
-    chosen = known.join(extra, "first").select(
-        F.col(source_col).alias("_source"), F.col(size_col).alias("_size"), "first", "extra", "source_size", "target", "_epochs"
-    )
-    same = F.col(source_col).eqNullSafe(F.col("_source")) & (F.col(size_col) == F.col("_size"))
-    once_more = (F.col("_number") - F.col("first") < F.col("extra")).cast("long")
-    return numbered.join(chosen, same).select(
-        *docs.columns, "source_size", "target", (F.floor("_epochs") + once_more).alias("repeats")
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "repeats")]
+    drawn = docs.select(
+        F.struct(*kept).alias("doc"), F.col(source_col).alias("source"), F.col(size_col).alias("size"), F.xxhash64(F.lit(seed), *kept).alias("draw")
     )
+    numbered = dense_key(drawn, ["source", "size", "draw"], "number")
+    same_size = numbered.groupBy("source", "size").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("n"))
+    known = same_size.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    counts = known.select("source", "size", "n", "first", (F.col("epochs") - F.floor("epochs")).alias("share"))
+    extra = counts.groupBy("source").applyInPandas(lambda source: _choose(source, seed), "first long, extra long")
+    chosen = known.join(extra, "first").withColumnsRenamed({"source": "_source", "size": "_size"})
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    once_more = (F.col("number") - F.col("first") < F.col("extra")).cast("long")
+    repeats = (F.floor("epochs") + once_more).alias("repeats")
+    return numbered.join(chosen, same).select(*(F.col("doc")[c].alias(c) for c in kept), "source_size", "target", repeats)

@@ -50,7 +50,7 @@ def _move(linked: DataFrame, quotas: list[int], round_no: int) -> DataFrame | No
         return None
     admitted = [min(1.0, r / a) if a else 0.0 for r, a in zip(room, asked)]
     # A group moves as a whole, unless it would fill much of a shard by itself.
-    whole = F.col("members") <= max(1, min(quotas) // 100)
+    whole = F.col("members") <= max(1, min(quotas) // 10)
     drawn = F.when(whole, _draw("group", F.lit(round_no))).otherwise(_draw("row", F.lit(round_no)))
     moves = drawn < _at(admitted, F.col("home"))
     return stored(
@@ -66,10 +66,12 @@ def balanced_shards(docs: DataFrame, group_cols: list[str], shards: int = 16) ->
 
     Rows equal in ``group_cols`` (nulls are equal) are linked. Counts of rows
     differ by one at most between shards; a group is cut only where it finds
-    no shard with room for it. ``docs`` should be narrow: join the texts
+    no shard with room for it. Columns of ``docs`` named like a result are
+    replaced. ``docs`` should be narrow: join the texts
     afterwards. Repeated rows are rows of their own.
     """
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(*group_cols).alias("group"))
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    keyed = docs.select(F.struct(*kept).alias("doc"), F.xxhash64(*group_cols).alias("group"))
     keyed = stored(keyed.withColumn("row", F.xxhash64("doc", F.monotonically_increasing_id())), "shards")
     total = keyed.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]

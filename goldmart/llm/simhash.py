@@ -84,7 +84,7 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
         level.union(lower)
         .join(at, "cell")
         .where(near & (F.col("lower") | (F.col("a") < F.col("b"))))
-        .select("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 
