@@ -40,17 +40,19 @@ def _move(linked: DataFrame, quotas: list[int], round_no: int) -> DataFrame | No
     shards = len(quotas)
     members = stored(linked.groupBy("group", "members", "shard").agg(F.count(F.lit(1)).alias("n")), "shards")
     room = [max(q - n, 0) for q, n in zip(quotas, _per_shard(members, shards))]
-    # The larger part of a group draws the smaller ones; between equal parts a hash decides.
-    pull = F.struct("n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("home"))
-    best = members.where(_at(room, F.col("shard")) > 0).groupBy("group").agg(F.max(pull).alias("best"))
+    # A group moves as a whole, unless it would fill much of a shard by itself.
+    whole = F.col("members") <= max(1, min(quotas) // 10)
+    # The larger part of a group draws the smaller ones, and between equal parts a hash decides. A small group
+    # gathers where there is room, so that no part of it waits at a full shard.
+    is_open = _at(room, F.col("shard")) > 0
+    pull = F.struct((whole & is_open).alias("open"), "n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("home"))
+    best = members.where(is_open).groupBy("group").agg(F.max(pull).alias("best"))
     wanted = members.join(best, "group").where(F.col("best") > pull).select("group", "shard", "n", "best.home")
     wanted = stored(wanted, "shards")
     asked = _per_shard(wanted.select(F.col("home").alias("shard"), "n"), shards)
     if not sum(asked):
         return None
     admitted = [min(1.0, r / a) if a else 0.0 for r, a in zip(room, asked)]
-    # A group moves as a whole, unless it would fill much of a shard by itself.
-    whole = F.col("members") <= max(1, min(quotas) // 10)
     drawn = F.when(whole, _draw("group", F.lit(round_no))).otherwise(_draw("row", F.lit(round_no)))
     moves = drawn < _at(admitted, F.col("home"))
     return stored(
