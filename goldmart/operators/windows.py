@@ -1,13 +1,9 @@
-"""``lead()`` over the rows of one key, safe against a key holding most rows.
+"""``lead()`` over the rows of one key without gathering them in one task.
 
-A window partitioned by a key sends all rows of that key to one task, which
-buffers and sorts them alone. Keys holding very many rows (one product with
-a third of all version rows, or a NULL key shared by every row that lacks
-one) are split off first: their rows are numbered 1..N in (key, order)
-order by range partitioning, which spreads one key over many tasks, and
-each row meets its successor through an equi-join on the unique number. The
-remaining keys use the plain window. Both paths give the rows of one plain
-``lead()`` window.
+A window over all rows of a key sends them to a single task. Here the distinct
+values of each key are aggregated first, which Spark combines before it
+shuffles, and only they meet in a window. All rows of a value but the last one
+are followed by the same value; the last one is followed by the next value.
 """
 
 from __future__ import annotations
@@ -15,44 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldmart.operators.joins import hot_key_rows, hot_keys
-from goldmart.operators.keys import dense_key
 
+def lead_by_key(df: DataFrame, key: Column, value: str, ties: list[str], out: str) -> DataFrame:
+    """``df`` with ``out`` = ``lead(value) OVER (PARTITION BY key ORDER BY value, ties)``, nulls first.
 
-def lead_by_key(
-    df: DataFrame,
-    key: Column,
-    order: list[Column],
-    value: str,
-    out: str,
-    hot_rows: int | None = None,
-) -> DataFrame:
-    """``df`` with column ``out`` = ``lead(value) OVER (PARTITION BY key ORDER BY order)``.
-
-    ``order`` holds sort expressions over columns of ``df`` (with their NULL
-    placement); rows equal in key and order are ordered arbitrarily, as in
-    the plain window. Keys with at least ``hot_rows`` rows
-    (``goldmart.skew.hotKeyRows`` by default) take the numbered path.
+    Null keys form one group. Rows equal in key, value and ties follow each
+    other in the order in which they are read.
     """
-    spark = df.sparkSession
-    threshold = hot_key_rows(spark) if hot_rows is None else hot_rows
-    keyed = df.withColumn("_lkey", key)
-    window = Window.partitionBy("_lkey").orderBy(*order)
-    hot = hot_keys(keyed, "_lkey", threshold, include_null=True)
-    if not hot:
-        return keyed.withColumn(out, F.lead(value).over(window)).drop("_lkey")
-
-    hot_df = F.broadcast(spark.createDataFrame([(k,) for k in hot], keyed.select("_lkey").schema))
-    on_hot = keyed["_lkey"].eqNullSafe(hot_df["_lkey"])
-    cold = keyed.join(hot_df, on_hot, "left_anti").withColumn(out, F.lead(value).over(window))
-
-    numbered = dense_key(keyed.join(hot_df, on_hot, "left_semi"), [F.col("_lkey").asc_nulls_first(), *order], "_seq")
-    successor = numbered.select(
-        (F.col("_seq") - 1).alias("_seq"), F.col("_lkey").alias("_next_key"), F.col(value).alias("_next_value")
-    )
-    hot_out = (
-        numbered.join(successor, "_seq", "left")
-        .withColumn(out, F.when(F.col("_next_key").eqNullSafe(F.col("_lkey")), F.col("_next_value")))
-        .drop("_seq", "_next_key", "_next_value")
-    )
-    return cold.unionByName(hot_out).drop("_lkey")
+    rows = df.withColumn("_key", key).withColumn("_place", F.struct(*ties, F.monotonically_increasing_id().alias("_row")))
+    values = rows.groupBy(F.col("_key").alias("_same_key"), F.col(value).alias("_same_value")).agg(F.max("_place").alias("_last"))
+    by_value = Window.partitionBy("_same_key").orderBy(F.col("_same_value").asc_nulls_first())
+    following = values.withColumn("_next", F.lead("_same_value").over(by_value))
+    same = F.col("_key").eqNullSafe(F.col("_same_key")) & F.col(value).eqNullSafe(F.col("_same_value"))
+    is_last = F.col("_place").eqNullSafe(F.col("_last"))
+    return rows.join(following, same).select(*df.columns, F.when(is_last, F.col("_next")).otherwise(F.col(value)).alias(out))

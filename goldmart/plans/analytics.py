@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from goldmart.functions.tsql import fold, int_avg, int_div, month_diff, percent_text
 from goldmart.plans.grouping import group_by_text
 from goldmart.plans.reports import spending_segment
-from goldmart.sources.storage import checkpoint_root
 
 # Distinct counts below this size are always counted exactly by the approximate summary.
 EXACT_BELOW = 1_000
@@ -45,27 +44,23 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
     return _sales_by(fact, F.month("order_date"), "order_month")
 
 
-def sales_by_year_approx(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Yearly sales with distinct customers estimated by HyperLogLog++ (relative standard error ``rsd``).
+def sales_by_year_approx(fact: DataFrame, log_size: int = 15) -> DataFrame:
+    """Yearly sales with distinct customers estimated by a HyperLogLog sketch of ``2 ** log_size`` places.
 
-    Sums are exact. The per-year aggregate (one row per year, a few kilobytes
-    of sketch each) is checkpointed, so the fact is scanned once for it; years
-    whose estimate is small are then recounted exactly, so a count below
-    1,000 is always exact, and the recount reads only those years' lines.
+    Sums are exact, and the sketch's relative standard error is about half a
+    percent. Years whose estimate is small are recounted exactly, so a count
+    below 1,000 is always exact, and the recount reads only those years' lines.
     """
     dated = _dated(fact).withColumn("order_year", F.year("order_date").cast("int"))
-    checkpoint_root(fact.sparkSession)
-    approx = (
-        dated.groupBy("order_year")
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.approx_count_distinct("customer_key", rsd).alias("_approx"),
-            F.sum("quantity").alias("total_quantity"),
-        )
-        .checkpoint(eager=True)
+    years = dated.groupBy("order_year").agg(
+        F.sum("sales_amount").alias("total_sales"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", F.lit(log_size))), F.lit(0)).alias("_approx"),
+        F.sum("quantity").alias("total_quantity"),
     )
-    # One value per calendar year, so this list stays tiny however large the fact grows.
-    small_years = [r.order_year for r in approx.filter(F.col("_approx") < F.lit(int(EXACT_BELOW * 1.1) + 10)).collect()]
+    # One row per calendar year, so this list stays tiny however large the fact grows.
+    found = years.collect()
+    approx = fact.sparkSession.createDataFrame(found, years.schema)
+    small_years = [r.order_year for r in found if r["_approx"] < EXACT_BELOW * 1.1]
     result = approx.withColumn("_exact", F.lit(None).cast("bigint"))
     if small_years:
         exact = (
@@ -118,7 +113,7 @@ def product_yoy(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
     names = products.select(F.col("product_key").alias("_pk"), "product_name")
     joined = per_key_year.join(names, per_key_year["product_key"] == names["_pk"], "left")
-    yearly = group_by_text(joined, ["product_name"], F.sum("_part").alias("total_sales"), keys=["order_year"])
+    yearly = group_by_text(joined, ["product_name"], ["order_year"], total_sales=F.sum("_part"))
     yearly = yearly.withColumn("_name", fold("product_name"))
     whole = Window.partitionBy("_name")
     by_year = Window.partitionBy("_name").orderBy("order_year")
@@ -148,7 +143,7 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     per_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("_part"))
     cats = products.select(F.col("product_key").alias("_pk"), "category")
     joined = per_key.join(cats, per_key["product_key"] == cats["_pk"], "left")
-    by_cat = group_by_text(joined, ["category"], F.sum("_part").alias("total_sales"))
+    by_cat = group_by_text(joined, ["category"], total_sales=F.sum("_part"))
     overall = F.sum("total_sales").over(Window.partitionBy())
     with_total = by_cat.select("category", "total_sales", overall.alias("overall_sales"))
     share = F.try_divide(F.col("total_sales").cast("double") * 100.0, F.col("overall_sales").cast("double"))

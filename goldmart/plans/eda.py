@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldmart.functions.tsql import fold, int_avg
+from goldmart.functions.tsql import fold, int_avg, int_div
 from goldmart.plans.grouping import distinct_text, group_by_text
 
 
 def _count_by(dim: DataFrame, text_col: str, counted: str, name: str) -> DataFrame:
-    grouped = group_by_text(dim, [text_col], F.count(counted).alias(name))
+    grouped = group_by_text(dim, [text_col], **{name: F.count(counted)})
     return grouped.orderBy(F.col(name).desc_nulls_last(), F.col(text_col).asc_nulls_first())
 
 
@@ -35,7 +35,8 @@ def products_by_category(products: DataFrame) -> DataFrame:
 
 def avg_cost_by_category(products: DataFrame) -> DataFrame:
     """Integer average of the known costs per category (NULL category is a group)."""
-    return group_by_text(products, ["category"], int_avg("cost").alias("avg_cost")).select("avg_cost", "category")
+    grouped = group_by_text(products, ["category"], costs=F.sum("cost"), known=F.count("cost"))
+    return grouped.select(int_div("costs", "known").alias("avg_cost"), "category")
 
 
 def product_hierarchy(products: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _with_dimension(per_key: DataFrame, dim: DataFrame, key: str, attrs: list[st
 def _by_dimension_text(fact: DataFrame, dim: DataFrame, key: str, text_col: str, measure: str, name: str) -> DataFrame:
     per_key = _sum_per_key(fact, key, measure, "_part")
     joined = _with_dimension(per_key, dim, key, [text_col])
-    grouped = group_by_text(joined, [text_col], F.sum("_part").alias(name))
+    grouped = group_by_text(joined, [text_col], **{name: F.sum("_part")})
     return grouped.orderBy(F.col(name).desc_nulls_last(), F.col(text_col).asc_nulls_first())
 
 
@@ -83,7 +84,7 @@ def revenue_by_product_name(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per product name (names compared as the source system does)."""
     per_key = _sum_per_key(fact, "product_key", "sales_amount", "_part")
     joined = _with_dimension(per_key, products, "product_key", ["product_name"])
-    return group_by_text(joined, ["product_name"], F.sum("_part").alias("total_revenue"))
+    return group_by_text(joined, ["product_name"], total_revenue=F.sum("_part"))
 
 
 def top_products(fact: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:

@@ -6,13 +6,10 @@ trailing blanks ignored), through a folded key column on both join sides.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldmart.functions.tsql import fold
-from goldmart.operators.joins import fits_broadcast, left_join_dimension
 from goldmart.operators.keys import dense_key
 
 DIM_CUSTOMERS_COLUMNS = [
@@ -27,6 +24,8 @@ FACT_SALES_COLUMNS = [
     "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
     "sales_amount", "quantity", "price",
 ]
+FLAT_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birth_date"]
+FLAT_PRODUCT_COLUMNS = ["product_number", "product_name", "category", "sub_category", "maintenance", "product_line", "cost"]
 
 
 def dim_customers(cust: DataFrame, az12: DataFrame, loc: DataFrame) -> DataFrame:
@@ -62,13 +61,8 @@ def current_products(prd: DataFrame) -> DataFrame:
 
 
 def dim_product(prd: DataFrame, cat: DataFrame) -> DataFrame:
-    """Current product versions with category attributes, numbered by start date and product number.
-
-    The category master is fixed-size master data; it is broadcast after its
-    size is checked, and joined by shuffle otherwise.
-    """
+    """Current product versions with category attributes, numbered by start date and product number."""
     pc = cat.select(fold("id").alias("_cat"), "cat", "subcat", "maintenance")
-    pc = F.broadcast(pc) if fits_broadcast(pc) else pc
     current = current_products(prd).withColumn("_cat", fold("cat_id"))
     rows = current.join(pc, "_cat", "left").select(
         F.col("prd_id").alias("product_id"),
@@ -86,20 +80,19 @@ def dim_product(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return dense_key(rows, order, "product_key").select(*DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, max_broadcast_bytes: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean order lines with business keys replaced by the dimensions' surrogate keys.
 
     Two left joins, no filter: lines without a match keep a NULL key, and a
-    business key repeated in a dimension repeats the line. Each join
-    broadcasts its dimension when the size check allows and otherwise splits
-    hot keys off a shuffled join.
+    business key repeated in a dimension repeats the line. The lines are read
+    once: Spark broadcasts a dimension whose measured size allows it, and in a
+    shuffled join splits the partitions of customers and products with very
+    many lines, however many there are.
     """
     lines = sales.withColumn("_pk", fold("sls_prd_key"))
-    prod = products.select(fold("product_number").alias("_dim_pk"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_dim_cid"), "customer_key")
-    with_product = left_join_dimension(lines, prod, "_pk", "_dim_pk", max_broadcast_bytes)
-    with_customer = left_join_dimension(with_product, cust, "sls_cust_id", "_dim_cid", max_broadcast_bytes)
-    return with_customer.select(
+    prod = products.select(fold("product_number").alias("_pk"), "product_key")
+    cust = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
+    return lines.join(prod, "_pk", "left").join(cust, "sls_cust_id", "left").select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
@@ -112,23 +105,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, max_
     )
 
 
-@dataclass
-class Star:
-    """The three star-schema tables of one build, with the clean order lines they came from."""
-
-    dim_customers: DataFrame
-    dim_product: DataFrame
-    fact_sales: DataFrame
-    clean_sales: DataFrame | None = None
-
-    def fact_sales_from(self, products: DataFrame, customers: DataFrame) -> DataFrame:
-        """The fact rebuilt against the given (for example, stored) dimensions."""
-        return fact_sales(self.clean_sales, products, customers)
-
-
-def build_star(clean: dict[str, DataFrame]) -> Star:
-    """Star schema from the six clean tables; the dimensions are checkpointed by their key build."""
-    customers = dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
-    products = dim_product(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])
-    fact = fact_sales(clean["crm_sales_details"], products, customers)
-    return Star(customers, products, fact, clean["crm_sales_details"])
+def flat_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every line of the fact with its customer's and its product's attributes, for tools that read one wide table."""
+    people = customers.select("customer_key", *FLAT_CUSTOMER_COLUMNS)
+    goods = products.select("product_key", *FLAT_PRODUCT_COLUMNS)
+    measures = [c for c in FACT_SALES_COLUMNS if not c.endswith("_key")]
+    return fact.join(people, "customer_key", "left").join(goods, "product_key", "left").select(
+        *measures, *FLAT_CUSTOMER_COLUMNS, *FLAT_PRODUCT_COLUMNS
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from goldmart.functions.cleansing import decode, strip_spaces
 from goldmart.functions.tsql import fold
-from goldmart.operators.joins import fits_broadcast
 from goldmart.plans.grouping import distinct_text, group_by_text
 from goldmart.plans.silver import (
     erp_birth_date,
@@ -105,7 +104,6 @@ def sales_orphan_customers(raw_sales: DataFrame, clean_cust: DataFrame) -> DataF
     ids = raw_sales.filter(F.col("sls_cust_id").isNotNull()).select("sls_cust_id").distinct()
     known = clean_cust.select(F.col("cst_id").alias("sls_cust_id"))
     orphans = ids.join(known, "sls_cust_id", "left_anti")
-    orphans = F.broadcast(orphans) if fits_broadcast(orphans) else orphans
     return raw_sales.join(orphans, "sls_cust_id", "left_semi").select("sls_cust_id")
 
 
@@ -133,16 +131,20 @@ def sales_consistency(clean_sales: DataFrame) -> DataFrame:
     """Clean lines whose sales, quantity and price disagree or are not positive, with the repair each would get."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = clean_sales.filter(F.coalesce(_inconsistent(s, q, p), F.lit(True)))
-    return bad.select(
+    # Many lines have the same three values: the last columns let Spark cut them into several ranges.
+    nulls_first = [c.asc_nulls_first() for c in (s, q, p)]
+    return bad.orderBy(*nulls_first, "sls_ord_num", "sls_prd_key").select(
         "sls_sales", "sls_quantity", "sls_price",
         repaired_sales(s, q, p).alias("sls_sales_new"),
         repaired_price(s, q, p).alias("sls_price_new"),
-    ).orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
+    )
 
 
 def erp_cust_dup(raw_az12: DataFrame) -> DataFrame:
-    grouped = group_by_text(raw_az12, ["cid"], F.count(F.lit(1)).alias("row_count"))
-    return grouped.filter(F.col("row_count") > 1)
+    """Customer numbers of more than one row. The rows are counted first, so only those numbers' spellings are compared."""
+    repeated = raw_az12.groupBy(fold("cid").alias("_cid")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rows = raw_az12.join(repeated, fold("cid").eqNullSafe(F.col("_cid")), "left_semi")
+    return group_by_text(rows, ["cid"], row_count=F.count(F.lit(1)))
 
 
 def erp_cid_preview(raw_az12: DataFrame) -> DataFrame:

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from goldmart.operators.layout import spread
 from goldmart.plans import gold, reports, silver
 from goldmart.sources.delimited import read_extract
-from goldmart.sources.extracts import SOURCE_SCHEMAS, SOURCE_TABLES, source_path
+from goldmart.sources.extracts import SOURCE_TABLES, source_path, typed
 from goldmart.sources.storage import LayerRun, LayerStore
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 REJECTED = "rejected"  # layer holding the text of source lines that did not fit their declared types
 GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
 REPORT_TABLES = ("report", "product_report")
+FLAT_SALES = "flat_sales"
 
 
 @dataclass
@@ -48,33 +49,12 @@ class LoadRecord:
         return max(0.0, (end - self.started_at).total_seconds())
 
 
-def typed_rows(df: DataFrame, name: str) -> tuple[DataFrame, F.Column]:
-    """``df`` brought to the declared schema of source ``name``, and a flag of rows that do not fit it.
-
-    Values are converted with ``try_cast``; a row is rejected when a value that
-    was present becomes NULL, i.e. does not fit its declared type.
-    """
-    schema = SOURCE_SCHEMAS[name]
-    typed = df.select(
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
-        *[F.col(f.name).isNotNull().alias(f"_present_{i}") for i, f in enumerate(schema.fields)],
-    )
-    bad = F.lit(False)
-    for i, f in enumerate(schema.fields):
-        bad = bad | (F.col(f"_present_{i}") & F.col(f.name).isNull())
-    return typed, bad
-
-
 def load_raw_table(run: LayerRun, name: str, source: DataFrame) -> LoadRecord:
     """Write one source extract unchanged into the raw layer, keeping out rows that do not fit its types."""
     record = LoadRecord(BRONZE, name)
-    typed, bad = typed_rows(source, name)
     obs = Observation(f"bronze_{name}_{uuid.uuid4().hex[:6]}")
-    checked = typed.withColumn("_rejected", bad).observe(
-        obs, F.count(F.lit(1)).alias("read"), F.count_if(F.col("_rejected")).alias("rejected")
-    )
-    kept = checked.filter(~F.col("_rejected")).select(*SOURCE_SCHEMAS[name].names)
-    record.rows_loaded = run.write(name, kept)
+    checked = typed(source, name).observe(obs, F.count(F.lit(1)).alias("read"), F.count_if("_misfit").alias("rejected"))
+    record.rows_loaded = run.write(name, checked.where("not _misfit").drop("_misfit"))
     metrics = obs.get
     record.rows_read, record.rows_rejected = int(metrics["read"]), int(metrics["rejected"])
     record.finished_at = _dt.datetime.now()
@@ -94,21 +74,16 @@ def _guarded(record: LoadRecord, work) -> LoadRecord:
         return record
 
 
-def as_of_note(as_of: _dt.date) -> str:
-    """Note of a clean or gold run: the reporting date its rules used."""
-    return f"as_of={as_of.isoformat()}"
-
-
-def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], store: LayerStore) -> list[LoadRecord]:
+def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], store: LayerStore, note: str | None = None) -> list[LoadRecord]:
     """Replace the raw layer with the given source tables; committed only when every table loaded."""
-    run = store.begin(BRONZE)
+    run = store.begin(BRONZE, note)
     records = [_guarded(LoadRecord(BRONZE, name), lambda n=name: load_raw_table(run, n, sources[n])) for name in SOURCE_TABLES]
     if all(r.error is None for r in records):
         run.commit()
     return records
 
 
-def load_bronze_delimited(spark: SparkSession, paths: dict[str, str], store: LayerStore) -> list[LoadRecord]:
+def load_bronze_delimited(spark: SparkSession, paths: dict[str, str], store: LayerStore, **csv_options: str) -> list[LoadRecord]:
     """Replace the raw layer from delimited text extracts (``paths``: table name to file folder).
 
     Each extract is read with its declared schema, fields by position and the
@@ -120,7 +95,7 @@ def load_bronze_delimited(spark: SparkSession, paths: dict[str, str], store: Lay
 
     def work(name: str) -> LoadRecord:
         record = LoadRecord(BRONZE, name)
-        loaded = read_extract(spark, paths[name], name)
+        loaded = read_extract(spark, paths[name], name, **csv_options)
         record.rows_loaded = run.write(name, loaded.rows)
         record.rows_rejected = rejects.write(name, loaded.rejected)
         record.rows_read = record.rows_loaded + record.rows_rejected
@@ -139,11 +114,11 @@ def read_source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFra
     return {name: spark.read.parquet(source_path(source_dir, name)) for name in SOURCE_TABLES}
 
 
-def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date) -> tuple[list[LoadRecord], dict[str, int]]:
+def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date, note: str | None = None) -> tuple[list[LoadRecord], dict[str, int]]:
     """Replace the clean layer from the committed raw layer; returns load records and raw row counts."""
     raw = {name: store.read(BRONZE, name) for name in SOURCE_TABLES}
     clean = silver.clean_all({**raw, "crm_sales_details": spread(raw["crm_sales_details"])}, as_of)
-    run = store.begin(SILVER, as_of_note(as_of))
+    run = store.begin(SILVER, note)
     records = []
     for name in SOURCE_TABLES:
         record = LoadRecord(SILVER, name)
@@ -160,15 +135,15 @@ def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date) -> tupl
     return records, rows_in
 
 
-def build_gold(spark: SparkSession, store: LayerStore, as_of: _dt.date | None = None) -> dict[str, int]:
-    """Replace the star schema from the committed clean layer; with ``as_of`` also store both reports.
+def build_gold(spark: SparkSession, store: LayerStore, clean: dict[str, DataFrame], as_of: _dt.date, note: str) -> dict[str, int]:
+    """Replace the gold layer from the clean tables: the star schema and both reports, as one build.
 
     The dimensions are written first and the fact is computed against the
     written dimensions, so every key of the fact exists in its stored
-    dimension. The reports read the tables written by this same run.
+    dimension, and the reports carry the same keys. A flat sales table that
+    was stored before is built anew as well.
     """
-    clean = {name: store.read(SILVER, name) for name in SOURCE_TABLES}
-    run = store.begin(GOLD, store.note(SILVER))
+    run = store.begin(GOLD, note)
     counts = {
         "dim_customers": run.write(
             "dim_customers", gold.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
@@ -177,37 +152,35 @@ def build_gold(spark: SparkSession, store: LayerStore, as_of: _dt.date | None =
     }
     customers, products = run.read("dim_customers"), run.read("dim_product")
     counts["fact_sales"] = run.write("fact_sales", gold.fact_sales(clean["crm_sales_details"], products, customers))
-    if as_of is not None:
-        fact = run.read("fact_sales")
-        counts["report"] = run.write("report", reports.customer_report(fact, customers, as_of))
-        counts["product_report"] = run.write("product_report", reports.product_report(fact, products, as_of))
+    fact = run.read("fact_sales")
+    counts["report"] = run.write("report", reports.customer_report(fact, customers, as_of))
+    counts["product_report"] = run.write("product_report", reports.product_report(fact, products, as_of))
+    if FLAT_SALES in store.table_names(GOLD):
+        run.write(FLAT_SALES, gold.flat_sales(fact, products, customers))
     run.commit()
     return counts
 
 
-def refresh(spark: SparkSession, source_dir: str, root: str, as_of: _dt.date) -> list[tuple[str, str, int]]:
-    """Raw, clean and gold layers plus both reports, in dependency order; (layer, table, rows) per object.
+def load_later_layers(spark: SparkSession, store: LayerStore, bronze: list[LoadRecord], as_of: _dt.date, note: str) -> list[tuple[str, str, int]]:
+    """Clean and gold layers from the raw layer that was just loaded; (layer, table, rows) per object of all three.
 
     A failed step raises after its layer is left uncommitted, so the previous
     complete tables of that layer stay the ones readers see.
     """
-    store = LayerStore(spark, root)
-    bronze = load_bronze(spark, read_source_files(spark, source_dir), store)
     raise_on_error(bronze)
-    clean, _ = load_silver(spark, store, as_of)
+    clean, _ = load_silver(spark, store, as_of, note)
     raise_on_error(clean)
-    counts = build_gold(spark, store, as_of)
-    rows = [(BRONZE, r.table_name, r.rows_loaded) for r in bronze]
-    rows += [(SILVER, r.table_name, r.rows_loaded) for r in clean]
-    rows += [(GOLD, name, n) for name, n in counts.items()]
-    return rows
+    counts = build_gold(spark, store, {name: store.read(SILVER, name) for name in SOURCE_TABLES}, as_of, note)
+    rows = [(r.layer, r.table_name, r.rows_loaded) for r in bronze + clean]
+    return rows + [(GOLD, name, n) for name, n in counts.items()]
 
 
-def raise_on_error(records: list[LoadRecord]) -> None:
-    """Raise one error naming every table whose load failed."""
+def raise_on_error(records: list[LoadRecord]) -> list[LoadRecord]:
+    """``records``, or one error naming every table whose load failed."""
     failed = [r for r in records if r.error]
     if failed:
         raise RuntimeError("; ".join(f"{r.layer}.{r.table_name}: {r.error}" for r in failed))
+    return records
 
 
 AUDIT_SCHEMA = (

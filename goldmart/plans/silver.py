@@ -4,8 +4,7 @@ Each function takes the raw (bronze) DataFrame and returns the clean one with
 the columns and types of the clean table. All rules are built-in column
 expressions; the only shuffles are the latest-record choice for customers
 (an aggregate, combined on the map side) and the end-date derivation for
-products (a window over the versions of one product key, with keys holding
-very many versions spread over many tasks).
+products (an aggregate and a window over the start dates of one product key).
 """
 
 from __future__ import annotations
@@ -90,11 +89,9 @@ def with_next_start_date(raw: DataFrame, out: str, partition_col: str = "prd_key
     """``raw`` with ``out``: start date of the next version of the same raw product key, NULL for the last one.
 
     Keys are the same when the source system's comparison says so (case and
-    trailing blanks ignored), as its window partitioning does. A key with very
-    many versions is spread over many tasks (:func:`lead_by_key`).
+    trailing blanks ignored), as its window partitioning does.
     """
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    return lead_by_key(raw, fold(partition_col), order, "prd_start_dt", out)
+    return lead_by_key(raw, fold(partition_col), "prd_start_dt", ["prd_id"], out)
 
 
 def _crm_prd_info(raw: DataFrame, line_codes: dict[str, str], end_shift_days: int) -> DataFrame:
@@ -138,11 +135,12 @@ def repaired_price(sales: Column, quantity: Column, price: Column) -> Column:
     return F.when(price.isNull() | (price == 0), int_div(sales, quantity)).otherwise(F.abs(price))
 
 
-def crm_sales_details(raw: DataFrame) -> DataFrame:
+def crm_sales_details(raw: DataFrame, *more: str | Column) -> DataFrame:
     """Clean order lines: yyyymmdd numbers to dates, sales and price repaired from the raw values.
 
     Row for row with no shuffle; both repairs read the raw columns, so a raw
     price of 0 gives repaired sales 0 and a price of raw sales / quantity.
+    ``more`` columns of ``raw`` may be kept beside.
     """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return raw.select(
@@ -155,6 +153,7 @@ def crm_sales_details(raw: DataFrame) -> DataFrame:
         repaired_sales(s, q, p).alias("sls_sales"),
         q.alias("sls_quantity"),
         repaired_price(s, q, p).alias("sls_price"),
+        *more,
     )
 
 

@@ -4,11 +4,9 @@
 (``crm_cust_info.parquet`` and so on). Jobs that store tables keep them in
 the warehouse of that source folder under the session's shared checkpoint
 folder (:func:`goldmart.warehouse.warehouse_root`). Queries over the star
-schema share one stored build per session (:meth:`Warehouse.star`).
+schema share one stored build (:meth:`Warehouse.gold`), which follows the extracts.
 
-Rules that depend on "today" take ``as_of``; it defaults to the reporting
-date of the warehouse, :data:`goldmart.warehouse.DEFAULT_AS_OF`, so a result
-never depends on the clock of the machine that runs it.
+Rules that depend on the reporting date take ``as_of``, which defaults to today.
 """
 
 from __future__ import annotations
@@ -17,44 +15,31 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldmart.plans import analytics, eda, inventory, quality, refresh, reports, silver
+from goldmart.plans import analytics, eda, gold, inventory, quality, refresh, reports, silver, trade
+from goldmart.sources.extracts import source_path
 from goldmart.sources.storage import LayerStore
 from goldmart.streaming.sales import cleanse_available_lines
-from goldmart.warehouse import DEFAULT_AS_OF, Warehouse, warehouse_root
+from goldmart.warehouse import Warehouse, warehouse_root
 
-SILVER, GOLD = refresh.SILVER, refresh.GOLD
 
-
-def _wh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> Warehouse:
+def _wh(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> Warehouse:
     return Warehouse(spark, source_dir, as_of)
 
 
-def _store(spark: SparkSession, source_dir: str) -> LayerStore:
-    return LayerStore(spark, warehouse_root(spark, source_dir))
-
+def _dated(spark: SparkSession, source_dir: str, as_of: _dt.date | None) -> Warehouse:
+    """The warehouse for a reporting date, today by default."""
+    return Warehouse(spark, source_dir, as_of or _dt.date.today())
 
-def _stored(
-    spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame, as_of: _dt.date | None = None
-) -> DataFrame:
-    """Replace table ``layer.name`` of the warehouse with ``df`` and return the stored rows.
 
-    ``as_of`` is the reporting date the table was built for, when it depends
-    on one; a layer that would then mix tables built for different dates
-    loses its note, so no later reader takes it for a consistent build.
-    """
-    store = _store(spark, source_dir)
-    note = store.note(layer)
-    if as_of is not None and note != refresh.as_of_note(as_of):
-        note = None
-    store.replace(layer, name, df, note)
-    return store.read(layer, name)
+# Clean layer: one table per source extract, each stored by its own rule.
 
+def _clean(w: Warehouse, name: str) -> DataFrame:
+    return w.replace(refresh.SILVER, name, w.clean(name, spread_rows=name == "crm_sales_details"))
 
-# Clean layer: one table per source extract, each stored by its own rule.
 
 def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest record per CRM customer id, names trimmed, codes decoded as the source system compares."""
-    return _stored(spark, source_dir, SILVER, "crm_cust_info", _wh(spark, source_dir).clean("crm_cust_info"))
+    return _clean(_wh(spark, source_dir), "crm_cust_info")
 
 
 def silver_crm_cust_info_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +49,7 @@ def silver_crm_cust_info_intended(spark: SparkSession, source_dir: str) -> DataF
 
 def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product versions with category id split off, cost defaulted, line decoded and end dates derived."""
-    return _stored(spark, source_dir, SILVER, "crm_prd_info", _wh(spark, source_dir).clean("crm_prd_info"))
+    return _clean(_wh(spark, source_dir), "crm_prd_info")
 
 
 def silver_crm_prd_info_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,75 +59,73 @@ def silver_crm_prd_info_intended(spark: SparkSession, source_dir: str) -> DataFr
 
 def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with yyyymmdd numbers turned into dates and sales and prices repaired."""
-    return _stored(
-        spark, source_dir, SILVER, "crm_sales_details", _wh(spark, source_dir).clean("crm_sales_details", spread_rows=True)
-    )
+    return _clean(_wh(spark, source_dir), "crm_sales_details")
 
 
-def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """ERP birth dates and gender: prefix stripped, future birth dates dropped, spellings decoded."""
-    return _stored(spark, source_dir, SILVER, "erp_cust_az12", _wh(spark, source_dir, as_of).clean("erp_cust_az12"), as_of)
+    return _clean(_dated(spark, source_dir, as_of), "erp_cust_az12")
 
 
 def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP countries: customer number without the dash, one spelling per country."""
-    return _stored(spark, source_dir, SILVER, "erp_loc_a101", _wh(spark, source_dir).clean("erp_loc_a101"))
+    return _clean(_wh(spark, source_dir), "erp_loc_a101")
 
 
 def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product category master with blanks stripped from all four columns."""
-    return _stored(spark, source_dir, SILVER, "erp_px_cat_g1v2", _wh(spark, source_dir).clean("erp_px_cat_g1v2"))
+    return _clean(_wh(spark, source_dir), "erp_px_cat_g1v2")
 
 
 # Star schema.
 
-def gold_dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def gold_dim_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Customer dimension with ERP birth date, gender fallback and country, dense surrogate key."""
-    return _stored(spark, source_dir, GOLD, "dim_customers", _wh(spark, source_dir, as_of).dim_customers(), as_of)
+    return _dated(spark, source_dir, as_of).dim_customers()
 
 
 def gold_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension of current versions with category attributes, dense surrogate key."""
-    return _stored(spark, source_dir, GOLD, "dim_product", _wh(spark, source_dir).dim_product())
+    return _wh(spark, source_dir).dim_product()
 
 
-def gold_fact_sales(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def gold_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: clean order lines with the dimensions' surrogate keys."""
-    return _stored(spark, source_dir, GOLD, "fact_sales", _wh(spark, source_dir, as_of).fact_sales(), as_of)
+    return _wh(spark, source_dir).fact_sales()
+
+
+def gold_flat_sales(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Every line of the sales fact with its customer's and product's attributes, stored as gold table ``flat_sales``."""
+    w = _dated(spark, source_dir, as_of)
+    return w.replace(refresh.GOLD, refresh.FLAT_SALES, gold.flat_sales(w.fact_sales(), w.dim_product(), w.dim_customers()))
 
 
 # KPI reports.
 
-def report_customers(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def report_customers(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Customer KPI report, stored as gold table ``report``."""
-    w = _wh(spark, source_dir, as_of)
-    report = reports.customer_report(w.fact_sales(), w.dim_customers(), as_of)
-    return _stored(spark, source_dir, GOLD, "report", report, as_of)
+    return _dated(spark, source_dir, as_of).gold("report")
 
 
-def report_customers_intended(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def report_customers_intended(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Customer KPI report with recency counted from the last order."""
-    w = _wh(spark, source_dir, as_of)
-    return reports.customer_report(w.fact_sales(), w.dim_customers(), as_of, recency_from_last_order=True)
+    w = _dated(spark, source_dir, as_of)
+    return reports.customer_report(w.fact_sales(), w.dim_customers(), w.as_of, recency_from_last_order=True)
 
 
-def report_customers_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def report_customers_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Customer report rolled up per age group and spending segment, with each pair's share of sales."""
-    w = _wh(spark, source_dir, as_of)
-    return reports.customer_segment_rollup(reports.customer_report(w.fact_sales(), w.dim_customers(), as_of))
+    return reports.customer_segment_rollup(report_customers(spark, source_dir, as_of))
 
 
-def report_products(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def report_products(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Product KPI report, stored as gold table ``product_report``."""
-    w = _wh(spark, source_dir, as_of)
-    report = reports.product_report(w.fact_sales(), w.dim_product(), as_of)
-    return _stored(spark, source_dir, GOLD, "product_report", report, as_of)
+    return _dated(spark, source_dir, as_of).gold("product_report")
 
 
-def report_products_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def report_products_by_segment(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Product report rolled up per category and revenue segment, with each pair's share of sales."""
-    w = _wh(spark, source_dir, as_of)
-    return reports.product_segment_rollup(reports.product_report(w.fact_sales(), w.dim_product(), as_of))
+    return reports.product_segment_rollup(report_products(spark, source_dir, as_of))
 
 
 # Exploration.
@@ -217,43 +200,14 @@ def eda_top_ten_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return eda.top_customers(w.fact_sales(), w.dim_customers(), 10)
 
 
-# Layer contents left by the last full refresh per (session, source folder, as_of).
-_REFRESHED: dict[tuple, dict[str, dict[str, str]]] = {}
-_LAYERS = (refresh.BRONZE, refresh.SILVER, refresh.GOLD)
-
-
-def _refresh_key(spark: SparkSession, source_dir: str, as_of: _dt.date) -> tuple:
-    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
-
-
-def _remember_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date) -> None:
-    store = _store(spark, source_dir)
-    _REFRESHED[_refresh_key(spark, source_dir, as_of)] = {layer: store.table_paths(layer) for layer in _LAYERS}
-
-
-def _refreshed(spark: SparkSession, source_dir: str, as_of: _dt.date) -> LayerStore:
-    """The warehouse of ``source_dir`` as a full refresh leaves it.
-
-    A refresh of this session is reused only while every layer still holds
-    exactly the tables that refresh wrote; any later write to a layer makes
-    the next call refresh again.
-    """
-    store = _store(spark, source_dir)
-    seen = _REFRESHED.get(_refresh_key(spark, source_dir, as_of))
-    if seen is None or any(store.table_paths(layer) != seen[layer] for layer in _LAYERS):
-        refresh.refresh(spark, source_dir, store.root, as_of)
-        _remember_refresh(spark, source_dir, as_of)
-    return _store(spark, source_dir)
-
-
-def eda_tables(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def eda_tables(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Stored objects of the three layers with their row counts, after a full refresh."""
-    return inventory.tables(spark, _refreshed(spark, source_dir, as_of))
+    return inventory.tables(spark, _dated(spark, source_dir, as_of).refreshed())
 
 
-def eda_columns(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def eda_columns(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Columns of every stored object with position, type and NULL count, after a full refresh."""
-    return inventory.columns(spark, _refreshed(spark, source_dir, as_of))
+    return inventory.columns(spark, _dated(spark, source_dir, as_of).refreshed())
 
 
 # Analytics.
@@ -373,8 +327,8 @@ def dq_erp_cid_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.erp_cid_preview(_wh(spark, source_dir).raw("erp_cust_az12"))
 
 
-def dq_erp_bdate_preview(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return quality.erp_bdate_preview(_wh(spark, source_dir).raw("erp_cust_az12"), as_of)
+def dq_erp_bdate_preview(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    return quality.erp_bdate_preview(_wh(spark, source_dir).raw("erp_cust_az12"), as_of or _dt.date.today())
 
 
 def dq_erp_gender_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,9 +339,9 @@ def dq_erp_country_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.erp_country_preview(_wh(spark, source_dir).raw("erp_loc_a101"))
 
 
-def quality_suite(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of every check of the raw and clean layers, counted in one job."""
-    w = _wh(spark, source_dir, as_of)
+    w = _wh(spark, source_dir)
     return quality.quality_suite(spark, w.raw_all(), w.clean_all())
 
 
@@ -401,52 +355,81 @@ def dq_gold_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the raw layer with the six extracts in their declared types; rows read, written, rejected."""
-    store = _store(spark, source_dir)
-    records = refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store)
-    rows = [(r.layer, r.table_name, r.rows_read, r.rows_loaded, r.rows_rejected) for r in records]
+    rows = [(r.layer, r.table_name, r.rows_read, r.rows_loaded, r.rows_rejected) for r in _wh(spark, source_dir).load_bronze()]
     return spark.createDataFrame(
         rows, "layer string, table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint"
     )
 
 
-def silver_load(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def silver_load(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Replace the clean layer from a fresh raw load; rows in and out per table."""
-    store = _store(spark, source_dir)
-    refresh.raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
-    records, rows_in = refresh.load_silver(spark, store, as_of)
-    refresh.raise_on_error(records)
-    rows = [(r.table_name, rows_in[r.table_name], r.rows_loaded) for r in records]
+    w = _dated(spark, source_dir, as_of)
+    w.load_bronze()
+    records, rows_in = refresh.load_silver(spark, w.store, w.as_of, w.note)
+    rows = [(r.table_name, rows_in[r.table_name], r.rows_loaded) for r in refresh.raise_on_error(records)]
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
-def gold_build(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Replace the star schema from a fresh clean layer; row count per table."""
-    store = _store(spark, source_dir)
-    refresh.raise_on_error(refresh.load_bronze(spark, refresh.read_source_files(spark, source_dir), store))
-    refresh.raise_on_error(refresh.load_silver(spark, store, as_of)[0])
-    counts = refresh.build_gold(spark, store)
-    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+def gold_build(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Replace the star schema, and the reports over it, from fresh raw and clean layers; row count per star table."""
+    rows = [row[1:] for row in _dated(spark, source_dir, as_of).refresh() if row[1] in refresh.GOLD_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Raw, clean and gold layers and both reports in dependency order; row count per stored object."""
-    rows = refresh.refresh(spark, source_dir, warehouse_root(spark, source_dir), as_of)
-    _remember_refresh(spark, source_dir, as_of)
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    return spark.createDataFrame(_dated(spark, source_dir, as_of).refresh(), "layer string, table_name string, row_count bigint")
+
 
+def refresh_from_files(spark: SparkSession, paths: dict[str, str], root: str, as_of: _dt.date | None = None, **csv_options: str) -> DataFrame:
+    """Raw, clean and gold layers of the warehouse at ``root`` from delimited text files; rows and rejected lines per object.
 
-def load_audit(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    ``paths`` has the file or folder of each extract. Lines that do not fit
+    are kept with their text in the ``rejected`` layer.
+    """
+    store, as_of = LayerStore(spark, root), as_of or _dt.date.today()
+    bronze = refresh.load_bronze_delimited(spark, paths, store, **csv_options)
+    rejected = {(r.layer, r.table_name): r.rows_rejected for r in bronze}
+    rows = refresh.load_later_layers(spark, store, bronze, as_of, f"as_of={as_of.isoformat()}")
+    return spark.createDataFrame(
+        [(*row, rejected.get(row[:2], 0)) for row in rows], "layer string, table_name string, row_count bigint, rows_rejected bigint"
+    )
+
+
+def load_audit(spark: SparkSession, source_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Audit of one raw and clean load: rows, start, end, duration and error per table."""
-    return refresh.audited_load(spark, source_dir, warehouse_root(spark, source_dir), as_of)
+    w = _dated(spark, source_dir, as_of)
+    return refresh.audited_load(spark, source_dir, w.store.root, w.as_of)
 
 
 def sales_stream_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines cleansed as a stream into the append-only clean sales table of the warehouse."""
-    root = warehouse_root(spark, source_dir)
-    return cleanse_available_lines(
-        spark,
-        source_dir,
-        "crm_sales_details*.parquet",
-        f"{root}/stream/crm_sales_details",
-        f"{root}/stream/_checkpoints/crm_sales_details",
-    )
+    stream = f"{warehouse_root(spark, source_dir)}/stream"
+    lines = source_path(source_dir, "crm_sales_details")
+    return cleanse_available_lines(spark, lines, f"{stream}/crm_sales_details", f"{stream}/_checkpoints/crm_sales_details")
+
+
+# Sales analyses over clean order lines.
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and for how much."""
+    w = _wh(spark, source_dir)
+    return trade.customer_cohorts(w.clean("crm_sales_details"), w.clean("crm_cust_info"))
+
+
+def report_product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue, cost and margin per product, each line costed by the version in force on its order date."""
+    w = _wh(spark, source_dir)
+    return trade.product_margin(w.clean("crm_sales_details"), w.clean("crm_prd_info"))
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in one order, with confidence and lift."""
+    w = _wh(spark, source_dir)
+    return trade.product_pairs(w.raw("crm_sales_details"), w.clean("crm_prd_info"))
+
+
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and revenue per year from the raw extract to the sales fact."""
+    w = _wh(spark, source_dir)
+    return trade.reconciliation(w.raw("crm_sales_details"), w.fact_sales())

@@ -1,11 +1,15 @@
 """Declared schemas of the six source extracts and typed readers for them.
 
-Extracts are always read with these schemas, never with schema inference, so a
-changed or malformed source fails loudly instead of silently changing types.
+Extracts are always read with these schemas, never with schema inference. A row
+with a value that does not fit its declared type is left out everywhere alike:
+the raw load counts such rows, and queries over the extracts never see them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -43,17 +47,29 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one Parquet extract and bring it to its declared schema.
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` in the declared schema of extract ``name``, and ``_misfit``: does the row hold a value that does not fit?
 
-    Columns are selected by name and cast to the declared type, so an extract
-    with extra columns or a wider physical type still yields the declared shape.
+    Columns are selected by name. Those that have their declared type already
+    are taken as they are, so filters on them still reach the scan.
     """
-    schema = SOURCE_SCHEMAS[name]
-    df = spark.read.parquet(source_path(source_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    fields = SOURCE_SCHEMAS[name].fields
+    converted = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields if df.schema[f.name].dataType != f.dataType}
+    misfit = reduce(or_, (F.col(c).isNotNull() & value.isNull() for c, value in converted.items()), F.lit(False))
+    return df.select(*(converted.get(f.name, F.col(f.name)).alias(f.name) for f in fields), misfit.alias("_misfit"))
 
 
-def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All six extracts of one source folder, keyed by table name."""
-    return {name: read_source(spark, source_dir, name) for name in SOURCE_TABLES}
+def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One Parquet extract in its declared schema, without rows that do not fit it."""
+    return typed(spark.read.parquet(source_path(source_dir, name)), name).where("not _misfit").drop("_misfit")
+
+
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A fingerprint of the six extracts' files that changes when one is added, removed or rewritten.
+
+    It comes from names, sizes and times of change; no file is opened.
+    """
+    paths = [source_path(source_dir, name) for name in SOURCE_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    count, state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return f"{count}:{state}"

@@ -74,10 +74,6 @@ class LayerRun:
         self.tables[name] = path
         return int(obs.get["rows"])
 
-    def add(self, name: str) -> None:
-        """Register a table written to :meth:`table_path` by other means (for example a stream sink)."""
-        self.tables[name] = self.table_path(name)
-
     def carry_over(self, names: list[str] | None = None) -> None:
         """Keep tables of the layer's current committed run (all, or ``names``) in this run unchanged."""
         current = self.store.table_paths(self.layer)
@@ -93,14 +89,13 @@ class LayerRun:
 
     def commit(self) -> None:
         """Make the run visible to readers: write the marker naming its tables and their folders."""
-        rows = [(self.run_id, name, self.tables[name], self.note) for name in sorted(self.tables)]
-        marker = self.spark.createDataFrame(rows, MARKER_SCHEMA)
+        marker = self.spark.createDataFrame([(self.run_id, self.note, self.tables)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{MARKER}")
         self.store.committed(self.layer, self.tables, self.note)
 
 
-# One row per table of a committed run; ``note`` says what the run was built from (for example its as_of date).
-MARKER_SCHEMA = "run_id string, table_name string, path string, note string"
+# A committed run: what it was built from, and the folder of each of its tables.
+MARKER_SCHEMA = "run_id string, note string, tables map<string, string>"
 
 
 class LayerStore:
@@ -113,9 +108,6 @@ class LayerStore:
     def begin(self, layer: str, note: str | None = None) -> LayerRun:
         return LayerRun(self, layer, new_run_id(), note)
 
-    def forget(self, layer: str) -> None:
-        self._known.pop(layer, None)
-
     def committed(self, layer: str, tables: dict[str, str], note: str | None = None) -> None:
         """Record a run this store has just committed as the layer's current contents."""
         self._known[layer] = (dict(tables), note)
@@ -124,12 +116,10 @@ class LayerStore:
         if layer not in self._known:
             try:
                 markers = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/{layer}/run=*/{MARKER}")
-                latest = markers.agg(F.max("run_id").alias("run_id"))
-                rows = markers.join(latest, "run_id").select("table_name", "path", "note").collect()
+                newest = markers.agg(F.max_by(F.struct("tables", "note"), "run_id")).first()[0]
             except AnalysisException:
-                rows = []
-            note = rows[0]["note"] if rows else None
-            self._known[layer] = ({r["table_name"]: r["path"] for r in rows}, note)
+                newest = None
+            self._known[layer] = (newest["tables"] or {}, newest["note"]) if newest else ({}, None)
         return self._known[layer]
 
     def table_paths(self, layer: str) -> dict[str, str]:

@@ -17,17 +17,17 @@ from goldmart.plans.silver import crm_sales_details
 from goldmart.sources.extracts import SOURCE_SCHEMAS
 
 
-def order_line_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Order lines arriving as Parquet files in ``folder`` whose names match ``file_pattern``.
+def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order lines of the Parquet extract at ``path``: one file, or a folder to which files are added.
 
-    Read with the declared raw schema; each new matching file is picked up once.
+    Read with the declared raw schema; each new file is picked up once,
+    whatever its name.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["crm_sales_details"]).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["crm_sales_details"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder; as a pattern it may name a file as well.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def start_sales_cleansing(
@@ -50,11 +50,9 @@ def start_sales_cleansing(
     return writer.start()
 
 
-def cleanse_available_lines(
-    spark: SparkSession, folder: str, file_pattern: str, sink_path: str, checkpoint_path: str
-) -> DataFrame:
+def cleanse_available_lines(spark: SparkSession, path: str, sink_path: str, checkpoint_path: str) -> DataFrame:
     """Run the cleansing stream over all lines available now and return the clean sales table."""
-    query = start_sales_cleansing(order_line_stream(spark, folder, file_pattern), sink_path, checkpoint_path)
+    query = start_sales_cleansing(order_line_stream(spark, path), sink_path, checkpoint_path)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"sales cleansing stream failed: {query.exception()}")

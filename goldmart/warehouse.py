@@ -1,35 +1,26 @@
-"""One warehouse over one source folder: raw, clean and star-schema layers on demand.
+"""One warehouse over one source folder: raw, clean and gold tables as the extracts stand now.
 
 The raw and clean layers are cheap row-for-row transforms (plus two small
 shuffles) and are recomputed lazily in every plan that needs them, so Spark
-prunes columns and pushes filters all the way to the source scan. The star
-schema is different: its surrogate keys need a range shuffle and every query
-over it would repeat that work, so it is built once per session and source
-folder, written as Parquet under the shared checkpoint folder and read back
-from there by every query, the way a production warehouse stores its gold
-tables.
+prunes columns and pushes filters all the way to the source scan. The gold
+layer has surrogate keys that need a range shuffle, so it is stored. Each
+stored layer notes the reporting date and the state of the source files that
+it was built from; when a file changes, the next query over the star schema
+builds the whole gold layer anew.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import threading
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from goldmart.operators.layout import spread
-from goldmart.plans import gold, silver
-from goldmart.sources.extracts import SOURCE_TABLES, read_source
-from goldmart.plans.refresh import GOLD, GOLD_TABLES, as_of_note
-from goldmart.sources.storage import LayerStore, checkpoint_root, scratch_dir
-
-# Date used for rules that need "today" when the caller does not pass one;
-# every public job takes ``as_of`` explicitly, this only documents the test date.
-DEFAULT_AS_OF = _dt.date(2026, 1, 1)
-
-_lock = threading.Lock()
-_stars: dict[tuple, gold.Star] = {}
+from goldmart.plans import refresh, silver
+from goldmart.sources.extracts import SOURCE_TABLES, read_source, source_state
+from goldmart.sources.storage import LayerStore, checkpoint_root
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -44,10 +35,26 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 
 class Warehouse:
-    """Layers derived from the six source extracts in ``source_dir``."""
+    """Layers derived from the six source extracts in ``source_dir``.
+
+    ``as_of`` is the reporting date. Without one, today counts where a date is
+    needed, and stored tables of any date will do.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.date | None = None):
+        self.spark, self.source_dir = spark, source_dir.rstrip("/")
+        self.as_of, self.any_date = as_of or _dt.date.today(), as_of is None
+        self.store = LayerStore(spark, warehouse_root(spark, source_dir))
+
+    @cached_property
+    def note(self) -> str:
+        """What a layer built now is built from."""
+        return f"as_of={self.as_of.isoformat()} source={source_state(self.spark, self.source_dir)}"
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF):
-        self.spark, self.source_dir, self.as_of = spark, source_dir.rstrip("/"), as_of
+    def is_current(self, layer: str) -> bool:
+        """Was the stored ``layer`` built from the extracts as they are, and for this reporting date?"""
+        stored, now = self.store.note(layer), self.note
+        return stored is not None and (stored.split()[1:] == now.split()[1:] if self.any_date else stored == now)
 
     def raw(self, name: str) -> DataFrame:
         """Raw-layer table: the source extract in its declared schema."""
@@ -68,70 +75,46 @@ class Warehouse:
         return getattr(silver, name)(raw)
 
     def clean_all(self) -> dict[str, DataFrame]:
-        return {name: self.clean(name) for name in SOURCE_TABLES}
-
-    def stored_star(self) -> gold.Star | None:
-        """The star schema of this warehouse's last gold commit, when it was built for ``as_of``."""
-        store = LayerStore(self.spark, warehouse_root(self.spark, self.source_dir))
-        paths = store.table_paths(GOLD)
-        if store.note(GOLD) != as_of_note(self.as_of) or not all(t in paths for t in GOLD_TABLES):
-            return None
-        read = {t: self.spark.read.parquet(paths[t]) for t in GOLD_TABLES}
-        return gold.Star(read["dim_customers"], read["dim_product"], read["fact_sales"], self.clean("crm_sales_details"))
-
-    def star(self) -> gold.Star:
-        """The star schema for ``as_of``: the stored gold layer when it was built for that date, else built once.
-
-        A refresh of this warehouse (:func:`goldmart.plans.refresh.refresh`)
-        leaves a gold layer that every later session reads as it is; without
-        one, the star is built once per session and kept in the session's
-        checkpoint folder.
-        """
-        key = (id(self.spark), self.spark.sparkContext.applicationId, self.source_dir, self.as_of)
-        with _lock:
-            found = _stars.get(key) or self.stored_star()
-            if found is not None:
-                _stars[key] = found
-            else:
-                clean = self.clean_all()
-                clean["crm_sales_details"] = self.clean("crm_sales_details", spread_rows=True)
-                found = materialise_star(self.spark, clean, scratch_dir(self.spark, "star"))
-                _stars[key] = found
-        return found
+        return {name: self.clean(name, spread_rows=name == "crm_sales_details") for name in SOURCE_TABLES}
+
+    def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as table ``layer.name`` beside the layer's other tables, and return the stored rows."""
+        note = self.store.note(layer) if self.is_current(layer) else None
+        self.store.replace(layer, name, df, note)
+        return self.store.read(layer, name)
+
+    def gold(self, name: str) -> DataFrame:
+        """Table ``name`` of a gold layer that is current; all of its tables come from one build."""
+        if not self.is_current(refresh.GOLD):
+            refresh.build_gold(self.spark, self.store, self.clean_all(), self.as_of, self.note)
+        return self.store.read(refresh.GOLD, name)
 
     def dim_customers(self) -> DataFrame:
-        return self.star().dim_customers
+        return self.gold("dim_customers")
 
     def dim_product(self) -> DataFrame:
-        return self.star().dim_product
+        return self.gold("dim_product")
 
     def fact_sales(self) -> DataFrame:
-        return self.star().fact_sales
+        return self.gold("fact_sales")
 
-    def register_views(self) -> list[str]:
-        """Temporary views ``gold_dim_customers``, ``gold_dim_product`` and ``gold_fact_sales`` of the star."""
-        star = self.star()
-        views = {"gold_dim_customers": star.dim_customers, "gold_dim_product": star.dim_product, "gold_fact_sales": star.fact_sales}
-        for name, df in views.items():
-            df.createOrReplaceTempView(name)
-        return list(views)
+    def load_bronze(self) -> list[refresh.LoadRecord]:
+        """Replace the raw layer with the extracts."""
+        sources = refresh.read_source_files(self.spark, self.source_dir)
+        return refresh.raise_on_error(refresh.load_bronze(self.spark, sources, self.store, self.note))
 
+    def refresh(self) -> list[tuple[str, str, int]]:
+        """Replace all three layers; (layer, table, rows) per object."""
+        return refresh.load_later_layers(self.spark, self.store, self.load_bronze(), self.as_of, self.note)
 
-def materialise_star(spark: SparkSession, clean: dict[str, DataFrame], path: str) -> gold.Star:
-    """Build the three star tables from the clean layer, write them under ``path`` and read them back.
+    def refreshed(self) -> LayerStore:
+        """The stored layers, after a refresh if one of them is not current."""
+        if not all(self.is_current(layer) for layer in (refresh.BRONZE, refresh.SILVER, refresh.GOLD)):
+            self.refresh()
+        return self.store
 
-    The dimensions are written first and the fact is computed from the
-    written dimensions, so the fact's keys are exactly the stored ones.
-    """
-    gold.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/dim_customers")
-    gold.dim_product(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]).write.mode("overwrite").parquet(
-        f"{path}/dim_product"
-    )
-    customers = spark.read.parquet(f"{path}/dim_customers")
-    products = spark.read.parquet(f"{path}/dim_product")
-    gold.fact_sales(clean["crm_sales_details"], products, customers).write.mode("overwrite").parquet(
-        f"{path}/fact_sales"
-    )
-    return gold.Star(customers, products, spark.read.parquet(f"{path}/fact_sales"), clean["crm_sales_details"])
+    def register_views(self) -> list[str]:
+        """Temporary views ``gold_dim_customers``, ``gold_dim_product`` and ``gold_fact_sales`` of the star schema."""
+        for name in refresh.GOLD_TABLES:
+            self.gold(name).createOrReplaceTempView(f"gold_{name}")
+        return [f"gold_{name}" for name in refresh.GOLD_TABLES]

@@ -1,11 +1,14 @@
 """Column profile of the stored warehouse, and the end-date probe for chosen products."""
 
 import datetime as dt
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from goldmart import queries as q
 from goldmart.plans import quality
-from goldmart.sources.storage import LayerStore
-from goldmart.warehouse import Warehouse, warehouse_root
+from goldmart.sources.extracts import SOURCE_TABLES, typed
 from tests.compare import duck_rows
 
 # Column order and Spark SQL type of the clean customer and report tables.
@@ -48,11 +51,39 @@ def test_end_date_probe_for_chosen_keys(spark):
     assert got == [(1, dt.date(2021, 7, 1)), (2, dt.date(2023, 7, 1)), (3, None)]
 
 
-def test_stored_gold_layer_is_reused_for_its_date_only(spark, small_dir):
-    rows = {(r.layer, r.table_name): r.row_count for r in q.warehouse_refresh(spark, small_dir).collect()}
-    stored = Warehouse(spark, small_dir).stored_star()
-    assert stored is not None and stored.fact_sales.count() == rows[("gold", "fact_sales")]
-    assert Warehouse(spark, small_dir, dt.date(2030, 1, 1)).stored_star() is None
-    q.silver_erp_cust_az12(spark, small_dir, dt.date(2030, 1, 1))
-    store = LayerStore(spark, warehouse_root(spark, small_dir))
-    assert store.note("silver") is None and store.note("gold") == "as_of=2026-01-01"
+def test_queries_follow_the_source(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SOURCE_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    lines = spark.read.parquet(f"{small_dir}/crm_sales_details.parquet")
+
+    def counts():
+        stored = {r.table_name: r.row_count for r in q.eda_tables(spark, source).collect() if r.table_schema == "gold"}
+        assert stored["fact_sales"] == q.gold_fact_sales(spark, source).count()
+        metrics = {r.measure_name: r.measure_value for r in q.eda_key_metrics(spark, source).collect()}
+        total = q.report_customers(spark, source).agg(F.sum("total_sales")).first()[0]
+        return stored["fact_sales"], metrics["Total Nr. Orders"], total
+
+    before = counts()
+    assert counts() == before
+    lines.where("sls_order_dt < 20230101").write.mode("overwrite").parquet(f"{source}/crm_sales_details.parquet")
+    q.gold_build(spark, source)
+    after = counts()
+    assert all(0 < a < b for a, b in zip(after, before))
+    lines.write.mode("overwrite").parquet(f"{source}/crm_sales_details.parquet")
+    assert counts() == before
+
+
+def test_bronze_load_names_the_failed_table(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in SOURCE_TABLES:
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (df.drop("cntry") if name == "erp_loc_a101" else df).write.parquet(f"{source}/{name}.parquet")
+    with pytest.raises(RuntimeError, match="erp_loc_a101"):
+        q.bronze_load(spark, source)
+
+
+def test_misfit_values_are_left_out_everywhere(spark):
+    # Made-up birth dates; one is no date.
+    rows = spark.createDataFrame([("AW1", "1980-02-03", "F"), ("AW2", "unknown", "M"), ("AW3", None, None)], "cid string, bdate string, gen string")
+    assert [(r.cid, r._misfit) for r in typed(rows, "erp_cust_az12").collect()] == [("AW1", False), ("AW2", True), ("AW3", False)]

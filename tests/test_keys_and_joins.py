@@ -1,14 +1,12 @@
-"""Distributed surrogate keys, the skew-safe dimension join and per-key lead against their plain definitions."""
+"""Distributed surrogate keys and per-key lead against their plain definitions."""
 
 import datetime as _dt
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goldmart.functions.tsql import fold
-from goldmart.operators.joins import left_join_dimension
 from goldmart.operators.keys import dense_key
 from goldmart.operators.windows import lead_by_key
 
@@ -31,29 +29,6 @@ def test_dense_key_on_empty_input(spark):
     assert dense_key(df, ["x"], "k").count() == 0
 
 
-def _plain(fact, dim):
-    return fact.join(dim, fact["fk"] == dim["dk"], "left").select(*fact.columns, *dim.columns)
-
-
-def test_hot_key_split_join_equals_plain_left_join(spark):
-    fact_rows = [(1, i) for i in range(500)] + [(2, i) for i in range(40)] + [(None, 0), (3, 1), (9, 2)]
-    fact = spark.createDataFrame(fact_rows, "fk bigint, v int")
-    dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "two again"), (3, "three"), (4, "four")], "dk bigint, name string")
-    # 400 bytes hold three dimension rows: the whole dimension (5 rows) is joined by shuffle, the
-    # three rows of the hot keys 1 and 2 (30 fact rows or more each) by broadcast.
-    split = left_join_dimension(fact, dim, "fk", "dk", max_broadcast_bytes=400, hot_rows=30)
-    assert sorted(split.collect(), key=str) == sorted(_plain(fact, dim).collect(), key=str)
-    broadcast = left_join_dimension(fact, dim, "fk", "dk")
-    assert sorted(broadcast.collect(), key=str) == sorted(_plain(fact, dim).collect(), key=str)
-
-
-def test_shuffled_join_without_hot_keys(spark):
-    fact = spark.createDataFrame([(k % 5, k) for k in range(100)] + [(None, -1)], "fk bigint, v int")
-    dim = spark.createDataFrame([(k, f"n{k}") for k in range(4)], "dk bigint, name string")
-    joined = left_join_dimension(fact, dim, "fk", "dk", max_broadcast_bytes=0, hot_rows=10_000)
-    assert sorted(joined.collect(), key=str) == sorted(_plain(fact, dim).collect(), key=str)
-
-
 def _brute_force_next_start(rows):
     """Successor's start date per prd_id: same folded key, ordered by (start NULLs first, id)."""
     def fold_key(k):
@@ -73,8 +48,7 @@ def _brute_force_next_start(rows):
     return out
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3, 1_000_000])
-def test_lead_by_key_split_equals_brute_force(spark, hot_rows):
+def test_lead_by_key_equals_brute_force(spark):
     d = _dt.date
     # Product versions: one key spelled three ways (case, trailing blank), NULL keys,
     # NULL start dates, a leading blank that keeps a key apart, a key with one version.
@@ -85,8 +59,7 @@ def test_lead_by_key_split_equals_brute_force(spark, hot_rows):
         (10, "AB-1", d(2021, 1, 1)), (11, "EF-3", d(2020, 5, 5)), (12, "ef-3", d(2020, 5, 5)),
     ]
     df = spark.createDataFrame(rows, "prd_id int, prd_key string, prd_start_dt date")
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    got = lead_by_key(df, fold("prd_key"), order, "prd_start_dt", "nxt", hot_rows=hot_rows)
+    got = lead_by_key(df, fold("prd_key"), "prd_start_dt", ["prd_id"], "nxt")
     assert got.columns == ["prd_id", "prd_key", "prd_start_dt", "nxt"]
     result = {r.prd_id: r.nxt for r in got.collect()}
     assert len(result) == len(rows) and got.count() == len(rows)

@@ -38,15 +38,15 @@ def test_stream_restart_neither_loses_nor_repeats_lines(spark):
     first = _sales_rows(0, 50) + _sales_rows(0, 3)  # three lines stored twice
     spark.createDataFrame(first, schema).write.parquet(f"{landing}/batch1")
     os.rename(f"{landing}/batch1", f"{landing}/part1")
-    out1 = cleanse_available_lines(spark, f"{landing}/part1", "*.parquet", sink, ckpt)
+    out1 = cleanse_available_lines(spark, f"{landing}/part1", sink, ckpt)
     assert out1.count() == 53
     second = _sales_rows(100, 20)
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{landing}/part1")
-    out2 = cleanse_available_lines(spark, f"{landing}/part1", "*.parquet", sink, ckpt)
+    out2 = cleanse_available_lines(spark, f"{landing}/part1", sink, ckpt)
     expected = crm_sales_details(spark.createDataFrame(first + second, schema))
     assert out2.count() == 73
     assert out2.exceptAll(expected).count() == 0 and expected.exceptAll(out2).count() == 0
-    again = cleanse_available_lines(spark, f"{landing}/part1", "*.parquet", sink, ckpt)
+    again = cleanse_available_lines(spark, f"{landing}/part1", sink, ckpt)
     assert again.count() == 73
 
 
@@ -81,3 +81,10 @@ def test_committed_tables_as_sql_views(spark):
     run.commit()
     assert store.register_views(("gold",)) == ["gold_fact_sales"]
     assert spark.sql("SELECT sum(sales_amount) AS s FROM gold_fact_sales").first().s == 6
+
+
+def test_stream_reads_an_extract_of_one_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(_sales_rows(0, 9), SOURCE_SCHEMAS["crm_sales_details"]).coalesce(1).write.parquet(f"{folder}/parts")
+    part = next(f"{folder}/parts/{f}" for f in os.listdir(f"{folder}/parts") if f.endswith(".parquet"))
+    assert cleanse_available_lines(spark, part, f"{folder}/sink", f"{folder}/ckpt").count() == 9
