@@ -141,8 +141,8 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, width: int = 64
 
     The beam is doubled for queries that fill it with matches, and for a whole
     batch whose audit fails: every 16th query is also compared with all rows,
-    and ``recall`` of its matches must have been found. Once the beam would hold
-    half of all rows, comparing with all rows costs less and is exact.
+    and ``recall`` of its matches must have been found. Once a search would look
+    at as many rows as there are, comparing with all of them costs less and is exact.
     """
     for part in range(0, len(queries), BATCH // 2):
         batch = queries[part : part + BATCH // 2]
@@ -151,7 +151,7 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, width: int = 64
         truth = np.bincount(audited, minlength=len(batch[::16]))
         start = _entry(graph.vectors, graph.layers[1:], batch)
         while len(left):
-            if 2 * beam >= len(graph.vectors):
+            if 2 * LINKS * beam >= len(graph.vectors):
                 q, r = _exact(graph, batch[left], least)
                 yield part + left[q], r
                 break
