@@ -15,7 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldmart.plans import analytics, eda, gold, inventory, quality, refresh, reports, silver, trade
+from goldmart.plans import analytics, eda, gold, inventory, quality, refresh, reports, repurchase, silver, trade
 from goldmart.sources.extracts import source_path
 from goldmart.sources.storage import LayerStore
 from goldmart.streaming.sales import cleanse_available_lines
@@ -429,6 +429,12 @@ def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return trade.product_pairs(w.raw("crm_sales_details"), w.clean("crm_prd_info"))
 
 
+def customer_repurchase_scores(spark: SparkSession, source_dir: str, cutoff: _dt.date | None = None) -> DataFrame:
+    """Each customer's chance of ordering again within 180 days from ``cutoff`` (today by default), and whether it happened."""
+    w = _wh(spark, source_dir)
+    return repurchase.repurchase_scores(w.clean("crm_sales_details"), w.clean("crm_cust_info"), cutoff or _dt.date.today())
+
+
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and revenue per year from the raw extract to the sales fact."""
     w = _wh(spark, source_dir)
