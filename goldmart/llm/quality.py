@@ -10,7 +10,9 @@ been seen once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 #: Features of a text besides its words: its end, and a word that repeats the one before it.
 END, AGAIN = "</s>", "</again>"
 NGRAMS = (3, 4)
-#: Words that a task remembers before it starts afresh.
+#: Words whose features are remembered at a time.
 REMEMBERED = 1_000_000
 
 
@@ -45,12 +47,12 @@ def _words(text: str) -> list[str]:
     return [*words, *(AGAIN for a, b in zip(words, words[1:]) if a == b), END]
 
 
-def _text_features(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct features of a text and the share of each."""
-    words, counts = np.unique(np.array(_words(text), dtype=object), return_counts=True)
-    each = [word_features(w, buckets) for w in words]
+def _text_features(text: str, word: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of a text and the share of each; ``word`` gives the features of a word."""
+    counts = Counter(_words(text))
+    each = [word(w) for w in counts]
     features, where = np.unique(np.concatenate(each), return_inverse=True)
-    shares = np.bincount(where, np.repeat(counts, [len(f) for f in each])).astype("f4")
+    shares = np.bincount(where, np.repeat(list(counts.values()), [len(f) for f in each])).astype("f4")
     return features, shares / shares.sum()
 
 
@@ -64,7 +66,8 @@ def train(texts: list[str], labels: list[int], size: int = 8, buckets: int = 1 <
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (buckets, size)).astype("f4")
     output = np.zeros((size, 2), "f4")
-    known = [_text_features(t, buckets) for t in texts]
+    word = lru_cache(REMEMBERED)(lambda w: np.array(word_features(w, buckets)))
+    known = [_text_features(t, word) for t in texts]
     steps = epochs * len(known)
     for step in range(steps):
         if step % len(known) == 0:
