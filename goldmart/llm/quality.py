@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Features of a text besides its words: its end, and a word that repeats the one before it.
 END, AGAIN = "</s>", "</again>"
 NGRAMS = (3, 4)
-#: Words whose features are remembered at a time.
+#: Words whose features are remembered at a time; training, which shares its process with Spark's driver, remembers a tenth.
 REMEMBERED = 1_000_000
 
 
@@ -66,7 +66,7 @@ def train(texts: list[str], labels: list[int], size: int = 8, buckets: int = 1 <
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (buckets, size)).astype("f4")
     output = np.zeros((size, 2), "f4")
-    word = lru_cache(REMEMBERED)(lambda w: np.array(word_features(w, buckets)))
+    word = lru_cache(REMEMBERED // 10)(lambda w: np.array(word_features(w, buckets), "i4"))
     known = [_text_features(t, word) for t in texts]
     steps = epochs * len(known)
     for step in range(steps):
