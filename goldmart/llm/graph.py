@@ -5,6 +5,10 @@ the vectors come in random order, a layer is simply the first rows of the one
 below it. A search walks from the top layer down, and in each layer keeps the
 best vectors seen so far in a beam and expands them until none is left to
 expand. All queries of a batch take their steps together.
+
+A lone vector beside dense groups can lie where a narrow beam never arrives.
+Each graph is therefore searched once for its own rows, with queries made for
+them, and its beam is as wide as that takes.
 """
 
 from __future__ import annotations
@@ -22,10 +26,14 @@ EXPAND = 4
 
 
 class Graph(NamedTuple):
-    """Unit vectors, and each layer's table of neighbours from the bottom up; unused places hold the number of rows."""
+    """Unit vectors, each layer's table of neighbours from the bottom up, and the width of beam that searches begin with.
+
+    Unused places among the neighbours hold the number of rows.
+    """
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    width: int = 64
 
 
 def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +144,30 @@ def _exact(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray,
     return np.nonzero(queries @ graph.vectors.T >= least)
 
 
-def close_pairs(graph: Graph, queries: np.ndarray, least: float, width: int = 64, recall: float = 0.98) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def widened(graph: Graph, least: float, recall: float = 0.98) -> Graph:
+    """``graph`` with a beam that finds ``recall`` of its rows, and of those that have no other row near.
+
+    Every row is looked for with a query whose cosine with it is ``least``, in a
+    random direction, so each search has an answer that is known.
+    """
+    vectors, width = graph.vectors, graph.width
+    aside = np.random.default_rng(0).normal(size=vectors.shape).astype("f4")
+    aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
+    queries = least * vectors + (1 - least**2) ** 0.5 * aside
+    rows = np.arange(len(vectors))
+    while 2 * LINKS * width < len(vectors):
+        found, others = np.zeros((2, len(rows)), bool)
+        for q, r in close_pairs(graph._replace(width=width), queries[rows], least - 1e-5, recall=0):
+            found[q[r == rows[q]]] = True
+            others[q[r != rows[q]]] = True
+        if found.sum() >= recall * len(rows) and found[~others].sum() >= recall * (~others).sum():
+            break
+        rows, width = rows[~(found & others)], 2 * width
+    return graph._replace(width=width)
+
+
+def close_pairs(graph: Graph, queries: np.ndarray, least: float, recall: float = 0.98) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query row, graph row) with a cosine of at least ``least``, in batches of queries.
 
     The beam is doubled for queries that fill it with matches, and for a whole
@@ -146,7 +177,7 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, width: int = 64
     """
     for part in range(0, len(queries), BATCH // 2):
         batch = queries[part : part + BATCH // 2]
-        left, beam = np.arange(len(batch)), width
+        left, beam = np.arange(len(batch)), graph.width
         audited, rows = _exact(graph, batch[::16], least)
         truth = np.bincount(audited, minlength=len(batch[::16]))
         start = _entry(graph.vectors, graph.layers[1:], batch)
@@ -165,3 +196,25 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, width: int = 64
             q, at = np.nonzero(hits & done[:, None])
             yield part + left[q], ids[q, at]
             left, beam = left[~done], 2 * beam
+
+
+def linked_pairs(ours: Graph, theirs: Graph, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (row of ``ours``, row of ``theirs``) that a search from either side finds, each once, in batches.
+
+    What was found is held as one bit for each possible pair.
+    """
+    found = np.zeros((len(ours.vectors), -(-len(theirs.vectors) // 8)), np.uint8)
+
+    def note(a: np.ndarray, b: np.ndarray) -> None:
+        np.bitwise_or.at(found.reshape(-1), a * found.shape[1] + b // 8, np.uint8(128) >> (b % 8).astype(np.uint8))
+
+    for a, b in close_pairs(theirs, ours.vectors, least):
+        note(a, b)
+        if ours is theirs:
+            note(b, a)
+    if ours is not theirs:
+        for b, a in close_pairs(ours, theirs.vectors, least):
+            note(a, b)
+    for part in range(0, len(found), BATCH // 2):
+        a, b = np.nonzero(np.unpackbits(found[part : part + BATCH // 2], axis=1))
+        yield part + a, b

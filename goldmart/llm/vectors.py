@@ -3,8 +3,8 @@
 Vectors are compared within their label. Equal vectors meet as one node with a
 count. The nodes of a label are dealt over shards of bounded size, each shard
 gets a graph, and the nodes of every shard query the graphs of all shards of
-their label. What is found is verified in double precision. A pair of shards
-returns each node's number of links and a forest that connects what is linked,
+their label. A link counts for both its ends, whichever side found it. What is
+found is verified in double precision. A pair of shards returns each node's number of links and a forest that connects what is linked,
 never the links themselves, so a group of near copies costs no more rows than
 it has members.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldmart.llm.components import name_components
-from goldmart.llm.graph import Graph, build, close_pairs
+from goldmart.llm.graph import Graph, build, linked_pairs, widened
 from goldmart.llm.tables import stored
 
 
@@ -33,13 +33,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
+def _build(shard: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     vectors = _unit(np.stack(shard["vector"]).astype("f8"))
     nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
     # The node is a hash of the vector: its order is random, and the same in every run.
     order = np.argsort(nodes)
-    graph = build(vectors[order].astype("f4"))
-    data = pickle.dumps((nodes[order], copies[order], vectors[order], graph.layers))
+    graph = widened(build(vectors[order].astype("f4")), min_cosine)
+    data = pickle.dumps((nodes[order], copies[order], vectors[order], graph.layers, graph.width))
     return shard.iloc[:1][["label", "width", "shard"]].assign(graph=[data])
 
 
@@ -54,19 +54,25 @@ def _connect(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _search(pair: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links from the nodes of one shard to those of another: a count for each, and a forest over both."""
-    own, _, queries, _ = pickle.loads(pair["queries"].iloc[0])
-    nodes, copies, vectors, layers = pickle.loads(pair["graph"].iloc[0])
-    graph = Graph(vectors.astype("f4"), layers)
+    """Links between the nodes of two shards, or within one: a count for each node, and a forest over all."""
+    alone = pair["shard"].iloc[0] == pair["other"].iloc[0]
+    own, own_copies, own_vectors, *rest = pickle.loads(pair["graph"].iloc[0])
+    ours = theirs = Graph(own_vectors.astype("f4"), *rest)
+    nodes, copies, vectors = own, own_copies, own_vectors
+    if not alone:
+        nodes, copies, vectors, *rest = pickle.loads(pair["other_graph"].iloc[0])
+        theirs = Graph(vectors.astype("f4"), *rest)
     every = np.unique(np.concatenate([own, nodes]))
     at_own, at_node = np.searchsorted(every, own), np.searchsorted(every, nodes)
     links, parent = np.zeros(len(every), np.int64), np.arange(len(every))
-    for q, r in close_pairs(graph, queries.astype("f4"), min_cosine - 1e-5):
+    for q, r in linked_pairs(ours, theirs, min_cosine - 1e-5):
         for part in range(0, len(q), 100_000):
             a, b = q[part : part + 100_000], r[part : part + 100_000]
-            sure = (np.einsum("nd,nd->n", queries[a], vectors[b]) >= min_cosine) & (own[a] != nodes[b])
+            sure = (np.einsum("nd,nd->n", own_vectors[a], vectors[b]) >= min_cosine) & (own[a] != nodes[b])
             a, b = a[sure], b[sure]
             np.add.at(links, at_own[a], copies[b])
+            if not alone:
+                np.add.at(links, at_node[b], own_copies[a])
             parent = _connect(parent, at_own[a], at_node[b])
     told = (links > 0) | (parent != np.arange(len(every)))
     return pd.DataFrame({"node": every[told], "root": every[parent[told]], "links": links[told]})
@@ -111,8 +117,9 @@ def near_vectors(
     label_kind = rows.schema[label_col].dataType.simpleString()
     keys = ["label", "width", "shard"]
     graphs = dealt.select(*keys, "node", "copies", "vector").repartition(parts, *keys).groupBy(*keys)
-    graphs = stored(graphs.applyInPandas(_build, f"label {label_kind}, width int, shard int, graph binary"), "vectors")
-    pairs = graphs.join(graphs.select("label", "width", F.col("shard").alias("other"), F.col("graph").alias("queries")), ["label", "width"])
+    graphs = stored(graphs.applyInPandas(lambda s: _build(s, min_cosine), f"label {label_kind}, width int, shard int, graph binary"), "vectors")
+    others = graphs.select("label", "width", F.col("shard").alias("other"), F.col("graph").alias("other_graph"))
+    pairs = graphs.join(others, ["label", "width"]).where("shard <= other")
     found = pairs.repartition(parts, *keys, "other").groupBy(*keys, "other")
     found = stored(found.applyInPandas(lambda p: _search(p, min_cosine), "node long, root long, links long"), "vectors")
 

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from goldmart.llm.components import connected_components
-from goldmart.llm.graph import build, close_pairs
+from goldmart.llm.graph import build, close_pairs, linked_pairs, widened
 from goldmart.llm.queries import simhash_near_duplicates
 from goldmart.llm.simhash import close_fingerprints, near_duplicates, one_per_group
 from goldmart.llm.vectors import near_vectors
@@ -114,3 +114,19 @@ def test_graph_finds_links_in_groups_of_any_density(spread):
         found[q, r] = True
     assert not (found & ~truth).any()
     assert (found & truth).sum() >= 0.97 * truth.sum()
+
+
+def test_rare_links_between_large_shards_are_found_beside_dense_groups():
+    rng = np.random.default_rng(1)
+
+    def groups():
+        return rng.normal(size=(12, 24))[rng.integers(12, size=5000)] + rng.normal(size=(5000, 24)) * 0.05
+
+    sides, lone = [groups(), groups()], rng.normal(size=(200, 24))
+    for side, noise in zip(sides, (0, 0.3)):
+        side[rng.choice(5000, 200, False)] = lone + rng.normal(size=lone.shape) * noise
+    a, b = ((s / np.linalg.norm(s, axis=1, keepdims=True)).astype("f4") for s in sides)
+    truth = set(zip(*(x.tolist() for x in np.nonzero(a @ b.T >= 0.93))))
+    found = [pair for q, r in linked_pairs(*(widened(build(x), 0.93) for x in (a, b)), 0.93) for pair in zip(q.tolist(), r.tolist())]
+    assert 100 < len(truth) and len(found) == len(set(found)) and set(found) <= truth
+    assert len(found) >= 0.98 * len(truth)
