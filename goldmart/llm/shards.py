@@ -1,16 +1,19 @@
 """Even shards of a corpus that keep linked documents together.
 
-Balanced label propagation: documents start in shards drawn by hash, and in
-every round each linked document moves towards the shard that holds most of
-its neighbours, as far as that shard's quota has room. Documents of one group
-are all linked to each other; the group stands for those links, so they are
-never listed. Documents without links fill what room is left, which makes the
-shards' counts differ by one at most.
+Documents of one group are all linked to each other; the group stands for those
+links, so they are never listed. A group larger than a shard is spread by
+balanced label propagation: its documents start in shards drawn by hash, and in
+every round each moves towards the shard that holds most of its neighbours, as
+far as that shard's quota has room. Every other group starts whole in a shard
+with room for it, the largest first. How many groups of each size go to which
+shard is planned from their counts alone. Documents without links fill what
+room is left, which makes the shards' counts differ by one at most.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +41,11 @@ def _at(values: list, index: Column) -> Column:
 def _move(linked: DataFrame, quotas: list[int], round_no: int) -> DataFrame | None:
     """``linked`` after one round of moves towards neighbours, or None when no document wants to move."""
     shards = len(quotas)
-    members = stored(linked.groupBy("group", "members", "shard").agg(F.count(F.lit(1)).alias("n")), "shards")
+    members = stored(linked.groupBy("group", "shard").agg(F.count(F.lit(1)).alias("n")), "shards")
     room = [max(q - n, 0) for q, n in zip(quotas, _per_shard(members, shards))]
-    # A group moves as a whole, unless it would fill much of a shard by itself.
-    whole = F.col("members") <= max(1, min(quotas) // 10)
-    # The larger part of a group draws the smaller ones, and between equal parts a hash decides. A small group
-    # gathers where there is room, so that no part of it waits at a full shard.
+    # The larger part of a group draws the smaller ones, and between equal parts a hash decides.
     is_open = _at(room, F.col("shard")) > 0
-    pull = F.struct((whole & is_open).alias("open"), "n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("home"))
+    pull = F.struct("n", F.xxhash64("group", "shard").alias("tie"), F.col("shard").alias("home"))
     best = members.where(is_open).groupBy("group").agg(F.max(pull).alias("best"))
     wanted = members.join(best, "group").where(F.col("best") > pull).select("group", "shard", "n", "best.home")
     wanted = stored(wanted, "shards")
@@ -53,8 +53,7 @@ def _move(linked: DataFrame, quotas: list[int], round_no: int) -> DataFrame | No
     if not sum(asked):
         return None
     admitted = [min(1.0, r / a) if a else 0.0 for r, a in zip(room, asked)]
-    drawn = F.when(whole, _draw("group", F.lit(round_no))).otherwise(_draw("row", F.lit(round_no)))
-    moves = drawn < _at(admitted, F.col("home"))
+    moves = _draw("row", F.lit(round_no)) < _at(admitted, F.col("home"))
     return stored(
         linked.join(wanted.drop("n"), ["group", "shard"], "left").withColumn(
             "shard", F.when(F.col("home").isNotNull() & moves, F.col("home")).otherwise(F.col("shard"))
@@ -63,12 +62,49 @@ def _move(linked: DataFrame, quotas: list[int], round_no: int) -> DataFrame | No
     )
 
 
+def plan_groups(sizes: dict[int, int], room: list[int]) -> dict[int, list[int]]:
+    """How many groups of each size every shard takes, for ``sizes`` (members to number of groups).
+
+    The largest come first, and groups of one size go where most room is left.
+    Groups are missing from the plan only when no shard has room for one more.
+    """
+    room, plan = list(room), {}
+    for members, groups in sorted(sizes.items(), reverse=True):
+        # The highest level of room at which the shards can stop and still take all groups.
+        low, high = 0, max(room) + 1
+        while high - low > 1:
+            level = (low + high) // 2
+            low, high = (level, high) if sum(max(r - level, 0) // members for r in room) >= groups else (low, level)
+        taken = [max(r - low, 0) // members for r in room]
+        surplus = max(sum(taken) - groups, 0)
+        for s, n in enumerate(taken):
+            taken[s] -= min(n, surplus)
+            surplus -= n - taken[s]
+            room[s] -= taken[s] * members
+        plan[members] = taken
+    return plan
+
+
+def _place(groups: DataFrame, room: list[int]) -> DataFrame:
+    """``(group, shard)`` for ``groups (group, members)``; null where no shard has room for the whole group."""
+    numbered = dense_key(groups, ["members", "group"], "number")
+    sizes = dict(numbered.groupBy("members").count().collect())
+    before, rows = 0, []
+    for members, taken in sorted(plan_groups(sizes, room).items()):
+        rows.append((members, [before + n for n in accumulate(taken)]))
+        before += sizes[members]
+    plan = groups.sparkSession.createDataFrame(rows, "members long, ends array<long>")
+    shard = F.size(F.filter("ends", lambda end: end < F.col("number")))
+    placed = numbered.join(F.broadcast(plan), "members")
+    return placed.select("group", F.when(shard < len(room), shard).alias("shard"))
+
+
 def balanced_shards(docs: DataFrame, group_cols: list[str], shards: int = 16) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, each row's place in its shard, without gaps from 0.
 
     Rows equal in ``group_cols`` (nulls are equal) are linked. Counts of rows
-    differ by one at most between shards; a group is cut only where it finds
-    no shard with room for it. Columns of ``docs`` named like a result are
+    differ by one at most between shards; a group is cut only where no shard
+    has room for it beside the larger ones. Columns of ``docs`` named like a result are
     replaced. ``docs`` should be narrow: join the texts
     afterwards. Repeated rows are rows of their own.
     """
@@ -78,15 +114,18 @@ def balanced_shards(docs: DataFrame, group_cols: list[str], shards: int = 16) ->
     total = keyed.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
 
-    groups = keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    nodes = keyed.join(groups, "group", "left")
-    first = F.when(F.col("members").isNotNull(), F.pmod("row", F.lit(shards)).cast("int"))
-    nodes = stored(nodes.withColumn("shard", first), "shards")
-    linked, moved, round_no = None, nodes.where("shard is not null"), 0
+    groups = stored(keyed.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "shards")
+    too_large = F.col("members") > min(quotas)
+    drawn = F.pmod("row", F.lit(shards)).cast("int").alias("shard")
+    linked, round_no = None, 0
+    moved = stored(keyed.join(groups.where(too_large), "group").select("*", drawn), "shards")
     while moved is not None and round_no <= 2 * shards:
         linked, round_no = moved, round_no + 1
         moved = _move(linked, quotas, round_no)
-    return _fill(nodes.where("shard is null").unionByName(linked), quotas).select("doc.*", "shard", "slot")
+    held = _per_shard(linked.withColumn("n", F.lit(1)), shards)
+    placed = _place(groups.where(~too_large), [max(q - h, 0) for q, h in zip(quotas, held)])
+    others = keyed.join(groups.where(too_large), "group", "left_anti").join(groups.join(placed, "group"), "group", "left")
+    return _fill(others.unionByName(linked), quotas).select("doc.*", "shard", "slot")
 
 
 def _fill(nodes: DataFrame, quotas: list[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from goldmart.llm.chat import BEGIN, END, escape, fold, format_conversations, read_back, render, unescape
 from goldmart.llm.mixing import mix_sources, water_fill
 from goldmart.llm.queries import balanced_document_shards, formatted_conversations, source_mix
-from goldmart.llm.shards import balanced_shards
+from goldmart.llm.shards import balanced_shards, plan_groups
 
 # Made-up chat texts, built from pieces that look like a template's marks.
 TEXTS = st.lists(st.sampled_from(["<", "[", "\\", "/", "s>", "INST]", "SYS>", "</s>", "<s>", "\n", "a", "é"])).map("".join)
@@ -129,3 +129,21 @@ def test_a_group_larger_than_a_shard_is_cut_as_little_as_possible(spark):
     assert len(shards["huge"]) <= 5
     assert sum(len(s) > 1 for text, s in shards.items() if text != "huge") <= 3
     assert balanced_shards(df.limit(0), ["text"], 8).count() == 0
+
+
+def test_no_pair_is_cut_when_every_text_has_a_copy(spark):
+    df = spark.range(32_000).select("id", (F.col("id") % 16_000).alias("text"))
+    found = balanced_shards(df, ["text"], 16).collect()
+    shard_counts(found, 16)
+    shards = defaultdict(set)
+    for r in found:
+        shards[r["text"]].add(r["shard"])
+    assert sum(len(s) > 1 for s in shards.values()) == 0
+
+
+@given(st.dictionaries(st.integers(2, 30), st.integers(1, 50)), st.lists(st.integers(0, 200), min_size=1, max_size=8))
+def test_groups_are_left_out_only_where_no_shard_has_room(sizes, room):
+    for members, taken in plan_groups(sizes, room).items():
+        assert sum(taken) <= sizes[members] and min(taken) >= 0
+        room = [r - n * members for r, n in zip(room, taken)]
+        assert min(room) >= 0 and (sum(taken) == sizes[members] or max(room) < members)
