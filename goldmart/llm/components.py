@@ -31,17 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def name_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, component_id)`` for each row of ``nodes (node long, smallest)``.
+    """``(node, root, component_id)`` for each row of ``nodes (node long, smallest)``.
 
     ``component_id`` is the least ``smallest`` among all nodes that ``edges``
-    connect with the node, itself included.
+    connect with the node, itself included, and ``root`` the least of those nodes.
     """
     roots = connected_components(edges).withColumnRenamed("node", "_node")
     joined = nodes.join(roots, F.col("node") == F.col("_node"), "left").select(
         "node", "smallest", F.coalesce("root", "node").alias("root")
     )
     least = joined.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return joined.join(least, "root").select("node", "component_id")
+    return joined.join(least, "root").select("node", "root", "component_id")
 
 
 def _summary(links: DataFrame) -> tuple:

@@ -89,6 +89,16 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(id, text_hash, fingerprint, root, component_id)`` for each row; ``root`` is the group's least fingerprint."""
+    fingerprint = simhash(F.col(text_col), shingle_words).alias("fingerprint")
+    marked = stored(docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"), fingerprint), "simhash")
+    nodes = stored(marked.groupBy("fingerprint").agg(F.min(id_col).alias("smallest")), "simhash")
+    links = close_fingerprints(nodes, max_bits)
+    labels = name_components(nodes.withColumnRenamed("fingerprint", "node"), links).withColumnRenamed("node", "fingerprint")
+    return marked.join(labels, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -99,20 +109,18 @@ def near_duplicates(
     fingerprints meet as one node, so copies cost nothing beyond their row.
     Rows without an id keep a null id and take the component of their text.
     """
-    marked = stored(docs.select(F.col(id_col), simhash(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
-    nodes = stored(marked.groupBy("fingerprint").agg(F.min(id_col).alias("smallest")), "simhash")
-    links = close_fingerprints(nodes, max_bits)
-    labels = name_components(nodes.withColumnRenamed("fingerprint", "node"), links).withColumnRenamed("node", "fingerprint")
-    return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(id_col, "fingerprint", "component_id")
 
 
-def one_per_group(docs: DataFrame, **options) -> DataFrame:
+def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The row with the smallest id of each group of near duplicates, with its columns as they are.
 
-    Rows that share that id are one document: one of them stays. Of a group
-    whose rows all lack an id, one row stays as well.
+    Different texts may share an id or have none: each group still keeps one
+    row, and a row without an id only where the whole group lacks them.
     """
-    groups = near_duplicates(docs, "doc_id", "text", **options)
-    chosen = groups.groupBy("component_id").agg(F.min("doc_id").alias("kept"))
-    kept = docs.join(chosen.select("kept"), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    groups = _grouped(docs, "doc_id", "text", shingle_words, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    chosen = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    kept = hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

@@ -130,3 +130,10 @@ def test_rare_links_between_large_shards_are_found_beside_dense_groups():
     found = [pair for q, r in linked_pairs(*(widened(build(x), 0.93) for x in (a, b)), 0.93) for pair in zip(q.tolist(), r.tolist())]
     assert 100 < len(truth) and len(found) == len(set(found)) and set(found) <= truth
     assert len(found) >= 0.98 * len(truth)
+
+
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    texts = [(None, "red apples fall early"), (None, "the sea is calm tonight"), (4, "nine old keys"), (4, "a long road north"), (2, "nine old keys")]
+    docs = spark.createDataFrame(texts + texts[:1], "doc_id long, text string")
+    kept = [tuple(r) for r in one_per_group(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {*texts} - {(4, "nine old keys")}
