@@ -39,18 +39,19 @@ def fold(events: Iterable[tuple[str, int | None, str, str]]) -> list[tuple[str,
     """Final ``(role, text)`` messages of one conversation from its ``(kind, target, role, text)`` events in order.
 
     - ``message`` adds a message.
-    - ``delta`` adds its text to the last message, or begins one.
+    - ``delta`` adds its text to message ``target``; without one to the last message, or begins a new one if its role differs.
     - ``edit`` gives message number ``target`` (the last if null) a new text; what came after it goes.
     - ``regenerate`` takes back message ``target`` (the last if null) and what came after it, and begins it anew.
     """
     messages: list[tuple[str, list[str]]] = []
     for kind, target, role, text in events:
         at = len(messages) - 1 if target is None else target
-        if kind == "delta" and messages:
-            messages[-1][1].append(text)
-        elif kind == "edit" and 0 <= at < len(messages):
+        known = 0 <= at < len(messages)
+        if kind == "delta" and known and (target is not None or role in ("", messages[at][0])):
+            messages[at][1].append(text)
+        elif kind == "edit" and known:
             messages[at:] = [(messages[at][0], [text])]
-        elif kind == "regenerate" and 0 <= at < len(messages):
+        elif kind == "regenerate" and known:
             messages[at:] = [(role or messages[at][0], [text])]
         else:
             messages.append((role, [text]))

@@ -54,6 +54,19 @@ def test_fold_of_streams_edits_and_regenerations(spark):
     assert format_conversations(df.limit(0)).count() == 0
 
 
+def test_deltas_go_to_their_own_message():
+    # A made-up chat log: an answer that begins with a delta, then deltas of two messages in turn.
+    log = [
+        ("message", None, "user", "Hi"),
+        ("delta", None, "assistant", "Hel"),
+        ("delta", None, "assistant", "lo"),
+        ("message", None, "tool", "4"),
+        ("delta", 1, "assistant", "!"),
+        ("delta", 2, "tool", "2"),
+    ]
+    assert fold(log) == [("user", "Hi"), ("assistant", "Hello!"), ("tool", "42")]
+
+
 def test_conversation_digests(spark, odd_dir):
     messages = spark.read.parquet(f"{odd_dir}/conversations.parquet")
     turns = defaultdict(list)
