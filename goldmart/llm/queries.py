@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from goldmart.llm.chat import format_conversations, read_back, unescape
+from goldmart.llm.codes import compress, with_group_error
+from goldmart.llm.licenses import certainty, license_finds
 from goldmart.llm.lines import drop_common_lines
 from goldmart.llm.mixing import count_words, mix_sources
 from goldmart.llm.pieces import decode_pieces, encode_pieces, read_model
+from goldmart.llm.prefixes import end_digests, prefix_tree
 from goldmart.llm.quality import fit_quality, held_out, quality_score
 from goldmart.llm.shards import balanced_shards
 from goldmart.llm.simhash import near_duplicates
@@ -143,3 +146,44 @@ def formatted_conversations(messages: DataFrame) -> DataFrame:
         "conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"), F.lit(None).cast("int").alias("target"), "role", "text"
     )
     return format_conversations(events).select("conv_id", _read_back_digests("formatted", "loss").alias("d")).select("conv_id", "d.*")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    coded, codebooks = compress(_table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_group_error(coded, F.col("row.label")).select(
+        "row.vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every prefix that ``turns`` of ``conversations`` begin with, what sharing it saves, and a digest of the ids that end there."""
+    nodes, ends = prefix_tree(turns, conversations)
+    none = hashlib.sha256(b"").hexdigest()
+    found = nodes.join(end_digests(ends), ["high", "low"], "left").drop("high", "low")
+    return found.withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(none)))
+
+
+def license_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences named in every document, with the places of four well-known phrases."""
+
+    def labels(*places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(F.concat(*places), lambda p: p["label"]))), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"])
+    phrases, finds = F.col("phrases"), F.col("finds")
+    return license_finds(_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(phrases, finds).alias("labels"),
+        certainty(finds).alias("score"),
+    )
