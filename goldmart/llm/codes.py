@@ -28,7 +28,7 @@ from goldmart.llm.tables import stored
 #: Components stop at this many units either way, which keeps squared distances within a long.
 LIMIT = 1 << 24
 #: Components compared at a time, over all candidates of a block of points.
-BLOCK = 1 << 22
+BLOCK = 1 << 19
 
 
 class Codebook:
@@ -68,7 +68,9 @@ class Codebook:
             inside = np.unpackbits(self.within(points[todo], radius).view(np.uint8), axis=1, bitorder="little")
             row, entry = np.nonzero(inside)
             apart = ((points[todo[row]] - self.entries[entry]) ** 2).sum(1)
-            best = np.lexsort((entry, apart, row))
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(apart, starts), np.diff(starts, append=len(row))) if len(row) else apart
+            best = np.flatnonzero(apart == least)
             best = best[np.diff(row[best], prepend=-1) > 0]
             number[todo[row[best]]], distance[todo[row[best]]] = entry[best], apart[best]
             wider = 2 * radius
