@@ -22,26 +22,44 @@ def _dated(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_date").isNotNull())
 
 
-def _sales_by(fact: DataFrame, period: F.Column, name: str) -> DataFrame:
+def sales_months(fact: DataFrame) -> DataFrame:
+    """Sales of every month and range of 32,768 customer keys, with a bitmap of the customers who ordered.
+
+    Sums and bitmaps of months add up to those of any longer period, so exact
+    counts of different customers never need the fact again. Keys are dense, so
+    bitmaps are full; lines without a customer have a range of their own.
+    """
     return (
         _dated(fact)
-        .groupBy(period.cast("int").alias(name))
+        .groupBy(F.trunc("order_date", "month").alias("month"), F.bitmap_bucket_number("customer_key").alias("key_range"))
         .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.countDistinct("customer_key").alias("total_customers"),
-            F.sum("quantity").alias("total_quantity"),
+            F.sum("sales_amount").alias("sales_amount"),
+            F.sum("quantity").alias("quantity"),
+            F.bitmap_construct_agg(F.bitmap_bit_position("customer_key")).alias("customers"),
         )
+    )
+
+
+def _sales_by(months: DataFrame, period: F.Column, name: str) -> DataFrame:
+    per_range = months.groupBy(period.cast("int").alias(name), "key_range").agg(
+        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"), F.bitmap_or_agg("customers").alias("customers")
+    )
+    counted = F.when(F.col("key_range").isNotNull(), F.bitmap_count("customers")).otherwise(0)
+    return (
+        per_range.groupBy(name)
+        .agg(F.sum("sales").alias("total_sales"), F.sum(counted).alias("total_customers"), F.sum("units").alias("total_quantity"))
         .orderBy(name)
     )
 
 
-def sales_by_year(fact: DataFrame) -> DataFrame:
-    return _sales_by(fact, F.year("order_date"), "order_year")
+def sales_by_year(months: DataFrame) -> DataFrame:
+    """Yearly sales and customers from :func:`sales_months`."""
+    return _sales_by(months, F.year("month"), "order_year")
 
 
-def sales_by_month(fact: DataFrame) -> DataFrame:
-    """Sales per calendar month number, all years pooled (seasonality)."""
-    return _sales_by(fact, F.month("order_date"), "order_month")
+def sales_by_month(months: DataFrame) -> DataFrame:
+    """Sales per calendar month number, all years pooled (seasonality), from :func:`sales_months`."""
+    return _sales_by(months, F.month("month"), "order_month")
 
 
 def sales_by_year_approx(fact: DataFrame, log_size: int = 15) -> DataFrame:

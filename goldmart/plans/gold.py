@@ -6,7 +6,7 @@ trailing blanks ignored), through a folded key column on both join sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldmart.functions.tsql import fold
@@ -24,6 +24,7 @@ FACT_SALES_COLUMNS = [
     "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
     "sales_amount", "quantity", "price",
 ]
+CUBE_COLUMNS = ["period", "period_start", "by_country", "country", "by_category", "category"]
 FLAT_CUSTOMER_COLUMNS = ["customer_id", "customer_number", "first_name", "last_name", "country", "marital_status", "gender", "birth_date"]
 FLAT_PRODUCT_COLUMNS = ["product_number", "product_name", "category", "sub_category", "maintenance", "product_line", "cost"]
 
@@ -113,3 +114,64 @@ def flat_sales(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     return fact.join(people, "customer_key", "left").join(goods, "product_key", "left").select(
         *measures, *FLAT_CUSTOMER_COLUMNS, *FLAT_PRODUCT_COLUMNS
     )
+
+
+def _one_spelling(dimension: DataFrame, key: str, text: str) -> DataFrame:
+    """``(key, text)`` of a dimension, each text in the smallest of the spellings that compare equal."""
+    rows = dimension.select(key, F.col(text).alias("_as_written"), fold(text).alias("_same"))
+    spelled = rows.groupBy("_same").agg(F.min("_as_written").alias(text))
+    return rows.join(spelled.withColumnRenamed("_same", "_text"), F.col("_same") == F.col("_text"), "left").select(key, text)
+
+
+def _cube_groups(cells: Column) -> Column:
+    """Every group of the cube that one of ``cells (month, country, category)`` belongs to, once."""
+
+    def groups(cell: Column) -> Column:
+        month, none = cell["month"], F.lit(None)
+        periods = [("all", none.cast("date")), ("year", F.trunc(month, "year")), ("month", month)]
+        return F.array(
+            *(
+                F.struct(
+                    F.lit(period).alias("period"), start.alias("period_start"),
+                    F.lit(by_country).alias("by_country"), (cell["country"] if by_country else none.cast("string")).alias("country"),
+                    F.lit(by_category).alias("by_category"), (cell["category"] if by_category else none.cast("string")).alias("category"),
+                )
+                for period, start in periods
+                for by_country in (False, True)
+                for by_category in (False, True)
+            )
+        )
+
+    return F.array_distinct(F.flatten(F.transform(cells, groups)))
+
+
+def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales, units, orders and customers by period, country and category, with every subtotal.
+
+    Orders and customers are counted without a distinct aggregate over the
+    lines: each lists the cells it has lines in, which are few however many the
+    lines, and counts once in every group that one of them belongs to.
+    """
+    people, goods = _one_spelling(customers, "customer_key", "country"), _one_spelling(products, "product_key", "category")
+    lines = fact.where("order_date is not null").join(people, "customer_key", "left").join(goods, "product_key", "left")
+    cell = F.struct(F.trunc("order_date", "month").alias("month"), "country", "category")
+    lines = lines.select("order_number", "customer_key", "sales_amount", "quantity", cell.alias("cell"))
+    nothing, one = F.lit(None).cast("long"), F.lit(1).cast("long")
+
+    def once_each(key: str, orders: Column, buyers: Column) -> DataFrame:
+        cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("cell").alias("cells"))
+        return cells.select(F.explode(_cube_groups(F.col("cells"))).alias("group"), nothing, nothing, orders, buyers)
+
+    sums = lines.groupBy("cell").agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
+    sums = sums.select(F.explode(_cube_groups(F.array("cell"))).alias("group"), "sales", "units", nothing.alias("orders"), nothing.alias("buyers"))
+    parts = sums.union(once_each("order_number", one, nothing)).union(once_each("customer_key", nothing, one))
+    return (
+        parts.groupBy("group")
+        .agg(
+            F.sum("sales").alias("total_sales"),
+            F.sum("units").alias("total_quantity"),
+            F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
+            F.coalesce(F.sum("buyers"), F.lit(0)).cast("long").alias("total_customers"),
+        )
+        .select(*(F.col(f"group.{c}") for c in CUBE_COLUMNS), "total_sales", "total_quantity", "total_orders", "total_customers")
+    )

@@ -1,186 +1,201 @@
-"""Full-refresh jobs: raw load, cleansing, star schema and stored reports.
-
-Each layer is written as one run of a :class:`~goldmart.sources.storage.LayerStore`
-and becomes visible only when all its tables are written, so readers never
-see a half-written table or tables of two runs, and a job stopped at any
-point is simply started again. Each later layer reads only the committed
-tables of the layer before it. Row counts are observed while the tables are
-written, so no table is read twice to be counted.
+"""What each stored table is computed from, and the runs that bring tables up to date.
+
+Tables name the states of their inputs. A run compares them with the inputs as
+they are now and writes only those tables that have changed inputs; a full
+refresh writes all of them, from the extracts on. The tables of one step do not
+depend on each other and are written at the same time. Everything a run writes
+becomes visible at once, and its loads are recorded whether it succeeds or not.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from goldmart.operators.layout import spread
-from goldmart.plans import gold, reports, silver
+from goldmart.functions.tsql import fold
+from goldmart.plans import analytics, gold, reports, silver
 from goldmart.sources.delimited import read_extract
 from goldmart.sources.extracts import SOURCE_TABLES, source_path, typed
-from goldmart.sources.storage import LayerRun, LayerStore
+from goldmart.sources.storage import LoadRecord, Run, StoredTable
+
+if TYPE_CHECKING:
+    from goldmart.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 REJECTED = "rejected"  # layer holding the text of source lines that did not fit their declared types
+SALES = "crm_sales_details"
 GOLD_TABLES = ("dim_customers", "dim_product", "fact_sales")
 REPORT_TABLES = ("report", "product_report")
-FLAT_SALES = "flat_sales"
-
-
-@dataclass
-class LoadRecord:
-    """Outcome of loading one table of one layer."""
-
-    layer: str
-    table_name: str
-    rows_loaded: int = 0
-    rows_read: int = 0
-    rows_rejected: int = 0
-    started_at: _dt.datetime = field(default_factory=_dt.datetime.now)
-    finished_at: _dt.datetime | None = None
-    error: str | None = None
-
-    @property
-    def duration_seconds(self) -> float:
-        end = self.finished_at or self.started_at
-        return max(0.0, (end - self.started_at).total_seconds())
-
-
-def load_raw_table(run: LayerRun, name: str, source: DataFrame) -> LoadRecord:
-    """Write one source extract unchanged into the raw layer, keeping out rows that do not fit its types."""
-    record = LoadRecord(BRONZE, name)
-    obs = Observation(f"bronze_{name}_{uuid.uuid4().hex[:6]}")
-    checked = typed(source, name).observe(obs, F.count(F.lit(1)).alias("read"), F.count_if("_misfit").alias("rejected"))
-    record.rows_loaded = run.write(name, checked.where("not _misfit").drop("_misfit"))
-    metrics = obs.get
-    record.rows_read, record.rows_rejected = int(metrics["read"]), int(metrics["rejected"])
-    record.finished_at = _dt.datetime.now()
-    return record
-
-
-def _guarded(record: LoadRecord, work) -> LoadRecord:
-    """Run ``work`` and keep its error text in ``record`` instead of losing it."""
-    try:
-        done = work()
-        done.started_at = record.started_at
-        return done
-    except Exception as exc:  # the audit keeps the message; the layer is then not committed
-        record.error = f"{type(exc).__name__}: {exc}"
-        record.rows_loaded = 0
-        record.finished_at = _dt.datetime.now()
-        return record
+FLAT_SALES, SALES_CUBE, SALES_MONTHS = "flat_sales", "sales_cube", "sales_months"
 
+#: Clean tables behind each dimension, and star tables behind each table over the star.
+DIMENSIONS = {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_product": ("crm_prd_info", "erp_px_cat_g1v2"),
+}
+OVER_STAR = {
+    "report": ("fact_sales", "dim_customers"),
+    "product_report": ("fact_sales", "dim_product"),
+    FLAT_SALES: GOLD_TABLES,
+    SALES_CUBE: GOLD_TABLES,
+    SALES_MONTHS: ("fact_sales",),
+}
+#: Columns of a dimension that the fact carries or joins on: while they stay the same, so does the fact.
+FACT_KEYS = {
+    "dim_customers": lambda: [F.col("customer_id"), F.col("customer_key")],
+    "dim_product": lambda: [fold("product_number"), F.col("product_key")],
+}
 
-def load_bronze(spark: SparkSession, sources: dict[str, DataFrame], store: LayerStore, note: str | None = None) -> list[LoadRecord]:
-    """Replace the raw layer with the given source tables; committed only when every table loaded."""
-    run = store.begin(BRONZE, note)
-    records = [_guarded(LoadRecord(BRONZE, name), lambda n=name: load_raw_table(run, n, sources[n])) for name in SOURCE_TABLES]
-    if all(r.error is None for r in records):
-        run.commit()
-    return records
+#: Loads one source table into the raw layer of a run and fills in its record.
+Loader = Callable[[Run, LoadRecord], None]
 
 
-def load_bronze_delimited(spark: SparkSession, paths: dict[str, str], store: LayerStore, **csv_options: str) -> list[LoadRecord]:
-    """Replace the raw layer from delimited text extracts (``paths``: table name to file folder).
+def order_folder(order_number: str, folders: int) -> Column:
+    """Number of the folder that holds all lines of an order; spellings that compare equal share it."""
+    return F.pmod(F.xxhash64(fold(order_number)), F.lit(folders))
 
-    Each extract is read with its declared schema, fields by position and the
-    header skipped; lines that do not fit are kept aside with their text in
-    table ``<name>`` of the ``rejected`` layer. Both layers are committed only
-    when every table loaded.
-    """
-    run, rejects = store.begin(BRONZE), store.begin(REJECTED)
-
-    def work(name: str) -> LoadRecord:
-        record = LoadRecord(BRONZE, name)
-        loaded = read_extract(spark, paths[name], name, **csv_options)
-        record.rows_loaded = run.write(name, loaded.rows)
-        record.rows_rejected = rejects.write(name, loaded.rejected)
-        record.rows_read = record.rows_loaded + record.rows_rejected
-        record.finished_at = _dt.datetime.now()
-        return record
 
-    records = [_guarded(LoadRecord(BRONZE, name), lambda n=name: work(n)) for name in SOURCE_TABLES]
-    if all(r.error is None for r in records):
-        rejects.commit()
-        run.commit()
-    return records
+def load_extract(source_dir: str, states: dict[str, str]) -> Loader:
+    """Loads Parquet extracts unchanged, leaving out rows that do not fit the declared types."""
+
+    def load(run: Run, record: LoadRecord) -> None:
+        name = record.table_name
+        obs = Observation(f"read_{name}_{uuid.uuid4().hex[:6]}")
+        source = run.spark.read.parquet(source_path(source_dir, name))
+        checked = typed(source, name).observe(obs, F.count(F.lit(1)).alias("read"), F.count_if("_misfit").alias("rejected"))
+        run.write(BRONZE, name, checked.where("not _misfit").drop("_misfit"), {"source": states[name]}, states[name])
+        record.rows_read, record.rows_rejected = int(obs.get["read"]), int(obs.get["rejected"])
 
+    return load
 
-def read_source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six Parquet extracts of ``source_dir`` as they are stored (typing happens in the load)."""
-    return {name: spark.read.parquet(source_path(source_dir, name)) for name in SOURCE_TABLES}
 
+def load_text(paths: dict[str, str], **csv_options: str) -> Loader:
+    """Loads delimited text (``paths``: table name to file or folder), fields by position and the header skipped.
 
-def load_silver(spark: SparkSession, store: LayerStore, as_of: _dt.date, note: str | None = None) -> tuple[list[LoadRecord], dict[str, int]]:
-    """Replace the clean layer from the committed raw layer; returns load records and raw row counts."""
-    raw = {name: store.read(BRONZE, name) for name in SOURCE_TABLES}
-    clean = silver.clean_all({**raw, "crm_sales_details": spread(raw["crm_sales_details"])}, as_of)
-    run = store.begin(SILVER, note)
-    records = []
-    for name in SOURCE_TABLES:
-        record = LoadRecord(SILVER, name)
+    Lines that do not fit are kept aside with their text in table ``<name>`` of the ``rejected`` layer.
+    """
 
-        def work(n=name, r=record):
-            r.rows_loaded = run.write(n, clean[n])
-            r.finished_at = _dt.datetime.now()
-            return r
+    def load(run: Run, record: LoadRecord) -> None:
+        loaded = read_extract(run.spark, paths[record.table_name], record.table_name, **csv_options)
+        rows = run.write(BRONZE, record.table_name, loaded.rows).rows
+        record.rows_rejected = run.write(REJECTED, record.table_name, loaded.rejected).rows
+        record.rows_read = rows + record.rows_rejected
 
-        records.append(_guarded(record, work))
-    if all(r.error is None for r in records):
-        run.commit()
-    rows_in = {name: raw[name].count() for name in SOURCE_TABLES}
-    return records, rows_in
+    return load
 
 
-def build_gold(spark: SparkSession, store: LayerStore, clean: dict[str, DataFrame], as_of: _dt.date, note: str) -> dict[str, int]:
-    """Replace the gold layer from the clean tables: the star schema and both reports, as one build.
+class Update:
+    """One run over a warehouse. Tables of the ``fresh`` layers are written even when their inputs are unchanged.
 
-    The dimensions are written first and the fact is computed against the
-    written dimensions, so every key of the fact exists in its stored
-    dimension, and the reports carry the same keys. A flat sales table that
-    was stored before is built anew as well.
-    """
-    run = store.begin(GOLD, note)
-    counts = {
-        "dim_customers": run.write(
-            "dim_customers", gold.dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])
-        ),
-        "dim_product": run.write("dim_product", gold.dim_product(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])),
-    }
-    customers, products = run.read("dim_customers"), run.read("dim_product")
-    counts["fact_sales"] = run.write("fact_sales", gold.fact_sales(clean["crm_sales_details"], products, customers))
-    fact = run.read("fact_sales")
-    counts["report"] = run.write("report", reports.customer_report(fact, customers, as_of))
-    counts["product_report"] = run.write("product_report", reports.product_report(fact, products, as_of))
-    if FLAT_SALES in store.table_names(GOLD):
-        run.write(FLAT_SALES, gold.flat_sales(fact, products, customers))
-    run.commit()
-    return counts
-
-
-def load_later_layers(spark: SparkSession, store: LayerStore, bronze: list[LoadRecord], as_of: _dt.date, note: str) -> list[tuple[str, str, int]]:
-    """Clean and gold layers from the raw layer that was just loaded; (layer, table, rows) per object of all three.
-
-    A failed step raises after its layer is left uncommitted, so the previous
-    complete tables of that layer stay the ones readers see.
+    Up to ``at_once`` tables that do not depend on each other are written at the same time.
     """
-    raise_on_error(bronze)
-    clean, _ = load_silver(spark, store, as_of, note)
-    raise_on_error(clean)
-    counts = build_gold(spark, store, {name: store.read(SILVER, name) for name in SOURCE_TABLES}, as_of, note)
-    rows = [(r.layer, r.table_name, r.rows_loaded) for r in bronze + clean]
-    return rows + [(GOLD, name, n) for name, n in counts.items()]
 
+    def __init__(self, warehouse: "Warehouse", job: str, fresh: Iterable[str] = (), load: Loader | None = None, at_once: int = 6):
+        self.warehouse, self.fresh = warehouse, frozenset(fresh)
+        self.run = warehouse.store.begin(job)
+        self.load, self.at_once = load, at_once
+        self.checked: set[str] = set()
+
+    def raw_state(self, name: str) -> str:
+        if self.load or not self.warehouse.source_dir:
+            return self.run.table(BRONZE, name).state
+        return self.warehouse.source_states[name]
+
+    def inputs(self, layer: str, name: str) -> dict[str, str]:
+        """States of what ``name`` is computed from, as they are now."""
+        if layer == BRONZE:
+            return {"source": self.warehouse.source_states[name]}
+        as_of = {"as_of": self.warehouse.as_of.isoformat()}
+        if layer == SILVER:
+            return {"raw": self.raw_state(name)} | (as_of if name == "erp_cust_az12" else {})
+        if name in DIMENSIONS:
+            return {n: self.run.table(SILVER, n).state for n in DIMENSIONS[name]}
+        if name == "fact_sales":
+            return {SALES: self.run.table(SILVER, SALES).state} | {n: self.run.table(GOLD, n).digest for n in DIMENSIONS}
+        return {n: self.run.table(GOLD, n).state for n in OVER_STAR[name]} | (as_of if name in REPORT_TABLES else {})
+
+    def rows(self, layer: str, name: str) -> DataFrame:
+        """``name`` computed from its inputs."""
+        as_of = self.warehouse.as_of
+        if layer == SILVER:
+            raw = self.run.read(BRONZE, name) if self.load else self.warehouse.raw(name)
+            return silver.erp_cust_az12(raw, as_of) if name == "erp_cust_az12" else getattr(silver, name)(raw)
+        if name in DIMENSIONS:
+            return getattr(gold, name)(*(self.run.read(SILVER, n) for n in DIMENSIONS[name]))
+        fact, products, customers = (lambda n=n: self.run.read(GOLD, n) for n in ("fact_sales", "dim_product", "dim_customers"))
+        return {
+            "fact_sales": lambda: gold.fact_sales(self.run.read(SILVER, SALES), products(), customers()),
+            "report": lambda: reports.customer_report(fact(), customers(), as_of),
+            "product_report": lambda: reports.product_report(fact(), products(), as_of),
+            FLAT_SALES: lambda: gold.flat_sales(fact(), products(), customers()),
+            SALES_CUBE: lambda: gold.sales_cube(fact(), products(), customers()),
+            SALES_MONTHS: lambda: analytics.sales_months(fact()),
+        }[name]()
+
+    def write(self, layer: str, name: str) -> StoredTable:
+        order = {(SILVER, SALES): "sls_ord_num", (GOLD, "fact_sales"): "order_number"}.get((layer, name))
+        folders = self.run.spark.sparkContext.defaultParallelism if order else 0
+        folder = order_folder(order, folders) if order else None
+        digest = FACT_KEYS[name]() if layer == GOLD and name in FACT_KEYS else None
+        return self.run.write(layer, name, self.rows(layer, name), self.inputs(layer, name), folder=folder, folders=folders, digest=digest)
+
+    def _record(self, layer: str, name: str) -> LoadRecord:
+        record = LoadRecord(layer, name)
+        try:
+            if layer == BRONZE:
+                self.load(self.run, record)
+            else:
+                self.write(layer, name)
+            record.rows_loaded = self.run.table(layer, name).rows
+        except Exception as error:  # the log keeps the message; the run is then given up
+            record.error = f"{type(error).__name__}: {error}"
+        record.finished_at = _dt.datetime.now()
+        return record
 
-def raise_on_error(records: list[LoadRecord]) -> list[LoadRecord]:
-    """``records``, or one error naming every table whose load failed."""
-    failed = [r for r in records if r.error]
-    if failed:
-        raise RuntimeError("; ".join(f"{r.layer}.{r.table_name}: {r.error}" for r in failed))
-    return records
+    def step(self, layer: str, names: Iterable[str]) -> None:
+        """Write those of ``names`` whose inputs have changed; their inputs must be up to date."""
+
+        def is_stale(name: str) -> bool:
+            table = self.run.table(layer, name)
+            return layer in self.fresh or table is None or table.inputs != self.inputs(layer, name)
+
+        stale = [n for n in names if f"{layer}.{n}" not in self.checked and is_stale(n)]
+        self.checked |= {f"{layer}.{n}" for n in names}
+        if stale:
+            with ThreadPoolExecutor(self.at_once) as pool:
+                self.run.loads += (records := list(pool.map(lambda n: self._record(layer, n), stale)))
+            if failed := [r for r in records if r.error]:
+                self.run.fail()
+                raise RuntimeError("; ".join(f"{r.layer}.{r.table_name}: {r.error}" for r in failed))
+
+    def bring(self, layer: str, names: Iterable[str]) -> "Update":
+        """Bring ``names`` of ``layer`` up to date, and before them what they are computed from."""
+        names = set(names)
+        if layer == GOLD:
+            star = names & set(GOLD_TABLES) | {n for name in names & set(OVER_STAR) for n in OVER_STAR[name]}
+            dimensions = set(DIMENSIONS) if "fact_sales" in star else star
+            clean = {n for d in dimensions for n in DIMENSIONS[d]} | ({SALES} if "fact_sales" in star else set())
+            self.step(SILVER, sorted(clean))
+            self.step(GOLD, sorted(dimensions))
+            self.step(GOLD, sorted(star - dimensions))
+            names -= star
+        self.step(layer, sorted(names))
+        return self
+
+    def commit(self) -> "Update":
+        if self.run.written:
+            self.run.commit()
+        return self
+
+    def counts(self, *layers: str) -> list[tuple[str, str, int]]:
+        """(layer, table, rows) of everything written in ``layers``."""
+        return [(r.layer, r.table_name, r.rows_loaded) for r in self.run.loads if r.layer in layers]
 
 
 AUDIT_SCHEMA = (
@@ -189,29 +204,22 @@ AUDIT_SCHEMA = (
 )
 
 
-def audit_frame(spark: SparkSession, records: list[LoadRecord]) -> DataFrame:
-    rows = [
-        (r.layer, r.table_name, int(r.rows_loaded), r.started_at, r.finished_at or r.started_at, r.duration_seconds, r.error)
-        for r in records
-    ]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+def audited_load(spark: SparkSession, warehouse: "Warehouse") -> DataFrame:
+    """One row per table of a raw and clean load; a failed load is told by its error and zero rows.
 
-
-def audited_load(spark: SparkSession, source_dir: str, root: str, as_of: _dt.date) -> DataFrame:
-    """Raw and clean loads with one audit row per table, appended to the warehouse's audit log.
-
-    Errors are caught per table and recorded with their message (and zero
-    rows); a layer with an error is not committed.
+    Tables are loaded one after another, so each one's time is its own.
     """
-    store = LayerStore(spark, root)
-    records = load_bronze(spark, read_source_files(spark, source_dir), store)
-    if all(r.error is None for r in records):
-        records += load_silver(spark, store, as_of)[0]
-    else:
-        now = _dt.datetime.now()
-        records += [
-            LoadRecord(SILVER, name, started_at=now, finished_at=now, error="raw layer not loaded") for name in SOURCE_TABLES
-        ]
-    audit = audit_frame(spark, records)
-    audit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/audit")
-    return audit
+    update = warehouse.loading("load_audit", (BRONZE, SILVER), at_once=1)
+    try:
+        update.bring(BRONZE, SOURCE_TABLES).bring(SILVER, SOURCE_TABLES).commit()
+    except RuntimeError:
+        if not any(r.error for r in update.run.loads):
+            raise
+    records = {(r.layer, r.table_name): r for r in update.run.loads}
+    now = _dt.datetime.now()
+    rows = []
+    for layer in (BRONZE, SILVER):
+        for name in SOURCE_TABLES:
+            r = records.get((layer, name)) or LoadRecord(layer, name, started_at=now, finished_at=now, error="raw layer not loaded")
+            rows.append((layer, name, 0 if r.error else r.rows_loaded, r.started_at, r.finished_at, r.duration_seconds, r.error))
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)

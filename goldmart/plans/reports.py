@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldmart.functions.tsql import concat_nn, int_div, month_diff
+from goldmart.functions.tsql import concat_nn, int_div, month_diff, year_diff
 
 REPORT_CUSTOMERS_COLUMNS = [
     "customer_key", "customer_number", "customer_name", "age", "age_group", "customer_segment",
@@ -84,7 +84,7 @@ def customer_report(fact: DataFrame, customers: DataFrame, as_of: _dt.date | Col
     )
     joined = per_key.join(dim, per_key["customer_key"] == dim["_ck"], "left")
     lifespan = month_diff("first_order_date", "last_order_date")
-    age = (F.year(as_of_col) - F.year("birth_date")).cast("int")
+    age = year_diff("birth_date", as_of_col).cast("int")
     if recency_from_last_order:
         recency = month_diff("last_order_date", as_of_col)
     else:

@@ -64,12 +64,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return typed(spark.read.parquet(source_path(source_dir, name)), name).where("not _misfit").drop("_misfit")
 
 
-def source_state(spark: SparkSession, source_dir: str) -> str:
-    """A fingerprint of the six extracts' files that changes when one is added, removed or rewritten.
+def source_states(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """For each extract, a fingerprint of its files that changes when one is added, removed or rewritten.
 
     It comes from names, sizes and times of change; no file is opened.
     """
     paths = [source_path(source_dir, name) for name in SOURCE_TABLES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    count, state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
-    return f"{count}:{state}"
+    name = F.regexp_extract("path", rf"/({'|'.join(SOURCE_TABLES)})\.parquet", 1)
+    state = F.concat_ws(":", F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
+    found = dict(files.groupBy(name).agg(state).collect())
+    return {name: found.get(name, "none") for name in SOURCE_TABLES}

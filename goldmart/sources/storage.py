@@ -1,26 +1,39 @@
-"""Where the warehouse keeps its layers, and how a layer is replaced safely.
-
-Each refresh of a layer writes all of its tables under a new run folder,
-``<root>/<layer>/run=<id>/<table>``, and only then writes a small commit
-marker ``<root>/<layer>/run=<id>/_COMMITTED``. Readers always take the newest
-committed run, so they never see a half-written table or tables of two runs,
-and a run stopped midway simply leaves an uncommitted folder that nobody reads;
-the next run starts a fresh folder and ends in the same state as a clean run.
-The marker names the folder of each table, so a run that replaces one table
-keeps the others of the previous run by reference, without copying them.
+"""Where the warehouse keeps its layers, and how its tables are replaced safely.
+
+A run writes tables of one or more layers under fresh folders,
+``<root>/<layer>/run=<id>/<table>``, and then commits: it creates the next
+numbered file of ``<root>/log``, which names the folders of all current tables.
+Readers go by the newest file, so they see all tables of a run or none, and a
+run stopped midway leaves folders that nobody reads.
+
+Creating a file that must not exist yet is the one step on which writers meet.
+A writer that comes second reads the newer log file, puts its own tables into
+that and tries the next number, so nobody's tables get lost. A run that updates
+a table it has read stops instead when another run has replaced that table
+meanwhile.
+
+Each log file is also the audit record of its run: which tables it loaded, when,
+how many rows, and what stopped it. Failed runs add one too and change nothing.
+Rows and NULLs are counted while a table is written, so the warehouse's
+inventory needs no scan.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
+import json
 import tempfile
 import time
 import uuid
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MARKER = "_COMMITTED"
+from goldmart.sources.files import count_entries, create_text, entries, read_text
+
+FOLDER = "folder"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,48 +67,167 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/goldmart-{purpose}/{new_run_id()}"
 
 
-class LayerRun:
-    """Tables of one layer written by one run; committed as a whole."""
+class Overtaken(RuntimeError):
+    """Another run has replaced a table that this one was updating."""
 
-    def __init__(self, store: "LayerStore", layer: str, run_id: str, note: str | None = None):
-        self.store, self.spark, self.layer, self.run_id = store, store.spark, layer, run_id
-        self.path = f"{store.root}/{layer}/run={run_id}"
-        self.tables: dict[str, str] = {}
-        self.note = note
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as table ``name`` of this run and return its row count.
+@dataclass(frozen=True)
+class StoredTable:
+    """One table as its run left it.
 
-        The count is observed while writing, so the data is read only once.
-        """
-        obs = Observation(f"rows_{self.layer}_{name}_{uuid.uuid4().hex[:6]}")
-        path = self.table_path(name)
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        self.tables[name] = path
-        return int(obs.get["rows"])
+    ``inputs`` say what it was computed from and ``state`` stands for its
+    contents: tables computed from it name that state among their inputs.
+    ``columns`` are ``(name, type, NULLs)``. A table may lie in several
+    ``paths``: those of a table written in folders are keyed by their number,
+    and ``folders`` says how many numbers there are. ``digest`` stands for the
+    columns that other tables carry on.
+    """
+
+    paths: dict[str, str]
+    rows: int
+    columns: list[list]
+    inputs: dict[str, str] = field(default_factory=dict)
+    state: str = ""
+    folders: int = 0
+    digest: str = ""
+
+
+@dataclass
+class LoadRecord:
+    """Outcome of loading one table of one layer."""
+
+    layer: str
+    table_name: str
+    rows_loaded: int = 0
+    rows_read: int = 0
+    rows_rejected: int = 0
+    started_at: _dt.datetime = field(default_factory=_dt.datetime.now)
+    finished_at: _dt.datetime | None = None
+    error: str | None = None
+
+    @property
+    def duration_seconds(self) -> float:
+        return max(0.0, ((self.finished_at or self.started_at) - self.started_at).total_seconds())
+
+
+# A log file, one JSON line.
+LOG_SCHEMA = (
+    "version bigint, run_id string, job string, succeeded boolean, started_at timestamp, finished_at timestamp, "
+    "loads array<struct<layer: string, table_name: string, rows_loaded: bigint, rows_read: bigint, rows_rejected: bigint, "
+    "started_at: timestamp, finished_at: timestamp, error: string>>, tables map<string, struct<rows: bigint>>"
+)
+
+
+def state_of(inputs: dict[str, str]) -> str:
+    return hashlib.sha1(json.dumps(inputs, sort_keys=True).encode()).hexdigest()[:16]
 
-    def carry_over(self, names: list[str] | None = None) -> None:
-        """Keep tables of the layer's current committed run (all, or ``names``) in this run unchanged."""
-        current = self.store.table_paths(self.layer)
-        for name, path in current.items():
-            if (names is None or name in names) and name not in self.tables:
-                self.tables[name] = path
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+class Run:
+    """Tables written together; they become visible together."""
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.tables[name])
+    def __init__(self, store: "LayerStore", job: str):
+        self.store, self.spark, self.job, self.run_id = store, store.spark, job, new_run_id()
+        self.before = store.tables()
+        self.written: dict[str, StoredTable] = {}
+        self.updated: set[str] = set()
+        self.loads: list[LoadRecord] = []
+        self.started_at = _dt.datetime.now()
+
+    def table(self, layer: str, name: str) -> StoredTable | None:
+        """The table as this run wrote it, or else as it was when the run began."""
+        key = f"{layer}.{name}"
+        return self.written.get(key, self.before.get(key))
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        return self.store.read_table(self.table(layer, name))
+
+    def write(
+        self, layer: str, name: str, df: DataFrame, inputs: dict[str, str] | None = None, state: str | None = None,
+        folder: Column | None = None, folders: int = 0, digest: list[Column] | None = None,
+    ) -> StoredTable:
+        """Write ``df`` as table ``name`` of ``layer``.
+
+        Its rows and NULLs are counted on the way. With ``folder``, a number
+        from 0 to ``folders`` - 1, rows go to folders of their own, which
+        :meth:`update` can replace one by one.
+        """
+        counts = [F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns))]
+        if digest:
+            counts.append(F.bit_xor(F.xxhash64(*digest)).alias("digest"))
+        obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
+        path = f"{self.store.root}/{layer}/run={self.run_id}/{name}"
+        rows = df.observe(obs, *counts)
+        if folder is None:
+            rows.write.mode("overwrite").parquet(path)
+            paths = {"": path}
+        else:
+            placed = rows.withColumn(FOLDER, folder.cast("int")).repartitionById(folders, F.col(FOLDER))
+            placed.write.mode("overwrite").partitionBy(FOLDER).parquet(path)
+            numbers = [x.partition("=")[2] for x in entries(self.spark, path) if x.startswith(f"{FOLDER}=")]
+            paths = {n: f"{path}/{FOLDER}={n}" for n in numbers}
+        found, inputs = obs.get, inputs or {}
+        columns = [[c, kind, int(found.get(f"n{i}") or 0)] for i, (c, kind) in enumerate(df.dtypes)]
+        state = state or (state_of(inputs) if inputs else self.run_id)
+        table = StoredTable(paths, int(found.get("rows") or 0), columns, inputs, state, folders, str(found.get("digest") or ""))
+        self.written[f"{layer}.{name}"] = table
+        return table
+
+    def update(
+        self, layer: str, name: str, df: DataFrame, touched: list[int] | None, folder: Column | None, inputs: dict[str, str], state: str | None = None
+    ) -> StoredTable:
+        """Replace the ``touched`` folders of a table (all rows, when it has none) by the rows of ``df``.
+
+        The run then only commits while the table is still the one it has read.
+        """
+        key = f"{layer}.{name}"
+        old = self.before[key]
+        self.updated.add(key)
+        new = self.write(layer, name, df, inputs, state, folder, old.folders)
+        if folder is None:
+            return new
+        gone = {n: p for n, p in old.paths.items() if int(n) in touched}
+        kept = {n: p for n, p in old.paths.items() if n not in gone}
+        left = self._counts(gone, old)
+        columns = [[c, kind, nulls + before - less] for (c, kind, nulls), (*_, before), less in zip(new.columns, old.columns, left[1:])]
+        table = StoredTable(kept | new.paths, new.rows + old.rows - left[0], columns, inputs, new.state, old.folders)
+        self.written[key] = table
+        return table
+
+    def _counts(self, paths: dict[str, str], table: StoredTable) -> list[int]:
+        """Rows, and NULLs of each column, in some folders of ``table``."""
+        if not paths:
+            return [0] * (len(table.columns) + 1)
+        nulls = [F.count_if(F.col(f"`{c}`").isNull()) for c, *_ in table.columns]
+        return list(self.spark.read.parquet(*paths.values()).agg(F.count(F.lit(1)), *nulls).first())
+
+    def overtaken(self, now: dict[str, StoredTable]) -> bool:
+        return any(now.get(key) != self.before.get(key) for key in self.updated)
 
     def commit(self) -> None:
-        """Make the run visible to readers: write the marker naming its tables and their folders."""
-        marker = self.spark.createDataFrame([(self.run_id, self.note, self.tables)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{MARKER}")
-        self.store.committed(self.layer, self.tables, self.note)
+        """Make what the run wrote visible, and record its loads."""
+        self._log(True)
+
+    def fail(self) -> None:
+        """Record the loads of a run that is given up; the stored tables stay as they are."""
+        self._log(False)
+
+    def _log(self, succeeded: bool) -> None:
+        while True:
+            version, tables = self.store.newest()
+            if succeeded and self.overtaken(tables):
+                raise Overtaken(f"replaced by another run: {', '.join(sorted(self.updated))}")
+            record = {
+                "version": version + 1, "run_id": self.run_id, "job": self.job, "succeeded": succeeded,
+                "started_at": self.started_at.astimezone().isoformat(), "finished_at": _dt.datetime.now().astimezone().isoformat(),
+                "loads": [_plain(r) for r in self.loads],
+                "tables": {key: asdict(t) for key, t in (tables | self.written if succeeded else tables).items()},
+            }
+            if create_text(self.spark, self.store.log_file(version + 1), json.dumps(record)):
+                return
 
 
-# A committed run: what it was built from, and the folder of each of its tables.
-MARKER_SCHEMA = "run_id string, note string, tables map<string, string>"
+def _plain(record: LoadRecord) -> dict:
+    return {k: v.astimezone().isoformat() if isinstance(v, _dt.datetime) else v for k, v in asdict(record).items()}
 
 
 class LayerStore:
@@ -103,62 +235,57 @@ class LayerStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._known: dict[str, tuple[dict[str, str], str | None]] = {}
 
-    def begin(self, layer: str, note: str | None = None) -> LayerRun:
-        return LayerRun(self, layer, new_run_id(), note)
+    @property
+    def log(self) -> str:
+        return f"{self.root}/log"
 
-    def committed(self, layer: str, tables: dict[str, str], note: str | None = None) -> None:
-        """Record a run this store has just committed as the layer's current contents."""
-        self._known[layer] = (dict(tables), note)
+    def log_file(self, version: int) -> str:
+        return f"{self.log}/{version:012d}.json"
 
-    def _current(self, layer: str) -> tuple[dict[str, str], str | None]:
-        if layer not in self._known:
-            try:
-                markers = self.spark.read.schema(MARKER_SCHEMA).json(f"{self.root}/{layer}/run=*/{MARKER}")
-                newest = markers.agg(F.max_by(F.struct("tables", "note"), "run_id")).first()[0]
-            except AnalysisException:
-                newest = None
-            self._known[layer] = (newest["tables"] or {}, newest["note"]) if newest else ({}, None)
-        return self._known[layer]
+    def newest(self) -> tuple[int, dict[str, StoredTable]]:
+        """Number of the newest log file, and the current tables."""
+        newest = count_entries(self.spark, self.log)
+        tables = json.loads(read_text(self.spark, self.log_file(newest)))["tables"] if newest else {}
+        return newest, {key: StoredTable(**t) for key, t in tables.items()}
 
-    def table_paths(self, layer: str) -> dict[str, str]:
-        """Table name to folder of the newest committed run of ``layer`` (empty when there is none)."""
-        return dict(self._current(layer)[0])
+    def tables(self) -> dict[str, StoredTable]:
+        """Current tables by ``<layer>.<name>``."""
+        return self.newest()[1]
 
-    def note(self, layer: str) -> str | None:
-        """What the newest committed run of ``layer`` was built from, as its writer noted it."""
-        return self._current(layer)[1]
+    def table(self, layer: str, name: str) -> StoredTable:
+        found = self.tables().get(f"{layer}.{name}")
+        if found is None:
+            raise FileNotFoundError(f"no committed table {layer}.{name} under {self.root}")
+        return found
 
     def table_names(self, layer: str) -> list[str]:
-        return sorted(self.table_paths(layer))
+        return sorted(key.partition(".")[2] for key in self.tables() if key.startswith(f"{layer}."))
 
-    def path(self, layer: str, name: str) -> str:
-        paths = self.table_paths(layer)
-        if name not in paths:
-            raise FileNotFoundError(f"no committed table {layer}.{name} under {self.root}")
-        return paths[name]
+    def read_table(self, table: StoredTable, folders: list[int] | None = None) -> DataFrame:
+        """Rows of ``table``, or of some of its folders only."""
+        paths = [p for n, p in table.paths.items() if folders is None or int(n) in folders]
+        schema = ", ".join(f"`{c}` {kind}" for c, kind, _ in table.columns)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.read_table(self.table(layer, name))
 
-    def replace(self, layer: str, name: str, df: DataFrame, note: str | None = None) -> int:
-        """Replace one table of ``layer``, keeping its other tables; atomic like a whole-layer run.
+    def begin(self, job: str = "write") -> Run:
+        return Run(self, job)
 
-        ``note`` becomes the note of the new run; pass :meth:`note` to keep the current one.
-        """
-        run = self.begin(layer, note)
-        count = run.write(name, df)
-        run.carry_over()
+    def replace(self, layer: str, name: str, df: DataFrame, inputs: dict[str, str] | None = None) -> StoredTable:
+        """Replace one table; all others stay, those that other writers commit meanwhile included."""
+        run = self.begin()
+        table = run.write(layer, name, df, inputs)
         run.commit()
-        return count
+        return table
 
     def register_views(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> list[str]:
         """Expose every committed table as a temporary view ``<layer>_<table>`` for ad-hoc SQL."""
         names = []
-        for layer in layers:
-            for name, path in self.table_paths(layer).items():
-                view = f"{layer}_{name}"
-                self.spark.read.parquet(path).createOrReplaceTempView(view)
-                names.append(view)
+        for key, table in self.tables().items():
+            if key.partition(".")[0] in layers:
+                names.append(key.replace(".", "_"))
+                self.read_table(table).createOrReplaceTempView(names[-1])
         return names

@@ -6,6 +6,10 @@ or batch boundaries cannot change a row. Progress is kept in the stream's
 checkpoint folder and the Parquet file sink commits each batch atomically
 in its own log, so stopping and restarting from the same checkpoint neither
 loses nor repeats lines.
+
+A stream only ever adds. When a file it has read is replaced or removed, what
+it wrote is no longer the extract's contents, so :func:`cleanse_extract` notes
+the files read and begins a new table with new progress then.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from goldmart.plans.silver import crm_sales_details
 from goldmart.sources.extracts import SOURCE_SCHEMAS
+from goldmart.sources.storage import LayerStore, new_run_id
 
 
 def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,3 +68,25 @@ def clean_sales_schema(spark: SparkSession):
     """Schema of the clean sales table, derived from the cleansing rule itself."""
     empty = spark.createDataFrame([], SOURCE_SCHEMAS["crm_sales_details"])
     return crm_sales_details(empty).schema
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, time of change and length of every file at ``path``; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", "length")
+
+
+def cleanse_extract(spark: SparkSession, path: str, store: LayerStore) -> DataFrame:
+    """Clean sales table of the extract at ``path``, continued as a stream while files are only added to it."""
+    layer, name = "stream", "crm_sales_details"
+    now, seen = _files(spark, path), store.tables().get(f"{layer}.{name}")
+    begun = seen.inputs.get("begun") if seen else None
+    noted = store.read_table(seen) if seen else now.limit(0)
+    if begun is None or not noted.join(now, now.columns, "left_anti").isEmpty():
+        begun, noted = new_run_id(), now.limit(0)
+        store.replace(layer, name, now, {"begun": begun})  # a run stopped midway goes on from here
+    sink = f"{store.root}/{layer}/{name}/{begun}"
+    clean = cleanse_available_lines(spark, path, f"{sink}/lines", f"{sink}/progress")
+    # Files added while the stream ran may have been read as well.
+    store.replace(layer, name, noted.union(now).union(_files(spark, path)).distinct(), {"begun": begun})
+    return clean

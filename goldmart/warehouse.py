@@ -1,12 +1,9 @@
-"""One warehouse over one source folder: raw, clean and gold tables as the extracts stand now.
-
-The raw and clean layers are cheap row-for-row transforms (plus two small
-shuffles) and are recomputed lazily in every plan that needs them, so Spark
-prunes columns and pushes filters all the way to the source scan. The gold
-layer has surrogate keys that need a range shuffle, so it is stored. Each
-stored layer notes the reporting date and the state of the source files that
-it was built from; when a file changes, the next query over the star schema
-builds the whole gold layer anew.
+"""One warehouse: raw, clean and gold tables that follow the extracts they come from.
+
+A warehouse over a folder of Parquet extracts notices when a file changes. One
+without a folder takes its own raw layer as the source, for example after a
+load from text files. Either way a query over a stored table first brings that
+table up to date: only what depends on a changed input is written anew.
 """
 
 from __future__ import annotations
@@ -17,9 +14,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldmart.operators.layout import spread
-from goldmart.plans import refresh, silver
-from goldmart.sources.extracts import SOURCE_TABLES, read_source, source_state
+from goldmart.plans import refresh
+from goldmart.plans.refresh import BRONZE, GOLD, GOLD_TABLES, REPORT_TABLES, SILVER, Loader, Update
+from goldmart.sources.extracts import SOURCE_TABLES, read_source, source_states
 from goldmart.sources.storage import LayerStore, checkpoint_root
 
 
@@ -35,86 +32,90 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 
 class Warehouse:
-    """Layers derived from the six source extracts in ``source_dir``.
+    """The layers under ``root`` (by default the one that belongs to ``source_dir``).
 
-    ``as_of`` is the reporting date. Without one, today counts where a date is
-    needed, and stored tables of any date will do.
+    ``as_of`` is the reporting date. Without one, stored tables of any date
+    will do, and today counts where there are none.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.date | None = None):
-        self.spark, self.source_dir = spark, source_dir.rstrip("/")
-        self.as_of, self.any_date = as_of or _dt.date.today(), as_of is None
-        self.store = LayerStore(spark, warehouse_root(spark, source_dir))
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, as_of: _dt.date | None = None, root: str | None = None):
+        if not (source_dir or root):
+            raise ValueError("a warehouse needs a folder of extracts, a root, or both")
+        self.spark, self.source_dir, self.date = spark, source_dir and source_dir.rstrip("/"), as_of
+        self.store = LayerStore(spark, root or warehouse_root(spark, source_dir))
+
+    def dated(self, as_of: _dt.date | None) -> "Warehouse":
+        """This warehouse for a reporting date, today by default."""
+        return Warehouse(self.spark, self.source_dir, as_of or self.date or _dt.date.today(), self.store.root)
 
     @cached_property
-    def note(self) -> str:
-        """What a layer built now is built from."""
-        return f"as_of={self.as_of.isoformat()} source={source_state(self.spark, self.source_dir)}"
+    def as_of(self) -> _dt.date:
+        stored = self.store.tables().get(f"{SILVER}.erp_cust_az12")
+        known = stored and stored.inputs.get("as_of")
+        return self.date or (_dt.date.fromisoformat(known) if known else _dt.date.today())
 
-    def is_current(self, layer: str) -> bool:
-        """Was the stored ``layer`` built from the extracts as they are, and for this reporting date?"""
-        stored, now = self.store.note(layer), self.note
-        return stored is not None and (stored.split()[1:] == now.split()[1:] if self.any_date else stored == now)
+    @cached_property
+    def source_states(self) -> dict[str, str]:
+        return source_states(self.spark, self.source_dir)
 
     def raw(self, name: str) -> DataFrame:
-        """Raw-layer table: the source extract in its declared schema."""
-        return read_source(self.spark, self.source_dir, name)
+        """One source table in its declared schema."""
+        return read_source(self.spark, self.source_dir, name) if self.source_dir else self.store.read(BRONZE, name)
 
     def raw_all(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in SOURCE_TABLES}
 
-    def clean(self, name: str, spread_rows: bool = False) -> DataFrame:
-        """Clean-layer table computed from the raw one by its own rule.
+    def table(self, layer: str, name: str) -> DataFrame:
+        """A stored clean or gold table, brought up to date."""
+        return Update(self, "build").bring(layer, [name]).commit().run.read(layer, name)
 
-        With ``spread_rows`` the raw rows are first dealt out over the
-        cluster when the extract arrives in fewer splits than there are cores.
-        """
-        raw = spread(self.raw(name)) if spread_rows else self.raw(name)
-        if name == "erp_cust_az12":
-            return silver.erp_cust_az12(raw, self.as_of)
-        return getattr(silver, name)(raw)
+    def clean(self, name: str) -> DataFrame:
+        return self.table(SILVER, name)
 
     def clean_all(self) -> dict[str, DataFrame]:
-        return {name: self.clean(name, spread_rows=name == "crm_sales_details") for name in SOURCE_TABLES}
-
-    def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as table ``layer.name`` beside the layer's other tables, and return the stored rows."""
-        note = self.store.note(layer) if self.is_current(layer) else None
-        self.store.replace(layer, name, df, note)
-        return self.store.read(layer, name)
+        update = Update(self, "build").bring(SILVER, SOURCE_TABLES).commit()
+        return {name: update.run.read(SILVER, name) for name in SOURCE_TABLES}
 
     def gold(self, name: str) -> DataFrame:
-        """Table ``name`` of a gold layer that is current; all of its tables come from one build."""
-        if not self.is_current(refresh.GOLD):
-            refresh.build_gold(self.spark, self.store, self.clean_all(), self.as_of, self.note)
-        return self.store.read(refresh.GOLD, name)
-
-    def dim_customers(self) -> DataFrame:
-        return self.gold("dim_customers")
+        return self.table(GOLD, name)
 
-    def dim_product(self) -> DataFrame:
-        return self.gold("dim_product")
+    def star(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Sales fact, product and customer dimension of one state of the warehouse."""
+        run = Update(self, "build").bring(GOLD, GOLD_TABLES).commit().run
+        return run.read(GOLD, "fact_sales"), run.read(GOLD, "dim_product"), run.read(GOLD, "dim_customers")
 
-    def fact_sales(self) -> DataFrame:
-        return self.gold("fact_sales")
+    def correct(self, name: str, df: DataFrame) -> None:
+        """Store ``df`` as clean table ``name`` in place of what its rule gives; later layers follow it.
 
-    def load_bronze(self) -> list[refresh.LoadRecord]:
-        """Replace the raw layer with the extracts."""
-        sources = refresh.read_source_files(self.spark, self.source_dir)
-        return refresh.raise_on_error(refresh.load_bronze(self.spark, sources, self.store, self.note))
-
-    def refresh(self) -> list[tuple[str, str, int]]:
-        """Replace all three layers; (layer, table, rows) per object."""
-        return refresh.load_later_layers(self.spark, self.store, self.load_bronze(), self.as_of, self.note)
+        It stays until the extract changes or the clean layer is refreshed.
+        """
+        update = Update(self, "correction")
+        folders = self.spark.sparkContext.defaultParallelism if name == refresh.SALES else 0
+        folder = refresh.order_folder("sls_ord_num", folders) if folders else None
+        run = update.run
+        run.write(SILVER, name, df, update.inputs(SILVER, name), run.run_id, folder, folders)
+        run.commit()
+
+    def loading(self, job: str, layers: tuple[str, ...], load: Loader | None = None, at_once: int = 6) -> Update:
+        """A run that writes all tables of ``layers`` anew, the raw ones by ``load`` (by default from the extracts)."""
+        return Update(self, job, layers, load or refresh.load_extract(self.source_dir, self.source_states), at_once)
+
+    def refresh(self, load: Loader | None = None) -> Update:
+        """Replace all three layers, both reports included."""
+        update = self.loading("refresh", (BRONZE, SILVER, GOLD), load)
+        return update.bring(BRONZE, SOURCE_TABLES).bring(SILVER, SOURCE_TABLES).bring(GOLD, GOLD_TABLES + REPORT_TABLES).commit()
 
     def refreshed(self) -> LayerStore:
-        """The stored layers, after a refresh if one of them is not current."""
-        if not all(self.is_current(layer) for layer in (refresh.BRONZE, refresh.SILVER, refresh.GOLD)):
-            self.refresh()
+        """The stored layers, raw tables included, each brought up to date."""
+        update = Update(self, "build", load=refresh.load_extract(self.source_dir, self.source_states) if self.source_dir else None)
+        if self.source_dir:
+            update.bring(BRONZE, SOURCE_TABLES)
+        update.bring(SILVER, SOURCE_TABLES).bring(GOLD, GOLD_TABLES + REPORT_TABLES).commit()
         return self.store
 
     def register_views(self) -> list[str]:
-        """Temporary views ``gold_dim_customers``, ``gold_dim_product`` and ``gold_fact_sales`` of the star schema."""
-        for name in refresh.GOLD_TABLES:
-            self.gold(name).createOrReplaceTempView(f"gold_{name}")
-        return [f"gold_{name}" for name in refresh.GOLD_TABLES]
+        """Temporary views ``gold_fact_sales``, ``gold_dim_product`` and ``gold_dim_customers`` of the star schema."""
+        names = ["gold_fact_sales", "gold_dim_product", "gold_dim_customers"]
+        for name, df in zip(names, self.star()):
+            df.createOrReplaceTempView(name)
+        return names
