@@ -1,6 +1,8 @@
 """Chat formatting, source mixing and sharding: round trips, targets and balance."""
 
 import hashlib
+import re
+import zlib
 from collections import Counter, defaultdict
 from statistics import median
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from goldmart.llm.chat import BEGIN, END, escape, fold, format_conversations, read_back, render, unescape
 from goldmart.llm.mixing import mix_sources, water_fill
 from goldmart.llm.queries import balanced_document_shards, formatted_conversations, source_mix
-from goldmart.llm.shards import balanced_shards, plan_groups
+from goldmart.llm.shards import admitted_shares, balanced_shards, plan_groups, propagate
 
 # Made-up chat texts, built from pieces that look like a template's marks.
 TEXTS = st.lists(st.sampled_from(["<", "[", "\\", "/", "s>", "INST]", "SYS>", "</s>", "<s>", "\n", "a", "é"])).map("".join)
@@ -99,6 +101,14 @@ def test_mix_meets_every_target(spark, small_dir, odd_dir):
             sizes[docs[r["doc_id"]]].append(r["size"])
             assert r["taken"] <= 3 * r["size"]
         assert all(abs(taken[s] - t) <= allowed(sizes[s], t) for s, t in target.items())
+        words = {r["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        whole = Counter()
+        for i, n in words.items():
+            whole[docs[i]] += n
+        names = sorted(whole, key=lambda s: (s is None, s or ""))
+        expected = water_fill(dict(whole), {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)})
+        assert all((r["size"], r["source_size"]) == (words[r["doc_id"]], whole[docs[r["doc_id"]]]) for r in rows)
+        assert target == pytest.approx(expected)
         assert sorted(rows, key=str) == sorted(source_mix(spark, folder).collect(), key=str)
 
 
@@ -154,9 +164,39 @@ def test_no_pair_is_cut_when_every_text_has_a_copy(spark):
     assert sum(len(s) > 1 for s in shards.values()) == 0
 
 
-@given(st.dictionaries(st.integers(2, 30), st.integers(1, 50)), st.lists(st.integers(0, 200), min_size=1, max_size=8))
-def test_groups_are_left_out_only_where_no_shard_has_room(sizes, room):
-    for members, taken in plan_groups(sizes, room).items():
-        assert sum(taken) <= sizes[members] and min(taken) >= 0
-        room = [r - n * members for r, n in zip(room, taken)]
-        assert min(room) >= 0 and (sum(taken) == sizes[members] or max(room) < members)
+@given(st.data(), st.lists(st.integers(0, 200), min_size=1, max_size=8))
+def test_groups_are_left_out_only_where_no_shard_has_room(data, room):
+    homes = st.lists(st.integers(0, 9), min_size=len(room) + 1, max_size=len(room) + 1)
+    sizes = data.draw(st.dictionaries(st.integers(2, 30), homes))
+    for members, (stay, taken) in plan_groups(sizes, room).items():
+        placed = sum(stay) + sum(taken)
+        assert placed <= sum(sizes[members]) and min(stay + taken) >= 0
+        assert all(kept == min(n, r // members) for kept, n, r in zip(stay, sizes[members], room))
+        room = [r - (a + b) * members for r, a, b in zip(room, stay, taken)]
+        assert min(room) >= 0 and (placed == sum(sizes[members]) or max(room) < members)
+
+
+def test_full_shards_exchange_documents():
+    assert admitted_shares({(0, 1): 10, (1, 0): 10}, [0, 0]) == [1, 1]
+    assert admitted_shares({(0, 1): 10, (1, 0): 5}, [0, 0]) == pytest.approx([1, 0.5])
+    assert admitted_shares({(0, 1): 10}, [0, 4]) == pytest.approx([1, 0.4])
+    assert admitted_shares({}, [3]) == [1]
+
+
+def test_propagation_gathers_groups(spark, small_dir):
+    folder = small_dir.replace("sf0.001", "sf0.01")
+    texts = spark.read.parquet(f"{folder}/documents.parquet").groupBy("text").agg(F.collect_list("doc_id").alias("ids"), F.count(F.lit(1)).alias("members"))
+    linked = texts.where("members > 1").select(F.explode("ids").alias("row"), F.xxhash64("text").alias("group"), "members")
+    drawn = linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(16)).cast("int"))
+
+    def cut(df):
+        return df.groupBy("group").agg(F.countDistinct("shard").alias("n")).where("n > 1").count()
+
+    assert cut(drawn) > 10 and cut(propagate(drawn, [63] * 16)) == 0
+
+
+def test_sizes_and_checksums_of_texts(spark, odd_dir):
+    texts = dict(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect())
+    for r in balanced_document_shards(spark, odd_dir).collect():
+        data = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"], r["law"]) == (len(data) + 1, zlib.crc32(data), "rows")
