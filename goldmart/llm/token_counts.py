@@ -15,12 +15,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern's matcher overflows on about a million successive blanks; runs of this length are encoded without it.
+LONG_RUN = 100_000
+_LONG_RUNS = regex.compile(rf"\p{{White_Space}}{{{LONG_RUN},}}")
 #: Who gets a token that crosses a border: the part with its first byte, with its last byte, or each by its bytes.
 RULES = ("first", "last", "share")
 
@@ -32,12 +36,28 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 @lru_cache(1)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding and each token's length in bytes."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding, the same for a text that is one piece of the pattern, and each token's length in bytes."""
     pairs = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(pairs.values()) + 1, np.int64)
     sizes[list(pairs.values())] = [len(token) for token in pairs]
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), sizes
+    encoding, piece = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=pairs, special_tokens={}) for p in (PATTERN, "(?s).+"))
+    return encoding, piece, sizes
+
+
+def encode(text: str, ranks: bytes) -> list[int]:
+    """Tokens of ``text``.
+
+    White space is a piece of its own up to its last character, which belongs
+    to what follows, so the text can be cut there.
+    """
+    encoding, piece, _ = _encoding(ranks)
+    tokens, done = [], 0
+    for run in _LONG_RUNS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[done : run.start()]) + piece.encode_ordinary(text[run.start() : end])
+        done = end
+    return tokens + encoding.encode_ordinary(text[done:])
 
 
 def tokens_before(at: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:
@@ -61,8 +81,8 @@ def count_tokens(docs: DataFrame, ranks: bytes, fields: tuple[str, ...] = ("text
         raise ValueError(f"rule must be one of {RULES}")
 
     def sections(row: tuple[str, ...]) -> tuple[list[np.ndarray], int]:
-        encoding, sizes = _encoding(ranks)
-        ends = np.cumsum(sizes[np.array(encoding.encode_ordinary("\n".join(row)), np.int64)])
+        sizes = _encoding(ranks)[-1]
+        ends = np.cumsum(sizes[np.array(encode("\n".join(row), ranks), np.int64)])
         lines = [[len(line) + 1 for line in text.encode().split(b"\n")] for text in row]
         bounds = np.cumsum([0, *(n for field in lines for n in field)])
         bounds[-1] -= 1
