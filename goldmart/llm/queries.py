@@ -22,7 +22,7 @@ from goldmart.llm.simhash import near_duplicates
 from goldmart.llm.tables import stored
 from goldmart.llm.token_counts import count_tokens, read_ranks
 from goldmart.llm.vectors import near_vectors
-from goldmart.llm.winnowing import fingerprint_edits
+from goldmart.llm.winnowing import fingerprint_edits, mark_positions
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -83,6 +83,8 @@ def winnowed_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("edited_marks").cast("string").alias("edited_fingerprint"),
         "near_edited",
         "near_next",
+        # Marks carry their positions: a mark at the same place in both texts says how far they are the same.
+        F.array_max(mark_positions(F.array_intersect("marks", "edited_marks"))).alias("same_until_word"),
     )
 
 

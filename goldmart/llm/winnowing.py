@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing.
 
 Every run of ``words`` successive words is hashed, and of every ``window``
-successive hashes the smallest is kept, the rightmost of equal ones. Two texts
-that share a passage of ``words + window - 1`` words therefore share at least
+successive hashes the smallest is kept, the rightmost of equal ones. A character
+of a script without blanks counts as a word. Two texts that share a passage of ``words + window - 1`` words therefore share at least
 one kept hash, and its position says where. All steps are SQL expressions over
 arrays: hashes of longer runs and minima of longer windows are made from those
 of half the length, so a step's cost grows with the logarithm of the length.
@@ -32,15 +32,21 @@ def _over_runs(df: DataFrame, col: str, length: int, join: Callable[[Column, Col
     return df.withColumn(col, F.slice(col, 1, F.greatest(F.size(col) - (length - 1), F.lit(1))))
 
 
-def winnow(df: DataFrame, text_col: str, out_col: str, words: int = 5, window: int = 8) -> DataFrame:
+#: Scripts that are written without blanks between words: Thai to Tibetan, Myanmar, Khmer, Chinese and Japanese.
+UNSPACED = r"\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF"
+#: Where words end: at ASCII white space, after each unspaced character, and after the digits in encoded data.
+WORD_END = rf"[\x20\x09-\x0D]+|(?<=[{UNSPACED}0-9])(?=[^\x20\x09-\x0D0-9])"
+
+
+def winnow(df: DataFrame, text_col: str, out_col: str, words: int = 3, window: int = 4) -> DataFrame:
     """``df`` with ``out_col``, the marks of ``text_col``: array of longs in text order.
 
-    Words are separated by ASCII white space. A null text counts as empty; a
-    text of fewer than ``words`` words has one mark. Positions repeat after
-    134 million words.
+    Words end at white space, and where :data:`WORD_END` says so in texts
+    without any. A null text counts as empty; a text of fewer than ``words``
+    words has one mark. Positions repeat after 134 million words.
     """
     blanks = F.lit(" \t\n\x0b\x0c\r")
-    tokens = F.split(F.btrim(F.coalesce(text_col, F.lit("")), blanks), r"[\x20\x09-\x0D]+")
+    tokens = F.split(F.btrim(F.coalesce(text_col, F.lit("")), blanks), WORD_END)
     df = df.withColumn(out_col, F.transform(tokens, lambda w: F.xxhash64(w)))
     df = _over_runs(df, out_col, words, lambda a, b: F.xxhash64(a, b))
 

@@ -3,19 +3,22 @@
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from goldmart.llm import token_counts
 from goldmart.llm.lines import drop_common_lines, keep_bitmaps
 from goldmart.llm.pieces import default_model, encode_pieces, read_model
 from goldmart.llm.quality import fit_quality, quality_score, train
 from goldmart.llm.queries import common_line_removal, piece_encoding, quality_scores, winnowed_fingerprints
 from goldmart.llm.token_counts import PATTERN, count_tokens, read_ranks, tokens_before
-from goldmart.llm.winnowing import LAST, POSITION_BITS, winnow
+from goldmart.llm.winnowing import LAST, POSITION_BITS, fingerprint_edits, winnow
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -44,7 +47,7 @@ def test_shared_lines_that_cross_ranges(spark, parts):
     docs = [(i, "\n".join([f"own line number {i}, long enough to be compared", f" {shared[0].upper()}\t", shared[1], shared[0], "short"])) for i in range(60)]
     docs += [(100 + i, f"{shared[2]}\n{shared[2]}") for i in range(5)] + [(200 + i, "a line that only four documents hold, so it stays") for i in range(4)]
     docs += [(300, None), (301, ""), (302, "\n"), (None, shared[0]), (None, "x"), (5, docs[5][1]), (5, shared[0])]
-    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("keep", F.lit(1))
+    df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("keep", F.lit(1)).withColumn("_id", F.lit(2)).withColumn("id", F.lit(3))
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
@@ -90,9 +93,22 @@ def test_marks_are_the_rightmost_minima_of_every_window(spark):
         assert {(m >> POSITION_BITS, LAST - (m & LAST)) for m in row["marks"]} == chosen
 
 
-def test_next_document_of_odd_rows(spark):
-    from goldmart.llm.winnowing import fingerprint_edits
+def test_likeness_of_every_edited_text(spark, odd_dir):
+    for r in winnowed_fingerprints(spark, odd_dir).collect():
+        own, edited = ({m >> POSITION_BITS for m in map(int, r[c].strip("[]").split(","))} for c in ("fingerprint", "edited_fingerprint"))
+        assert r["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
+
+
+def test_short_and_unspaced_texts_are_recognised(spark):
+    # Made-up texts: Chinese characters drawn at random, encoded data, and nine or ten words.
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 300))) for _ in range(2)]
+    texts += [rng.bytes(200).hex(), rng.bytes(200).hex(), "one two three four five six seven eight nine", "ten eleven twelve more words are here and now again"]
+    found = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r["near_edited"] > 0.1 and r["near_next"] < 0.1 for r in found)
+
 
+def test_next_document_of_odd_rows(spark):
     rows = [(4, None), (2, "abcdefgh"), (2, "abcdefgh"), (None, "xy"), (9, "12345678")]
     found = fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string").withColumn("marks", F.lit("other"))).collect()
     assert sorted((r["doc_id"] or 0, r["edited"]) for r in found) == [(0, "xy"), (2, "abcdef"), (2, "abcdefab"), (4, ""), (9, "123456xy")]
@@ -141,6 +157,30 @@ def test_section_tokens_add_up_to_the_document(spark, rule):
     assert count_tokens(df.limit(0), read_ranks()).count() == 0
 
 
+def test_long_runs_of_blanks_are_encoded(spark, monkeypatch):
+    ranks, runs = read_ranks(), ["\n", " ", " \n", "\u3000"]
+    texts = [f"{a}{run * n}{b}" for run in runs for n in (9, 10, 11, 40) for a in ("", "word", "!") for b in ("", "next", "7", "?", "\x1c")]
+    expected = [token_counts.encode(text, ranks) for text in texts]
+    monkeypatch.setattr(token_counts, "_LONG_RUNS", regex.compile(r"\p{White_Space}{10,}"))
+    assert [token_counts.encode(text, ranks) for text in texts] == expected
+    long = spark.createDataFrame([(1, "a" + "\n" * 1_100_000 + "b"), (2, " " * 1_100_000)], "doc_id long, text string")
+    tokens = {r["doc_id"]: r["t"] for r in count_tokens(long, ranks).groupBy("doc_id").agg(F.sum("tokens").alias("t")).collect()}
+    assert tokens[1] > 500_000 and tokens[2] > 1000
+
+
+def test_tokens_of_every_line(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id < 40")
+    rows = {(r["doc_id"], r["section"]): r["tokens"] for r in count_tokens(docs, read_ranks()).collect()}
+    encoding, *_ = token_counts._encoding(read_ranks())
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        counts, line = Counter(), 0
+        for token in encoding.encode_ordinary(text):
+            counts[doc_id, line] += 1  # a token belongs to the line of its first byte
+            line += encoding.decode_single_token_bytes(token).count(b"\n")
+        found = {key: n for key, n in rows.items() if key[0] == doc_id and n}
+        assert found == dict(counts)
+
+
 def test_who_gets_a_token_that_crosses_a_border():
     ends, at = np.array([2, 6, 7]), np.array([0, 4, 7])
     assert np.diff(tokens_before(at, ends, "first")).tolist() == [2, 1]
