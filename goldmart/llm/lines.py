@@ -159,11 +159,15 @@ def _kept(text: pd.Series, keep: pd.Series) -> pd.Series:
 
 
 def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the kept text of every row (null becomes empty), and ``_dropped_lines``, how many lines it lost."""
-    maps = keep_bitmaps(docs, id_col, text_col, **options).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("n_dropped").alias("_n"), F.col("keep").alias("_keep")
-    )
-    same: Column = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
-    joined = docs.join(maps, same, "left").withColumn("_dropped_lines", F.coalesce("_n", F.lit(0)).cast("long"))
-    text = _kept(F.coalesce(text_col, F.lit("")), F.col("_keep"))
-    return joined.withColumn(text_col, text).select(*docs.columns, "_dropped_lines")
+    """``docs`` with the kept text of every row (null becomes empty), and ``_dropped_lines``, how many lines it lost.
+
+    A column of ``docs`` with that name is replaced.
+    """
+    kept = [c for c in docs.columns if c != "_dropped_lines"]
+    # Rows are packed, so their other columns can have any name.
+    rows = docs.select(F.struct(*kept).alias("doc"), F.col(id_col).cast("long").alias("doc_key"), F.xxhash64(text_col).alias("doc_text_key"))
+    same: Column = F.col("doc_key").eqNullSafe(F.col("id")) & (F.col("doc_text_key") == F.col("text_key"))
+    joined = rows.join(keep_bitmaps(docs, id_col, text_col, **options), same, "left")
+    text = _kept(F.coalesce(F.col("doc")[text_col], F.lit("")), F.col("keep")).alias(text_col)
+    columns = [text if c == text_col else F.col("doc")[c].alias(c) for c in kept]
+    return joined.select(*columns, F.coalesce("n_dropped", F.lit(0)).cast("long").alias("_dropped_lines"))

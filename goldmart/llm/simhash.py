@@ -4,10 +4,12 @@ Fingerprints that differ in few bits are found through a lower bound of their
 distance: counting the set bits of every 2-bit segment maps a fingerprint to a
 point on a small grid, and two fingerprints are at least as many bits apart as
 their points are in Manhattan distance. The grid's 32 coordinates are dealt
-into parts so that two fingerprints within the limit lie at most one step apart
-in one part at least. Joining each cell of a part with itself and its
-neighbours one step below therefore finds every pair, and an exact bit count
-confirms it.
+into parts so that two fingerprints within the limit differ in one bit at most
+in one part at least. There they lie on the same point with equal bits, or one
+step apart along one segment with equal bits in all others. Those equal bits
+belong to the cell, so cells stay small however many fingerprints there are.
+Joining each cell with the one a step below finds every pair, and an exact bit
+count confirms it.
 """
 
 from __future__ import annotations
@@ -54,39 +56,35 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     return fingerprints(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _cells(fingerprint: Column, parts: int) -> list[tuple[Column, list[Column]]]:
-    """For each part of the grid: the fingerprint's own cell, and the cells one step below it (null where there is none)."""
+def _cells(fingerprint: Column, parts: int) -> tuple[Column, Column]:
+    """The cells that a fingerprint lies in, and for each the one a step below it (null where there is none).
+
+    Each part gives a cell of all its bits, which counts as its own neighbour,
+    and for each of its segments a cell of that segment's count and the bits of
+    the others.
+    """
     bounds = [32 * i // parts for i in range(parts + 1)]
-    found = []
+    own, below = [], []
     for part, (first, last) in enumerate(zip(bounds, bounds[1:])):
-        segments = last - first
-        bits = F.shiftrightunsigned(fingerprint, 2 * first).bitwiseAND(F.lit((1 << 2 * segments) - 1))
-        odd = F.lit(int("01" * segments, 2))
-        counts = bits.bitwiseAND(odd) + F.shiftrightunsigned(bits, 1).bitwiseAND(odd)
-        own = counts + F.lit(part << 32)
-        below = [F.when(counts.bitwiseAND(F.lit(3 << 2 * i)) > 0, own - F.lit(1 << 2 * i)) for i in range(segments)]
-        found.append((own, below))
-    return found
+        bits = F.shiftrightunsigned(fingerprint, 2 * first).bitwiseAND(F.lit((1 << 2 * (last - first)) - 1))
+        whole = F.struct(F.lit(part << 8 | 255).alias("segment"), F.lit(0).cast("long").alias("count"), bits.alias("others"))
+        own.append(whole)
+        below.append(whole)
+        for i in range(last - first):
+            count = F.bit_count(bits.bitwiseAND(F.lit(3 << 2 * i))).cast("long")
+            segment, others = F.lit(part << 8 | i).alias("segment"), bits.bitwiseAND(F.lit(~(3 << 2 * i))).alias("others")
+            own.append(F.struct(segment, count.alias("count"), others))
+            below.append(F.when(count > 0, F.struct(segment, (count - 1).alias("count"), others)))
+    return F.array(*own), F.array_compact(F.array(*below))
 
 
 def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Every pair ``(a, b)`` of the distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits, once."""
-    parts = max(2, max_bits // 2 + 1)
-    cells = _cells(F.col("fingerprint"), parts)
-    own = F.array(*(cell for cell, _ in cells))
-    below = F.array_compact(F.array(*(cell for _, lower in cells for cell in lower)))
-    points = fingerprints.select("fingerprint")
-    at = points.select(F.col("fingerprint").alias("b"), F.explode(own).alias("cell"))
-    level = points.select(F.col("fingerprint").alias("a"), F.lit(False).alias("lower"), F.explode(own).alias("cell"))
-    lower = points.select(F.col("fingerprint").alias("a"), F.lit(True).alias("lower"), F.explode(below).alias("cell"))
+    own, below = _cells(F.col("fingerprint"), max(2, max_bits // 2 + 1))
+    low = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(own).alias("cell")).select("b", F.xxhash64("cell.*").alias("cell"))
+    high = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(below).alias("cell")).select("a", F.xxhash64("cell.*").alias("cell"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (
-        level.union(lower)
-        .join(at, "cell")
-        .where(near & (F.col("lower") | (F.col("a") < F.col("b"))))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    return high.join(low, "cell").where(near & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
@@ -120,7 +118,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) ->
     """
     groups = _grouped(docs, "doc_id", "text", shingle_words, max_bits)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
-    chosen = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    kept = hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    chosen = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
+    # Rows are packed, so their other columns can have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("doc_key"), F.xxhash64("text").alias("doc_hash"))
+    kept = rows.join(chosen, F.col("doc_key").eqNullSafe(F.col("id")) & (F.col("doc_hash") == F.col("hash")), "left_semi")
+    return kept.dropDuplicates(["doc_key", "doc_hash"]).select(*(F.col("doc")[c].alias(c) for c in docs.columns))
