@@ -46,12 +46,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     keys = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), count_words(F.col("text")).alias("size"))
     mixed = mix_sources(stored(keys, "mixing"), source_weights(docs)).where("repeats > 0")
     # Equal rows, if any are left, share the highest of their counts.
-    taken = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_key").alias("_text_key")).agg(
-        F.max("repeats").cast("int").alias("_repeats")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_text_key"))
-    repeated = docs.join(taken, same).withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_repeats")))
-    return repeated.select(docs.columns)
+    taken = mixed.groupBy("doc_id", "source", "text_key").agg(F.max("repeats").cast("int").alias("repeats"))
+    # Rows are packed, so their other columns can have any name.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & F.col("doc.source").eqNullSafe(F.col("source"))
+    repeated = rows.join(taken, same & (F.xxhash64("doc.text") == F.col("text_key"))).select("doc", F.explode(F.sequence(F.lit(1), "repeats")))
+    return repeated.select(*(F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
