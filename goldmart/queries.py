@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldmart.plans import analytics, delivery, eda, inventory, quality, refresh, reports, repurchase, silver, trade
+from goldmart.plans import analytics, delivery, eda, forecast, inventory, quality, recommend, refresh, reports, repurchase, silver, trade
 from goldmart.plans.refresh import BRONZE, GOLD, SILVER, Update
 from goldmart.sources.extracts import SOURCE_TABLES, source_path
 from goldmart.sources.storage import LayerStore
@@ -478,6 +478,19 @@ def customer_repurchase_scores(spark: SparkSession, source: Source, cutoff: _dt.
     return repurchase.repurchase_scores(w.clean("crm_sales_details"), w.clean("crm_cust_info"), cutoff or _dt.date.today())
 
 
+def demand_forecast(spark: SparkSession, source: Source, cutoff: _dt.date | None = None) -> DataFrame:
+    """Expected units per product and month for the half-year from ``cutoff`` (this month by default), and the units sold then."""
+    w = _wh(spark, source)
+    return forecast.demand_forecast(w.clean("crm_sales_details"), w.clean("crm_prd_info"), (cutoff or _dt.date.today()).replace(day=1))
+
+
+def product_recommendations(spark: SparkSession, source: Source, cutoff: _dt.date | None = None) -> DataFrame:
+    """Five products for each customer that they have not bought before ``cutoff`` (today by default), and whether they did later."""
+    w = _wh(spark, source)
+    clean = w.clean("crm_sales_details"), w.clean("crm_cust_info"), w.clean("crm_prd_info")
+    return recommend.recommend_products(*clean, cutoff or _dt.date.today())
+
+
 def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines and revenue per year from the raw extract to the sales fact."""
     w = _wh(spark, source)
