@@ -84,7 +84,8 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     low = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(own).alias("cell")).select("b", F.xxhash64("cell.*").alias("cell"))
     high = fingerprints.select(F.col("fingerprint").alias("a"), F.explode(below).alias("cell")).select("a", F.xxhash64("cell.*").alias("cell"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return high.join(low, "cell").where(near & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Spark judges a side's size by the table it comes from; its cells are many times that, too many to broadcast.
+    return high.join(low.hint("merge"), "cell").where(near & (F.col("a") != F.col("b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
