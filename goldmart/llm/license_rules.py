@@ -197,7 +197,7 @@ RULES = {
         zlib text the origin of this software must not be misrepresented you must not claim that you wrote the original software
         openssl text this product includes software developed by the openssl project
         ijg text this software is based in part on the work of the independent jpeg group
-        jpl text json the software shall be used for good not evil
+        json text the software shall be used for good not evil
     """,
 }
 
