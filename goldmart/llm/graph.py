@@ -39,31 +39,43 @@ class Graph(NamedTuple):
 def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` nearest rows found for each query and their cosines, best first; ``len(links)`` where there are fewer."""
     none, every = len(links), np.arange(len(queries))
-    ids = np.full((len(queries), width), none)
+    ids = np.full((len(queries), width), none, np.int32)
     near = np.full(ids.shape, -np.inf, "f4")
     ids[:, 0], near[:, 0] = start, np.einsum("qd,qd->q", queries, vectors[start])
-    waiting = ids < none
+    ahead = near.copy()  # the cosines of rows that are still to be expanded
     seen = np.zeros((len(queries), none + 1), bool)
     seen[every, start] = seen[:, none] = True
+    neighbours = np.vstack([links, np.full_like(links[:1], none)])
     going = every
     while len(going):
-        ahead = np.where(waiting[going], near[going], -np.inf)
-        best = np.argpartition(-ahead, min(EXPAND, width) - 1, axis=1)[:, :EXPAND]
-        nodes = np.where(np.take_along_axis(ahead, best, 1) > -np.inf, np.take_along_axis(ids[going], best, 1), none)
+        best = np.argpartition(-ahead[going], min(EXPAND, width) - 1, axis=1)[:, :EXPAND]
+        at = going[:, None], best
+        nodes = np.where(ahead[at] > -np.inf, ids[at], none)
+        ahead[at] = -np.inf
         alive = (nodes < none).any(1)
-        going, best, nodes = going[alive], best[alive], nodes[alive]
-        waiting[going[:, None], best] = False
-        around = np.where(nodes[:, :, None] < none, links[np.minimum(nodes, none - 1)], none).reshape(len(going), links.shape[1] * nodes.shape[1])
+        going, nodes = going[alive], nodes[alive]
+        around = neighbours[nodes].reshape(len(going), nodes.shape[1] * links.shape[1])
         around.sort(1)
         around[:, 1:][around[:, 1:] == around[:, :-1]] = none
-        new = ~seen[going[:, None], around]
-        seen[going[:, None], around] = True
-        cosines = np.einsum("qd,qkd->qk", queries[going], vectors[np.minimum(around, none - 1)])
-        all_near = np.hstack([near[going], np.where(new, cosines, -np.inf)])
+        query, place = np.nonzero(~seen[going[:, None], around])
+        rows, query_row = around[query, place], going[query]
+        seen[query_row, rows] = True
+        cosines = np.einsum("nd,nd->n", queries[query_row], vectors[rows])
+        # Only rows nearer than the last one of a full beam can enter it.
+        enters = cosines > near[going].min(1)[query]
+        query, rows, cosines = query[enters], rows[enters], cosines[enters]
+        counts = np.bincount(query, minlength=len(going))
+        place = np.arange(len(query)) - np.repeat(counts.cumsum() - counts, counts)
+        more = np.full((len(going), counts.max(initial=0)), none, np.int32)
+        more_near = np.full(more.shape, -np.inf, "f4")
+        more[query, place], more_near[query, place] = rows, cosines
+        changed = counts > 0
+        grown, more, more_near = going[changed], more[changed], more_near[changed]
+        all_near = np.hstack([near[grown], more_near])
         top = np.argpartition(-all_near, width - 1, axis=1)[:, :width]
-        ids[going] = np.take_along_axis(np.hstack([ids[going], around]), top, 1)
-        near[going] = np.take_along_axis(all_near, top, 1)
-        waiting[going] = np.take_along_axis(np.hstack([waiting[going], new]), top, 1)
+        near[grown] = np.take_along_axis(all_near, top, 1)
+        ids[grown] = np.take_along_axis(np.hstack([ids[grown], more]), top, 1)
+        ahead[grown] = np.take_along_axis(np.hstack([ahead[grown], more_near]), top, 1)
     ids[near == -np.inf] = none
     order = np.argsort(-near, axis=1)
     return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
@@ -98,7 +110,7 @@ def build(vectors: np.ndarray) -> Graph:
         sizes.append(sizes[-1] // LINKS)
     layers: list[np.ndarray] = []
     for size in reversed(sizes):
-        links = np.full((size, 2 * LINKS), size)
+        links = np.full((size, 2 * LINKS), size, np.int32)
         done = 1
         while done < size:
             # Rows that are added together are compared with each other directly.
