@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldmart.plans import analytics, delivery, eda, forecast, inventory, quality, recommend, refresh, reports, repurchase, silver, trade
+from goldmart.plans import analytics, delivery, eda, erasure, forecast, inventory, quality, recommend, refresh, reports, repurchase, silver, trade
 from goldmart.plans.refresh import BRONZE, GOLD, SILVER, Update
 from goldmart.sources.extracts import SOURCE_TABLES, source_path
 from goldmart.sources.storage import LayerStore
@@ -447,6 +447,11 @@ def star_incremental_load(spark: SparkSession, source: Source, lines: DataFrame,
     return delivery.apply_delivery_to_star(_dated(spark, source, as_of), lines)
 
 
+def customer_erasure(spark: SparkSession, source: Warehouse, requests: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
+    """Erase the customers with the ``cst_id`` of ``requests`` from all layers; rows before and after per stored object."""
+    return erasure.erase_customers(_dated(spark, source, as_of), requests)
+
+
 def sales_stream_cleanse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines cleansed as a stream into the append-only clean sales table of the warehouse."""
     return cleanse_extract(spark, source_path(source_dir, "crm_sales_details"), LayerStore(spark, warehouse_root(spark, source_dir)))

@@ -130,6 +130,7 @@ class Run:
         self.before = store.tables()
         self.written: dict[str, StoredTable] = {}
         self.updated: set[str] = set()
+        self.forgotten: set[str] = set()  # tables that the warehouse no longer has after this run
         self.loads: list[LoadRecord] = []
         self.started_at = _dt.datetime.now()
 
@@ -211,6 +212,9 @@ class Run:
         """Record the loads of a run that is given up; the stored tables stay as they are."""
         self._log(False)
 
+    def _after(self, tables: dict[str, StoredTable]) -> dict[str, StoredTable]:
+        return {key: t for key, t in tables.items() if key not in self.forgotten} | self.written
+
     def _log(self, succeeded: bool) -> None:
         while True:
             version, tables = self.store.newest()
@@ -220,7 +224,7 @@ class Run:
                 "version": version + 1, "run_id": self.run_id, "job": self.job, "succeeded": succeeded,
                 "started_at": self.started_at.astimezone().isoformat(), "finished_at": _dt.datetime.now().astimezone().isoformat(),
                 "loads": [_plain(r) for r in self.loads],
-                "tables": {key: asdict(t) for key, t in (tables | self.written if succeeded else tables).items()},
+                "tables": {key: asdict(t) for key, t in (self._after(tables) if succeeded else tables).items()},
             }
             if create_text(self.spark, self.store.log_file(version + 1), json.dumps(record)):
                 return
@@ -271,6 +275,12 @@ class LayerStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.read_table(self.table(layer, name))
 
+    def superseded(self) -> list[str]:
+        """Folders of runs older than those of all current tables, which nobody needs any more."""
+        current = [path.partition("/run=")[2].partition("/")[0] for t in self.tables().values() for path in t.paths.values()]
+        folders = [f"{self.root}/{layer}/{run}" for layer in entries(self.spark, self.root) for run in entries(self.spark, f"{self.root}/{layer}")]
+        return sorted(f for f in folders if "/run=" in f and f.partition("/run=")[2] < min(current))
+
     def begin(self, job: str = "write") -> Run:
         return Run(self, job)
 
