@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldmart.plans.silver import crm_sales_details
+from goldmart.sources.storage import checkpoint_root
 
 
 def _number(col: str) -> Column:
@@ -66,18 +67,24 @@ def product_margin(clean_sales: DataFrame, clean_prd: DataFrame) -> DataFrame:
     return yearly.select("*", margin.alias("margin"), percent.alias("margin_pct"))
 
 
-def product_pairs(raw_sales: DataFrame, clean_prd: DataFrame) -> DataFrame:
+def product_pairs(raw_sales: DataFrame, clean_prd: DataFrame, slice_products: int = 1000) -> DataFrame:
     """Each pair of known products that share an order, with counts of orders, confidence both ways, and lift.
 
-    An order holds a product once. Pairs are formed within one order, which
-    has few products.
+    An order holds a product once. The pairs of an order with more than
+    ``slice_products`` products are formed in several tasks: each slice of its
+    products meets all of them.
     """
     lines = raw_sales.select(_number("sls_ord_num").alias("order_number"), _number("sls_prd_key").alias("product")).distinct()
     baskets = lines.join(clean_prd.select(_number("prd_key").alias("product")), "product", "left_semi")
+    checkpoint_root(raw_sales.sparkSession)
+    baskets = baskets.checkpoint()  # read by every step below
     orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    a = baskets.select("order_number", F.col("product").alias("product_a"))
-    b = baskets.select("order_number", F.col("product").alias("product_b"))
-    both = a.join(b, "order_number").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    sizes = baskets.groupBy("order_number").agg(F.ceil(F.count(F.lit(1)) / slice_products).cast("int").alias("slices"))
+    sliced = baskets.join(sizes.where("slices > 1"), "order_number", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+    a = sliced.select("order_number", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"), F.col("product").alias("product_a"))
+    b = sliced.select("order_number", (F.pmod(F.xxhash64("product"), "slices") + 1).cast("int").alias("slice"), F.col("product").alias("product_b"))
+    shared = a.join(b, ["order_number", "slice"]).where("product_a < product_b")
+    both = shared.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
     counted = both.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
     all_orders = baskets.agg(F.count_distinct("order_number")).scalar()
     return counted.select(
