@@ -7,8 +7,9 @@ best vectors seen so far in a beam and expands them until none is left to
 expand. All queries of a batch take their steps together.
 
 A lone vector beside dense groups can lie where a narrow beam never arrives.
-Each graph is therefore searched once for its own rows, with queries made for
-them, and its beam is as wide as that takes.
+Each row can therefore be reached from the first one, and each graph is searched
+for a quarter of its own rows, with queries made for them; its beam is as wide
+as that takes.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ BUILD_BEAM = 48
 BATCH = 512
 #: Beam entries that a step expands for each query.
 EXPAND = 4
+#: Width of the beam that every search begins with, unless a graph's audit asks for more.
+BEAM = 64
 
 
 class Graph(NamedTuple):
@@ -33,7 +36,7 @@ class Graph(NamedTuple):
 
     vectors: np.ndarray
     layers: list[np.ndarray]
-    width: int = 64
+    width: int = BEAM
 
 
 def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +129,7 @@ def build(vectors: np.ndarray) -> Graph:
             links[rows] = np.pad(_spread(vectors, ids, near, LINKS, size), ((0, 0), (0, LINKS)), constant_values=size)
             _link_back(vectors, links, rows)
             done = rows[-1] + 1
-        layers.insert(0, links)
+        layers.insert(0, _reachable(vectors, links))
     return Graph(vectors, layers)
 
 
@@ -152,6 +155,30 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, rows: np.ndarray) -> None
         links[own] = _spread(vectors, ids, np.where(ids < none, cosines, -np.inf), links.shape[1], none)
 
 
+def _reachable(vectors: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """``links`` with one more place for each row, used so that a path leads from the first row to every other.
+
+    Rows choose neighbours that are spread out and may all drop the same lone
+    vector, which no beam would find then. It is linked from the nearest row that
+    has its place free.
+    """
+    none = len(links)
+    links = np.pad(links, ((0, 0), (0, 1)), constant_values=none)
+    reached, ahead = np.zeros(none + 1, bool), np.array([0])
+    reached[none] = True
+    while not reached.all():
+        while len(ahead):
+            reached[ahead] = True
+            ahead = np.unique(links[ahead])
+            ahead = ahead[~reached[ahead]]
+        lost = np.flatnonzero(~reached)[:1]
+        if len(lost):
+            free = np.flatnonzero(reached[:none] & (links[:, -1] == none))
+            links[free[np.argmax(vectors[free] @ vectors[lost[0]])], -1] = lost[0]
+            ahead = lost
+    return links
+
+
 def _exact(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(queries @ graph.vectors.T >= least)
 
@@ -159,23 +186,25 @@ def _exact(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray,
 def widened(graph: Graph, least: float, recall: float = 0.98) -> Graph:
     """``graph`` with a beam that finds ``recall`` of its rows, and of those that have no other row near.
 
-    Every row is looked for with a query whose cosine with it is ``least``, in a
-    random direction, so each search has an answer that is known.
+    Every fourth row is looked for with a query whose cosine with it is
+    ``least``, in a random direction, so each search has an answer that is known.
     """
     vectors, width = graph.vectors, graph.width
     aside = np.random.default_rng(0).normal(size=vectors.shape).astype("f4")
     aside -= np.einsum("nd,nd->n", aside, vectors)[:, None] * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
     queries = least * vectors + (1 - least**2) ** 0.5 * aside
-    rows = np.arange(len(vectors))
-    while 2 * LINKS * width < len(vectors):
-        found, others = np.zeros((2, len(rows)), bool)
+    rows = np.arange(0, len(vectors), 4)
+    found, others = np.zeros((2, len(vectors)), bool)
+    audited = rows
+    while width == BEAM or 2 * LINKS * width < len(vectors):
         for q, r in close_pairs(graph._replace(width=width), queries[rows], least - 1e-5, recall=0):
-            found[q[r == rows[q]]] = True
-            others[q[r != rows[q]]] = True
-        if found.sum() >= recall * len(rows) and found[~others].sum() >= recall * (~others).sum():
+            found[rows[q[r == rows[q]]]] = True
+            others[rows[q[r != rows[q]]]] = True
+        lone = audited[~others[audited]]
+        if found[audited].mean() >= recall and found[lone].sum() >= recall * len(lone):
             break
-        rows, width = rows[~(found & others)], 2 * width
+        rows, width = audited[~(found & others)[audited]], 2 * width
     return graph._replace(width=width)
 
 
@@ -184,8 +213,9 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, recall: float =
 
     The beam is doubled for queries that fill it with matches, and for a whole
     batch whose audit fails: every 16th query is also compared with all rows,
-    and ``recall`` of its matches must have been found. Once a search would look
-    at as many rows as there are, comparing with all of them costs less and is exact.
+    and ``recall`` of its matches must have been found. A beam of the first width
+    is always tried; once a wider one would look at as many rows as there are,
+    comparing with all of them costs less and is exact.
     """
     for part in range(0, len(queries), BATCH // 2):
         batch = queries[part : part + BATCH // 2]
@@ -194,7 +224,7 @@ def close_pairs(graph: Graph, queries: np.ndarray, least: float, recall: float =
         truth = np.bincount(audited, minlength=len(batch[::16]))
         start = _entry(graph.vectors, graph.layers[1:], batch)
         while len(left):
-            if 2 * LINKS * beam >= len(graph.vectors):
+            if beam > BEAM and 2 * LINKS * beam >= len(graph.vectors):
                 q, r = _exact(graph, batch[left], least)
                 yield part + left[q], r
                 break

@@ -116,6 +116,31 @@ def test_graph_finds_links_in_groups_of_any_density(spread):
     assert (found & truth).sum() >= 0.97 * truth.sum()
 
 
+def test_every_vector_can_be_reached():
+    rng = np.random.default_rng(6)
+    dense = np.repeat(rng.normal(size=(3, 16)), 300, axis=0) + rng.normal(size=(900, 16)) * 0.01
+    vectors = rng.permutation(np.vstack([dense, rng.normal(size=(100, 16))])).astype("f4")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for links in build(vectors).layers:
+        reached, ahead = {len(links)}, {0}
+        while ahead:
+            reached |= ahead
+            ahead = set(links[list(ahead)].ravel().tolist()) - reached
+        assert reached == set(range(len(links) + 1))
+
+
+def test_vectors_in_shards_that_are_searched_through_their_graphs(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(6000, 24))
+    vectors[rng.permutation(6000)[:900]] = np.repeat(rng.normal(size=(300, 24)), 3, axis=0) + rng.normal(size=(900, 24)) * 0.1
+    vectors = vectors.astype("f4")
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    unit = vectors.astype("f8") / np.linalg.norm(vectors.astype("f8"), axis=1, keepdims=True)
+    truth = (unit @ unit.T >= 0.93).sum(1) - 1
+    found = np.array([r[1] for r in near_vectors(df, shard_rows=2500).orderBy("vec_id").collect()])
+    assert (found <= truth).all() and found.sum() >= 0.99 * truth.sum() > 1000
+
+
 def test_rare_links_between_large_shards_are_found_beside_dense_groups():
     rng = np.random.default_rng(1)
 
