@@ -26,3 +26,9 @@ def test_stages_filter_and_keep_the_columns(spark, small_dir, odd_dir):
 
 def test_run_gives_encoded_texts(spark, small_dir):
     assert all(r["ids"][-1] == 2 for r in run(spark, small_dir).collect())
+
+
+def test_run_over_an_empty_table(spark, small_dir, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert run(spark, str(tmp_path)).count() == 0

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from goldmart.llm import token_counts
 from goldmart.llm.lines import drop_common_lines, keep_bitmaps
 from goldmart.llm.pieces import default_model, encode_pieces, read_model
-from goldmart.llm.quality import fit_quality, quality_score, train
+from goldmart.llm.quality import AGAIN, END, fit_quality, quality_score, train, word_features
 from goldmart.llm.queries import common_line_removal, piece_encoding, quality_scores, winnowed_fingerprints
 from goldmart.llm.token_counts import PATTERN, count_tokens, read_ranks, tokens_before
 from goldmart.llm.winnowing import LAST, POSITION_BITS, fingerprint_edits, winnow
@@ -198,6 +198,18 @@ def test_quality_on_held_out_documents(spark, small_dir):
         assert len(of_label) > 50 and np.mean(of_label) > 0.95
 
 
+def test_scores_are_the_softmax_of_a_text_s_average_vector(spark):
+    model = train(["good words here", "a calm day"] * 5, [1, 0] * 5, buckets=1000)
+    texts = ["", "good good words", "a day of good words here", "日本語 unseen", "calm " * 1000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for text, score in df.select("text", quality_score(F.col("text"), model)).collect():
+        words = text.split()
+        words += [AGAIN for a, b in zip(words, words[1:]) if a == b] + [END]
+        average = np.mean([model.vectors[f] for w in words for f in word_features(w, 1000)], axis=0)
+        odds = np.exp(average @ model.output)
+        assert score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
+
+
 def test_quality_of_odd_texts_and_without_labels(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "text string")
     model = train(["good words here"] * 5 + ["BAD BAD BAD"] * 5, [1] * 5 + [0] * 5)
