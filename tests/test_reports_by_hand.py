@@ -86,3 +86,10 @@ def test_periods_from_monthly_bitmaps(spark, star):
     rows = [(k, dt.date(2020 + k % 2, 1 + (k + i) % 12, 3), 1, 1) for k in (1, 2, 32_768, 32_769, 32_770, 100_000) for i in range(5)]
     fact = spark.createDataFrame(rows, "customer_key long, order_date date, sales_amount long, quantity long")
     assert [tuple(r) for r in analytics.sales_by_year(analytics.sales_months(fact)).collect()] == [(2020, 20, 4, 20), (2021, 10, 2, 10)]
+
+
+def test_reports_do_not_repeat_lines_to_count(star, capsys):
+    fact, customers, products = star
+    for report in (reports.customer_report(fact, customers, AS_OF), reports.product_report(fact, products, AS_OF)):
+        report.explain()
+        assert "Expand" not in capsys.readouterr().out
