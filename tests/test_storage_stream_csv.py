@@ -158,3 +158,14 @@ def test_stream_follows_a_replaced_extract(spark, parts):
     assert len(cleansed()) == 13
     write(_sales_rows(50, 6), "overwrite")
     assert cleansed() == cleansed() == [f"SO{i}" for i in range(50, 56)]
+
+
+def test_rows_reach_their_folders_without_a_shuffle(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    store, before = LayerStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")), spark.conf.get(setting, None)
+    table = store.begin().write("silver", "t", spark.range(0, 60, 1, 3), folder=F.col("id") % 4, folders=4)
+    for number, path in table.paths.items():
+        stored = spark.read.parquet(path)
+        assert {r.id for r in stored.collect()} == set(range(int(number), 60, 4))
+        assert len(stored.inputFiles()) == 3  # one of each task
+    assert spark.conf.get(setting, None) == before
