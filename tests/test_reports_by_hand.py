@@ -1,10 +1,11 @@
 """Both KPI reports and the trend analyses over a few made-up order lines, with results worked out by hand."""
 
 import datetime as dt
+import time
 
 import pytest
 
-from goldmart.plans import analytics, reports
+from goldmart.plans import analytics, gold, reports
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -93,3 +94,19 @@ def test_reports_do_not_repeat_lines_to_count(star, capsys):
     for report in (reports.customer_report(fact, customers, AS_OF), reports.product_report(fact, products, AS_OF)):
         report.explain()
         assert "Expand" not in capsys.readouterr().out
+
+
+def test_cube_of_a_customer_with_very_many_cells(spark):
+    # Made-up orders: each of 200 months has one with a line in each of 20 categories.
+    month = "add_months(date'1990-01-01', cast(id div 20 as int)) order_date"
+    fact = spark.range(4000).selectExpr(
+        "cast(id div 20 as string) order_number", "id % 20 product_key", "1L customer_key", month, "2L sales_amount", "1L quantity"
+    )
+    products = spark.range(20).selectExpr("id product_key", "concat('c', id) category")
+    began = time.monotonic()
+    rows = gold.sales_cube(fact, products, spark.createDataFrame([(1, "X")], "customer_key long, country string")).collect()
+    assert time.monotonic() - began < 15
+    assert len(rows) == 2 * (1 + 17 + 200) * (1 + 20)
+    assert {r.total_customers for r in rows} == {1}
+    assert {r.total_orders for r in rows if r.period == "all"} == {200}
+    assert {r.total_orders for r in rows if r.period == "month"} == {1}
