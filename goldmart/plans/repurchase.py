@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Customers are alike when they ordered on as many days, up to this number, and have been away for as many periods.
@@ -27,13 +27,18 @@ def repurchase_scores(
     order_days = lines.select(F.col("sls_cust_id").cast("bigint").alias("customer_id"), F.col("sls_order_dt").alias("day")).distinct()
     known = order_days.join(clean_cust, F.col("customer_id") == F.col("cst_id"), "left_semi")
 
-    starts = F.array(*(F.lit(cutoff - _dt.timedelta(days * k)) for k in range(periods + 1)))
-    before = F.col("day") < F.col("start")
-    history = known.withColumn("start", F.explode(starts)).groupBy("customer_id", "start").agg(
-        F.count_if(before).alias("order_days"),
-        F.max(F.when(before, F.col("day"))).alias("last_order_date"),
-        F.bool_or(~before & (F.col("day") < F.date_add("start", days))).alias("ordered_again"),
-    )
+    def period(start: _dt.date) -> Column:
+        before = F.col("day") < F.lit(start)
+        return F.struct(
+            F.lit(start).alias("start"),
+            F.count_if(before).alias("order_days"),
+            F.max(F.when(before, F.col("day"))).alias("last_order_date"),
+            F.bool_or(~before & (F.col("day") < F.lit(start + _dt.timedelta(days)))).alias("ordered_again"),
+        )
+
+    # All periods of a customer are added up in one row, so no order day is repeated for each of them.
+    per_customer = known.groupBy("customer_id").agg(F.array(*(period(cutoff - _dt.timedelta(days * k)) for k in range(periods + 1))).alias("history"))
+    history = per_customer.select("customer_id", F.inline("history"))
     absences = F.floor(F.date_diff("start", "last_order_date") / days)
     history = history.where("order_days > 0").withColumns(
         {"frequency": F.least("order_days", F.lit(MOST_ORDER_DAYS)), "absence": F.least(absences, F.lit(MOST_ABSENCES))}

@@ -97,3 +97,11 @@ def test_scores_beat_the_average(spark):
     share = sum(outcome) / len(outcome)
     error = sum((r["score"] - o) ** 2 for r, o in zip(rows, outcome))
     assert error < 0.8 * sum((share - o) ** 2 for o in outcome)
+
+
+def test_scores_do_not_repeat_order_days_for_each_period(spark, capsys):
+    lines = spark.createDataFrame([(1, dt.date(2024, 1, 5)), (1, dt.date(2024, 3, 5))], "sls_cust_id long, sls_order_dt date")
+    scores = repurchase_scores(lines, spark.createDataFrame([(1,)], "cst_id long"), dt.date(2024, 2, 1))
+    assert [tuple(r)[::3] for r in scores.collect()] == [(1, True)]
+    scores.explain()
+    assert "explode(" not in capsys.readouterr().out
