@@ -12,7 +12,7 @@ from goldmart.plans.silver import crm_sales_details
 from goldmart.sources.delimited import read_delimited
 from goldmart.sources.extracts import SOURCE_SCHEMAS
 from goldmart.sources.files import create_text, read_text
-from goldmart.sources.storage import LayerStore, Overtaken
+from goldmart.sources.storage import SMALL_TASKS, UNSORTED_JOINS, LayerStore, Overtaken, settings
 from goldmart.streaming.sales import cleanse_available_lines, cleanse_extract
 
 
@@ -169,3 +169,31 @@ def test_rows_reach_their_folders_without_a_shuffle(spark):
         assert {r.id for r in stored.collect()} == set(range(int(number), 60, 4))
         assert len(stored.inputFiles()) == 3  # one of each task
     assert spark.conf.get(setting, None) == before
+
+
+def test_large_tables_are_joined_without_sorting_them(spark):
+    broadcasts = "spark.sql.autoBroadcastJoinThreshold"
+    own = {name: spark.conf.get(name) for name in (broadcasts, *UNSORTED_JOINS)}
+    spark.conf.set(broadcasts, "-1")
+    try:
+        lines = spark.range(1000, 0, -1, 1)
+        store = LayerStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        table = store.begin().write("gold", "t", lines.join(spark.range(500).withColumn("known", F.lit(True)), "id", "left"))
+        stored = [r.id for r in spark.read.parquet(*table.paths.values()).collect()]
+        assert sorted(stored) == list(range(1, 1001))
+        assert stored != sorted(stored)  # a sort would have put them in order
+        assert all(spark.conf.get(name) == own[name] for name in UNSORTED_JOINS)
+    finally:
+        spark.conf.set(broadcasts, own[broadcasts])
+
+
+def test_groupings_of_large_tables_read_them_in_small_tasks(spark):
+    store, seen = LayerStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")), []
+    own = {name: spark.conf.get(name, None) for name in SMALL_TASKS}
+    with settings(spark, SMALL_TASKS):
+        with settings(spark, SMALL_TASKS):
+            pass
+        seen.append({name: spark.conf.get(name) for name in SMALL_TASKS})  # a second job has ended, this one goes on
+    assert seen == [SMALL_TASKS]
+    assert store.begin().write("gold", "t", spark.range(9).groupBy("id").count(), grouped=True).rows == 9
+    assert {name: spark.conf.get(name, None) for name in SMALL_TASKS} == own
