@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from goldmart import queries as q
 from goldmart.plans.delivery import apply_delivery_to_star
+from goldmart.sources import storage
 from goldmart.sources.extracts import SOURCE_SCHEMAS, SOURCE_TABLES, read_source
 from goldmart.warehouse import Warehouse
 
@@ -134,3 +135,23 @@ def test_history_tells_of_failed_loads(spark, source):
     assert [raw[n].rows_stored for n in (1, 2, 3)] == [len(products), len(products), 3]
     assert "prd_cost" in raw[2].error and sum(r.error is not None for r in history) == 1
     assert raw[1].started_at < raw[1].finished_at <= raw[2].started_at < raw[2].finished_at <= raw[3].started_at
+
+
+@pytest.fixture
+def partitions(monkeypatch):
+    """Into how many partitions the shuffles of each grouped table start, when a task may get 100 rows."""
+    found, settings, name = [], storage.settings, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+    def noted(spark, values):
+        found.extend(int(values[n]) for n in values if n == name)
+        return settings(spark, values)
+
+    monkeypatch.setattr(storage, "GROUPED_ROWS", 100)
+    monkeypatch.setattr(storage, "settings", noted)
+    return found
+
+
+def test_reports_over_more_lines_start_with_more_partitions(spark, source, partitions):
+    warehouse = Warehouse(spark, source, AS_OF)
+    warehouse.gold("product_report")
+    assert partitions == [-(-warehouse.store.table("gold", "fact_sales").rows // 100)]
