@@ -155,3 +155,11 @@ def test_reports_over_more_lines_start_with_more_partitions(spark, source, parti
     warehouse = Warehouse(spark, source, AS_OF)
     warehouse.gold("product_report")
     assert partitions == [-(-warehouse.store.table("gold", "fact_sales").rows // 100)]
+
+
+def test_reports_after_a_delivery_start_with_as_many_partitions(spark, source, partitions):
+    warehouse = Warehouse(spark, source, AS_OF)
+    delivery = warehouse.raw("crm_sales_details").where("sls_ord_num like '%7'")
+    apply_delivery_to_star(warehouse, delivery)
+    # Both reports are stored once before the delivery and once after it.
+    assert partitions == [-(-warehouse.store.table("gold", "fact_sales").rows // 100)] * 4
