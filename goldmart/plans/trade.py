@@ -70,23 +70,32 @@ def product_margin(clean_sales: DataFrame, clean_prd: DataFrame) -> DataFrame:
 def product_pairs(raw_sales: DataFrame, clean_prd: DataFrame, slice_products: int = 1000) -> DataFrame:
     """Each pair of known products that share an order, with counts of orders, confidence both ways, and lift.
 
-    An order holds a product once. The pairs of an order with more than
+    An order holds a product once. Its products are listed in one row, which
+    gives its pairs without a join. The pairs of an order with more than
     ``slice_products`` products are formed in several tasks: each slice of its
-    products meets all of them.
+    products meets all that follow.
     """
-    lines = raw_sales.select(_number("sls_ord_num").alias("order_number"), _number("sls_prd_key").alias("product")).distinct()
-    baskets = lines.join(clean_prd.select(_number("prd_key").alias("product")), "product", "left_semi")
-    checkpoint_root(raw_sales.sparkSession)
-    baskets = baskets.checkpoint()  # read by every step below
-    orders = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
-    sizes = baskets.groupBy("order_number").agg(F.ceil(F.count(F.lit(1)) / slice_products).cast("int").alias("slices"))
-    sliced = baskets.join(sizes.where("slices > 1"), "order_number", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
-    a = sliced.select("order_number", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"), F.col("product").alias("product_a"))
-    b = sliced.select("order_number", (F.pmod(F.xxhash64("product"), "slices") + 1).cast("int").alias("slice"), F.col("product").alias("product_b"))
-    shared = a.join(b, ["order_number", "slice"]).where("product_a < product_b")
+    spark = raw_sales.sparkSession
+    lines = raw_sales.select(_number("sls_ord_num").alias("order_number"), _number("sls_prd_key").alias("product"))
+    lines = lines.join(clean_prd.select(_number("prd_key").alias("product")), "product", "left_semi")
+    checkpoint_root(spark)
+    baskets = lines.groupBy("order_number").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    baskets = baskets.withColumn("size", F.size("products")).checkpoint()  # read by every step below
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    several = baskets.where("order_number is not null and size > 1")
+    large = several.where(F.col("size") > slice_products)
+    large = large.withColumn("first", F.explode(F.sequence(F.lit(1), "size", F.lit(slice_products))))
+    # Spark leaves a given number of partitions as it is; it would merge those of a few long rows into one task.
+    large = large.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "order_number", "first")
+    slices = several.where(F.col("size") <= slice_products).withColumn("first", F.lit(1)).unionByName(large)
+    last = F.least(F.col("first") + (slice_products - 1), "size")
+    places = slices.select("products", "size", F.explode(F.sequence("first", last)).alias("place"))
+    shared = places.select(
+        F.get("products", F.col("place") - 1).alias("product_a"), F.explode(F.slice("products", F.col("place") + 1, F.col("size"))).alias("product_b")
+    )
     both = shared.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
     counted = both.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
-    all_orders = baskets.agg(F.count_distinct("order_number")).scalar()
+    all_orders = baskets.agg(F.count("order_number")).scalar()
     return counted.select(
         "product_a", "product_b", "orders_both", "orders_a", "orders_b",
         (F.col("orders_both") / F.col("orders_a")).alias("confidence_a_to_b"),

@@ -19,3 +19,13 @@ def test_pairs_of_a_large_order_are_complete(spark):
         assert {pair: r.orders_both for pair, r in found.items()} == both
         assert all((r.orders_a, r.orders_b) == (orders[a], orders[b]) for (a, b), r in found.items())
         assert abs(found["P01", "P03"].lift - 3 * 4 / (4 * 3)) < 1e-12
+
+
+def test_orders_are_not_joined_with_themselves(spark, capsys):
+    # Made-up orders: all lines of an order meet in one row, so only the pairs are joined, with the orders of each product.
+    lines = spark.createDataFrame([("SO1", "A"), ("SO1", "B"), ("so1 ", "b"), ("SO2", "B")], "sls_ord_num string, sls_prd_key string")
+    pairs = product_pairs(lines, spark.createDataFrame([("A",), ("B",)], "prd_key string"))
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("order_number" in line for line in joins)
+    assert [tuple(r)[:5] for r in pairs.collect()] == [("A", "B", 1, 1, 2)]
