@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from goldmart.functions.tsql import fold
-from goldmart.operators.keys import dense_key
+from goldmart.operators.keys import dense_key, key_blocks, with_keys
 from goldmart.operators.windows import lead_by_key
+from goldmart.plans import gold
 
 
 def test_dense_key_equals_global_row_number(spark):
@@ -29,6 +30,33 @@ def test_dense_key_on_empty_input(spark):
     assert dense_key(df, ["x"], "k").count() == 0
 
 
+def test_keys_from_blocks_equal_a_join(spark):
+    rng = random.Random(3)
+    ids = [None, None, -(2**63), 2**63 - 1, -65, -64, -1, 0, 63, 63, 63, 64, 127, *(rng.randint(-300, 300) for _ in range(300))]
+    keyed = dense_key(spark.createDataFrame([(i,) for i in ids], "id bigint"), ["id"], "k")
+    lines = spark.createDataFrame([(i,) for i in [*range(-400, 400), None, -(2**63), 2**63 - 1, 5, 5]], "i bigint")
+    got = with_keys(lines, "i", key_blocks(keyed, "id", "k"), "k").select("i", "k")
+    expected = lines.join(keyed, lines.i == keyed.id, "left").select("i", "k")
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_order_lines_are_not_shuffled_to_find_their_customers(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    own = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the customers were too many to be broadcast
+    try:
+        customers = spark.range(1, 1001).select((F.col("id") * 3).alias("customer_id"), F.col("id").alias("customer_key"))
+        products = spark.createDataFrame([("A", 1)], "product_number string, product_key bigint")
+        kinds = {"sls_ord_num": "string", "sls_prd_key": "string", "sls_order_dt": "date", "sls_ship_dt": "date", "sls_due_dt": "date"}
+        numbers = ("sls_sales", "sls_quantity", "sls_price")
+        sales = spark.range(3000).select(F.col("id").alias("sls_cust_id"), *(F.lit(None).cast(k).alias(c) for c, k in kinds.items()), *(F.lit(1).alias(c) for c in numbers))
+        fact = gold.fact_sales(sales, products, customers)
+        assert "hashpartitioning(sls_cust_id" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert fact.agg(F.count("customer_key"), F.sum("customer_key")).first()[:] == (999, 999 * 1000 // 2)
+    finally:
+        spark.conf.set(threshold, own)
+
+
 def _brute_force_next_start(rows):
     """Successor's start date per prd_id: same folded key, ordered by (start NULLs first, id)."""
     def fold_key(k):
