@@ -57,6 +57,24 @@ def test_order_lines_are_not_shuffled_to_find_their_customers(spark):
         spark.conf.set(threshold, own)
 
 
+def test_order_lines_are_not_shuffled_to_find_their_products(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    own = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if Spark took the products for too many to be broadcast
+    try:
+        customers = spark.createDataFrame([(7, 1)], "customer_id bigint, customer_key bigint")
+        products = spark.range(1, 101).select(F.concat(F.lit("P-"), "id").alias("product_number"), F.col("id").alias("product_key"))
+        kinds = {"sls_ord_num": "string", "sls_order_dt": "date", "sls_ship_dt": "date", "sls_due_dt": "date"}
+        numbers = ("sls_cust_id", "sls_sales", "sls_quantity", "sls_price")
+        keys = F.concat(F.lit("p-"), F.col("id"), F.lit(" ")).alias("sls_prd_key")
+        sales = spark.range(300).select(keys, *(F.lit(None).cast(k).alias(c) for c, k in kinds.items()), *(F.lit(1).alias(c) for c in numbers))
+        fact = gold.fact_sales(sales, products, customers)
+        assert "hashpartitioning(_pk" not in fact._jdf.queryExecution().executedPlan().toString()
+        assert fact.agg(F.count(F.lit(1)), F.count("product_key"), F.sum("product_key")).first()[:] == (300, 100, 5050)
+    finally:
+        spark.conf.set(threshold, own)
+
+
 def _brute_force_next_start(rows):
     """Successor's start date per prd_id: same folded key, ordered by (start NULLs first, id)."""
     def fold_key(k):
