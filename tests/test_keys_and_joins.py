@@ -75,6 +75,25 @@ def test_order_lines_are_not_shuffled_to_find_their_products(spark):
         spark.conf.set(threshold, own)
 
 
+def test_wide_order_lines_are_not_shuffled(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    own = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if Spark took both dimensions for too many to be broadcast
+    try:
+        def dimension(key, attributes):
+            return spark.range(1, 11).select(F.col("id").alias(key), *(F.concat(F.lit(c), "id").alias(c) for c in attributes))
+
+        i = F.col("id")
+        lines = {"product_key": F.when(i < 15, i), "customer_key": F.when(i > 4, i)}
+        fact = spark.range(20).select(*(lines.get(c, i).alias(c) for c in gold.FACT_SALES_COLUMNS))
+        flat = gold.flat_sales(fact, dimension("product_key", gold.FLAT_PRODUCT_COLUMNS), dimension("customer_key", gold.FLAT_CUSTOMER_COLUMNS))
+        assert "hashpartitioning(product_key" not in flat._jdf.queryExecution().executedPlan().toString()
+        got = {(r.order_number, r.product_name, r.first_name) for r in flat.collect()}
+        assert got == {(n, f"product_name{n}" if 1 <= n <= 10 else None, f"first_name{n}" if 5 <= n <= 10 else None) for n in range(20)}
+    finally:
+        spark.conf.set(threshold, own)
+
+
 def _brute_force_next_start(rows):
     """Successor's start date per prd_id: same folded key, ordered by (start NULLs first, id)."""
     def fold_key(k):
